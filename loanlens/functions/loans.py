@@ -47,7 +47,7 @@ def dlq(c: str | Column = "current_loan_delinquency_status") -> Column:
 def month_text_date(c: str | Column) -> Column:
     """A date stored as text, either 'yyyy-MM-dd' or 'yyyyMM' (first of that month)."""
     c = col(c)
-    return F.coalesce(F.try_to_date(c, F.lit("yyyy-MM-dd")), F.try_to_date(c, F.lit("yyyyMM")))
+    return F.coalesce(F.try_to_date(c, "yyyy-MM-dd"), F.try_to_date(c, "yyyyMM"))
 
 
 def zb_date(c: str | Column = "zero_balance_effective_date") -> Column:
