@@ -1,4 +1,10 @@
-"""Column builders for the card feed: UTC calendar parts and month labels."""
+"""Column builders for the card feed: UTC calendar parts and month labels.
+
+Calendar parts are computed from the instant's epoch microseconds, so they are exact UTC
+values whatever the session time zone (no local wall-clock step, which would be ambiguous
+in a daylight-saving fall-back hour). A ``timestamp_ntz`` column is taken as already
+holding UTC wall-clock time.
+"""
 
 from __future__ import annotations
 
@@ -6,25 +12,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
-def utc_wall_clock(df: DataFrame, name: str) -> Column:
-    """The UTC wall-clock time of a timestamp column, independent of the session zone.
 
-    An instant (``timestamp``) is shifted from the session zone to UTC; a
-    ``timestamp_ntz`` column is taken as already holding UTC wall-clock time.
-    """
-    if isinstance(df.schema[name].dataType, T.TimestampNTZType):
-        return F.col(name)
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                              F.col(name).cast("timestamp_ntz"))
+def _is_ntz(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, T.TimestampNTZType)
+
+
+def _micros_of_day(df: DataFrame, name: str) -> Column:
+    return F.pmod(F.unix_micros(F.col(name)), F.lit(MICROS_PER_DAY))
 
 
 def utc_date(df: DataFrame, name: str) -> Column:
-    return F.to_date(utc_wall_clock(df, name))
+    """The UTC calendar date of a timestamp column."""
+    if _is_ntz(df, name):
+        return F.to_date(F.col(name))
+    m = F.unix_micros(F.col(name))
+    days = ((m - F.pmod(m, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def utc_hour(df: DataFrame, name: str) -> Column:
-    return F.hour(utc_wall_clock(df, name))
+    """The UTC hour of day, 0-23."""
+    if _is_ntz(df, name):
+        return F.hour(F.col(name))
+    return F.floor(_micros_of_day(df, name) / F.lit(MICROS_PER_HOUR)).cast("int")
 
 
 def utc_month(df: DataFrame, name: str) -> Column:
@@ -38,9 +51,8 @@ def month_label(month: Column) -> Column:
 
 
 def utc_midnight(day: Column) -> Column:
-    """Midnight UTC starting a date, as a comparable instant in the session zone."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(),
-                              day.cast("timestamp_ntz")).cast("timestamp")
+    """The instant of midnight UTC starting a date."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))
 
 
 def as_of_date(as_of) -> Column:
@@ -55,6 +67,6 @@ def at_or_after_utc_day(df: DataFrame, name: str, day: Column) -> Column:
 
     The bound folds to a constant, so the comparison is pushed into the Parquet scan.
     """
-    if isinstance(df.schema[name].dataType, T.TimestampNTZType):
+    if _is_ntz(df, name):
         return F.col(name) >= day.cast("timestamp_ntz")
     return F.col(name) >= utc_midnight(day)
