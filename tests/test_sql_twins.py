@@ -12,7 +12,8 @@ from tests.oracle import assert_same, duck
 
 MODULES = ["loanlens.plans.final_status", "loanlens.plans.performance", "loanlens.plans.cards",
            "loanlens.plans.originations", "loanlens.plans.templates", "loanlens.plans.scoping",
-           "loanlens.plans.catalog"]
+           "loanlens.plans.catalog", "loanlens.sources.origination_ingest",
+           "loanlens.sources.performance_layout"]
 
 
 def _pairs():
