@@ -64,7 +64,7 @@ def visible_pairs(users: DataFrame, entity_users: DataFrame) -> DataFrame:
     return viewer_keys.join(user_keys, ["scope", "ref"]).select("viewer_id", "user_id").dropDuplicates()
 
 
-@named_query(APP_USERS, ENTITY_USER_MAP, chart="Table")
+@named_query(APP_USERS, ENTITY_USER_MAP, chart="Table", batch=False)
 def visible_users_per_viewer(users: DataFrame, entity_users: DataFrame) -> DataFrame:
     """For every user as viewer, the active users they may see under the role rules."""
     return visible_pairs(users, entity_users)
@@ -120,7 +120,7 @@ def _selection_frame(users: DataFrame, selection) -> DataFrame | None:
     return users.sparkSession.createDataFrame(rows, "viewer_id bigint, selected_entity bigint")
 
 
-@named_query(APP_USERS, ENTITY_USER_MAP, chart="Table")
+@named_query(APP_USERS, ENTITY_USER_MAP, chart="Table", batch=False)
 def visible_entities_per_viewer(users: DataFrame, entity_users: DataFrame,
                                 selection=None) -> DataFrame:
     """For every user as viewer, the entities whose data they may see. ``selection`` maps
@@ -138,7 +138,7 @@ ents AS (
 VISIBLE_ENTITIES_PER_VIEWER_SQL = "WITH" + _ENTITIES_SQL + "\nSELECT viewer_id, entity_id FROM ents"
 
 
-@named_query(ENTITY_USER_MAP, chart="Table")
+@named_query(ENTITY_USER_MAP, chart="Table", batch=False)
 def primary_entity_per_user(entity_users: DataFrame) -> DataFrame:
     """Each user's earliest entity mapping (ties by smallest mapping id, NULL time last)."""
     order = F.struct(C("created_at").isNull(), C("created_at"), C("entity_user_map_id"))
@@ -151,7 +151,7 @@ FROM entity_user_map GROUP BY user_id
 """
 
 
-@named_query(ENTITY_USER_MAP, chart="Table")
+@named_query(ENTITY_USER_MAP, chart="Table", batch=False)
 def shared_entity_user_pairs(entity_users: DataFrame) -> DataFrame:
     """Ordered pairs of different users mapped to a common entity, with the number of
     distinct shared entities. The result is the pair list itself; it is bounded by the
@@ -169,7 +169,7 @@ FROM m a JOIN m b ON a.entity_id = b.entity_id AND a.user_id <> b.user_id GROUP
 """
 
 
-@named_query(APP_USERS, ENTITY_USER_MAP, chart="Table")
+@named_query(APP_USERS, ENTITY_USER_MAP, chart="Table", batch=False)
 def visible_user_counts(users: DataFrame, entity_users: DataFrame) -> DataFrame:
     """Per viewer, how many users, active users and admins they may see."""
     roles = users.select("user_id", normalized_role().alias("role"))
