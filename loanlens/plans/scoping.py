@@ -191,7 +191,7 @@ GROUP BY r.user_id
 
 
 @named_query(APP_USERS, ENTITY_USER_MAP, ENTITY_CONTEXT_MAP, CONTEXT_NAVIGATION_MAP,
-             chart="Table")
+             chart="Table", batch=False)
 def contexts_and_navigations_in_scope(users: DataFrame, entity_users: DataFrame,
                                       entity_contexts: DataFrame,
                                       context_navigations: DataFrame) -> DataFrame:
@@ -211,7 +211,7 @@ JOIN context_navigation_map cn ON cn.context_id = ec.context_id
 
 
 @named_query(APP_USERS, ENTITY_USER_MAP, ENTITY_CONTEXT_MAP, CONTEXT_NAVIGATION_MAP,
-             NAVIGATION_QUERY_MAP, GENERAL_QUERIES, chart="Table")
+             NAVIGATION_QUERY_MAP, GENERAL_QUERIES, chart="Table", batch=False)
 def general_queries_in_scope(users: DataFrame, entity_users: DataFrame,
                              entity_contexts: DataFrame, context_navigations: DataFrame,
                              navigation_queries: DataFrame, queries: DataFrame) -> DataFrame:
