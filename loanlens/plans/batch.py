@@ -57,7 +57,7 @@ def _run_one(spark: SparkSession, root: str, query: NamedQuery, out: str) -> tup
 
 
 def run_batch(spark: SparkSession, root: str, out: str, names: list[str] | None = None,
-              parallelism: int = 4) -> DataFrame:
+              parallelism: int = 8) -> DataFrame:
     """Run the reports (all, or ``names``) over the tables at ``root`` into ``out``.
 
     Returns the status rows; the status and catalog tables are also written under

@@ -30,8 +30,8 @@ def _shares(df: DataFrame, key: str, extra: list | None = None) -> DataFrame:
     """Per ``key``: rows, spend and any extra aggregates, with spend and volume shares."""
     grouped = df.groupBy(key).agg(F.count("*").alias("transactions"),
                                   F.sum("amount").alias("total_spend"), *(extra or []))
-    return grouped.select("*", share_of_total(grouped, "total_spend").alias("spend_share"),
-                          share_of_total(grouped, "transactions").alias("volume_share"))
+    return grouped.select("*", share_of_total("total_spend").alias("spend_share"),
+                          share_of_total("transactions").alias("volume_share"))
 
 
 def _top(df: DataFrame, key: str, measure: str, k: int) -> DataFrame:
@@ -111,7 +111,7 @@ FROM card_txns GROUP BY 1
 def top_categories_by_spend(txns: DataFrame) -> DataFrame:
     """The eight merchant categories with the largest spend share."""
     grouped = txns.groupBy("merchant_category_code").agg(F.sum("amount").alias("total_spend"))
-    shared = grouped.select("*", share_of_total(grouped, "total_spend").alias("spend_share"))
+    shared = grouped.select("*", share_of_total("total_spend").alias("spend_share"))
     return _top(shared, "merchant_category_code", "total_spend", 8).select(
         "rank", "merchant_category_code", "spend_share")
 
@@ -141,7 +141,7 @@ FROM card_txns GROUP BY 1
 def gender_txn_share(txns: DataFrame) -> DataFrame:
     """Share of transactions per customer gender value."""
     grouped = txns.groupBy("customer_gender").agg(F.count("*").alias("transactions"))
-    return grouped.select("customer_gender", share_of_total(grouped, "transactions").alias("txn_share"))
+    return grouped.select("customer_gender", share_of_total("transactions").alias("txn_share"))
 
 
 GENDER_TXN_SHARE_SQL = """
@@ -177,7 +177,7 @@ ORDER BY count(DISTINCT customer_id) DESC, customer_city NULLS LAST LIMIT 7
 def city_spend_share(txns: DataFrame) -> DataFrame:
     """The seven customer cities with the largest spend share."""
     grouped = txns.groupBy("customer_city").agg(F.sum("amount").alias("total_spend"))
-    shared = grouped.select("*", share_of_total(grouped, "total_spend").alias("spend_share"))
+    shared = grouped.select("*", share_of_total("total_spend").alias("spend_share"))
     return _top(shared, "customer_city", "total_spend", 7).select("rank", "customer_city",
                                                                   "spend_share")
 
@@ -369,7 +369,7 @@ FROM card_txns
 def status_distribution(txns: DataFrame) -> DataFrame:
     """Share of transactions per status."""
     grouped = txns.groupBy("transaction_status").agg(F.count("*").alias("transactions"))
-    return grouped.select("*", share_of_total(grouped, "transactions").alias("share"))
+    return grouped.select("*", share_of_total("transactions").alias("share"))
 
 
 STATUS_DISTRIBUTION_SQL = """
@@ -423,7 +423,7 @@ FROM card_txns
 
 
 @named_query(CARDS, chart="Bar")
-def approx_customers_by_city(txns: DataFrame, relative_error: float = 0.005) -> DataFrame:
+def approx_customers_by_city(txns: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct customers per customer city (HyperLogLog++), with exact row
     counts. The sketch has a fixed size per city, so a city holding a third of all rows
     costs no more memory than a small one."""

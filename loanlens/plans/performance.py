@@ -179,7 +179,7 @@ def performance_record_counts(perf: DataFrame) -> DataFrame:
     share of all rows."""
     monthly = perf.groupBy(MONTH).agg(F.count("*").alias("records"),
                                       F.avg("current_actual_upb").alias("avg_upb"))
-    return monthly.withColumn("share_of_all", share_of_total(monthly, "records", digits=None))
+    return monthly.withColumn("share_of_all", share_of_total("records", digits=None))
 
 
 PERFORMANCE_RECORD_COUNTS_SQL = """
@@ -771,7 +771,7 @@ FROM loan_performance
 
 
 @named_query(PERFORMANCE, chart="Line")
-def approx_active_loans_by_month(perf: DataFrame, relative_error: float = 0.005) -> DataFrame:
+def approx_active_loans_by_month(perf: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct loans reported in each month (HyperLogLog++), with exact row
     counts. Memory per month is fixed by ``relative_error``, not by the data."""
     return perf.groupBy(MONTH).agg(
