@@ -21,3 +21,11 @@ def ranked_top(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank
 def ranked_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """All rows of a small, bounded frame (a handful of aggregates) with their rank."""
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def page(df: DataFrame, order: list[Column], number: int, size: int) -> DataFrame:
+    """Rows of page ``number`` (1-based) of ``size`` rows under ``order``, which must end
+    in a unique key so that pages neither overlap nor skip rows."""
+    if number < 1 or size < 1:
+        raise ValueError("page number and size start at 1")
+    return df.orderBy(*order).offset((number - 1) * size).limit(size)

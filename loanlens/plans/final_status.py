@@ -518,3 +518,34 @@ def matured_loans_as_of(loans: DataFrame, as_of=None) -> DataFrame:
 MATURED_LOANS_AS_OF_SQL = """
 SELECT count(*) FILTER (WHERE maturity_date <= current_date) AS matured_loans FROM final_loan_status
 """
+
+
+@named_query(FINAL_STATUS, chart="Bar")
+def total_loss_by_state(loans: DataFrame) -> DataFrame:
+    """Total actual loss and number of loans with a recorded loss, per property state."""
+    return loans.groupBy("property_state").agg(
+        F.sum("actual_loss").alias("total_loss"),
+        F.count("actual_loss").alias("loans_with_loss"),
+    )
+
+
+TOTAL_LOSS_BY_STATE_SQL = """
+SELECT property_state, sum(actual_loss) AS total_loss, count(actual_loss) AS loans_with_loss
+FROM final_loan_status GROUP BY property_state
+"""
+
+
+@named_query(FINAL_STATUS, chart="Table")
+def paid_off_loans(loans: DataFrame) -> DataFrame:
+    """Loans whose last state is zero balance code '01' (prepaid or matured), with their
+    terms and last reported month."""
+    return loans.where(C("zero_balance_code") == L.PAID_OFF_CODE).select(
+        "loan_sequence_number", "property_state", "loan_purpose", "original_upb",
+        "original_interest_rate", "first_payment_year", "loan_age", "monthly_reporting_period")
+
+
+PAID_OFF_LOANS_SQL = """
+SELECT loan_sequence_number, property_state, loan_purpose, original_upb, original_interest_rate,
+  first_payment_year, loan_age, monthly_reporting_period
+FROM final_loan_status WHERE zero_balance_code = '01'
+"""

@@ -778,3 +778,19 @@ def approx_active_loans_by_month(perf: DataFrame, relative_error: float = 0.01)
         F.approx_count_distinct("loan_sequence_number", relative_error).alias("approx_loans"),
         F.count("*").alias("records"),
     )
+
+
+@named_query(PERFORMANCE, chart="Table")
+def delinquent_status_records(perf: DataFrame) -> DataFrame:
+    """Loan-months whose stored delinquency status is anything but '0' ('RA' and '' included,
+    NULL excluded), with balance, age and LTV."""
+    return perf.where(C("current_loan_delinquency_status") != "0").select(
+        "loan_sequence_number", MONTH, "current_loan_delinquency_status", "current_actual_upb",
+        "loan_age", "estimated_ltv")
+
+
+DELINQUENT_STATUS_RECORDS_SQL = """
+SELECT loan_sequence_number, monthly_reporting_period, current_loan_delinquency_status, current_actual_upb,
+  loan_age, estimated_ltv
+FROM loan_performance WHERE current_loan_delinquency_status <> '0'
+"""
