@@ -38,7 +38,9 @@ def is_active() -> F.Column:
 
 
 def memberships(entity_users: DataFrame) -> DataFrame:
-    return entity_users.select("entity_id", "user_id").dropDuplicates()
+    """(entity_id, user_id) pairs. Repeated pairs are not removed here: every result built
+    on them is de-duplicated once at the end, which saves a shuffle per use."""
+    return entity_users.select("entity_id", "user_id")
 
 
 def _key(kind: str, ref: F.Column) -> list[F.Column]:
@@ -103,8 +105,7 @@ def viewer_entities(users: DataFrame, entity_users: DataFrame,
         "viewer_id", C("selected_entity").cast("bigint").alias("entity_id"))
     everything = (supers.where(F.coalesce(C("selected_entity"), F.lit(0)) == 0)
                   .select("viewer_id", *_key("all", F.lit(0)))
-                  .join(member.select("entity_id", *_key("all", F.lit(0))).dropDuplicates(),
-                        ["scope", "ref"])
+                  .join(member.select("entity_id", *_key("all", F.lit(0))), ["scope", "ref"])
                   .select("viewer_id", "entity_id"))
     others = (visible_pairs(users, entity_users)
               .join(roles.where(C("role") != "SUPERADMIN").select(C("user_id").alias("viewer_id")),
@@ -156,7 +157,7 @@ def shared_entity_user_pairs(entity_users: DataFrame) -> DataFrame:
     """Ordered pairs of different users mapped to a common entity, with the number of
     distinct shared entities. The result is the pair list itself; it is bounded by the
     size of the (fixed-size) mapping table."""
-    member = memberships(entity_users)
+    member = memberships(entity_users).dropDuplicates()
     other = member.select("entity_id", C("user_id").alias("other_user_id"))
     return (member.join(other, "entity_id").where(C("user_id") != C("other_user_id"))
             .groupBy("user_id", "other_user_id").agg(F.count("*").alias("shared_entities")))
@@ -197,8 +198,8 @@ def contexts_and_navigations_in_scope(users: DataFrame, entity_users: DataFrame,
                                       context_navigations: DataFrame) -> DataFrame:
     """For every viewer, the contexts and navigations reachable from their entities."""
     ents = viewer_entities(users, entity_users)
-    ec = entity_contexts.select("entity_id", "context_id").dropDuplicates()
-    cn = context_navigations.select("context_id", "navigation_id").dropDuplicates()
+    ec = entity_contexts.select("entity_id", "context_id")
+    cn = context_navigations.select("context_id", "navigation_id")
     return (ents.join(ec, "entity_id").join(cn, "context_id")
             .select("viewer_id", "context_id", "navigation_id").dropDuplicates())
 
@@ -219,7 +220,7 @@ def general_queries_in_scope(users: DataFrame, entity_users: DataFrame,
     number of distinct navigations that reach each."""
     reach = contexts_and_navigations_in_scope.build(users, entity_users, entity_contexts,
                                                     context_navigations)
-    nq = navigation_queries.select("navigation_id", "query_id").dropDuplicates()
+    nq = navigation_queries.select("navigation_id", "query_id")
     return (reach.join(nq, "navigation_id")
             .join(queries.select("query_id"), "query_id", "left_semi")
             .groupBy("viewer_id", "query_id")
