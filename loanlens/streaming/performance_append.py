@@ -43,7 +43,9 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str) -> None:
         stored = (read_table(spark, path).where(F.col("yyyymm").isin(months))
                   .select(*KEYS))
         rows = rows.join(stored, KEYS, "left_anti")
-    (rows.repartition("yyyymm").sortWithinPartitions(MONTH, "loan_sequence_number")
+    # Range partitioning on (month, loan) spreads a large month over many write tasks.
+    (rows.repartitionByRange("yyyymm", "loan_sequence_number")
+     .sortWithinPartitions("yyyymm", MONTH, "loan_sequence_number")
      .write.mode("append").partitionBy("yyyymm").parquet(path))
 
 
