@@ -103,15 +103,20 @@ def viewer_entities(users: DataFrame, entity_users: DataFrame,
         supers = supers.withColumn("selected_entity", F.lit(None).cast("bigint"))
     chosen = supers.where(F.coalesce(C("selected_entity"), F.lit(0)) != 0).select(
         "viewer_id", C("selected_entity").cast("bigint").alias("entity_id"))
-    everything = (supers.where(F.coalesce(C("selected_entity"), F.lit(0)) == 0)
-                  .select("viewer_id", *_key("all", F.lit(0)))
-                  .join(member.select("entity_id", *_key("all", F.lit(0))), ["scope", "ref"])
-                  .select("viewer_id", "entity_id"))
-    others = (visible_pairs(users, entity_users)
-              .join(roles.where(C("role") != "SUPERADMIN").select(C("user_id").alias("viewer_id")),
-                    "viewer_id", "left_semi")
-              .join(member, "user_id").select("viewer_id", "entity_id"))
-    return chosen.unionByName(everything).unionByName(others).dropDuplicates()
+    # A SUPERADMIN without a selection holds the ('all', 0) key, carried by every entity;
+    # any other viewer holds a ('user', id) key per user they may see, carried by that
+    # user's entities. One equi-join resolves both.
+    viewer_keys = (
+        supers.where(F.coalesce(C("selected_entity"), F.lit(0)) == 0)
+        .select("viewer_id", *_key("all", F.lit(0)))
+        .unionByName(visible_pairs(users, entity_users)
+                     .join(roles.where(C("role") != "SUPERADMIN").select(C("user_id").alias("viewer_id")),
+                           "viewer_id", "left_semi")
+                     .select("viewer_id", *_key("user", C("user_id")))))
+    entity_keys = (member.select("entity_id", *_key("all", F.lit(0)))
+                   .unionByName(member.select("entity_id", *_key("user", C("user_id")))))
+    reached = viewer_keys.join(entity_keys, ["scope", "ref"]).select("viewer_id", "entity_id")
+    return chosen.unionByName(reached).dropDuplicates()
 
 
 def _selection_frame(users: DataFrame, selection) -> DataFrame | None:
