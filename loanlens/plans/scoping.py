@@ -240,3 +240,34 @@ JOIN navigation_query_map nq ON nq.navigation_id = cn.navigation_id
 WHERE nq.query_id IN (SELECT query_id FROM general_queries)
 GROUP BY 1, 2
 """
+
+
+@named_query(CONTEXT_NAVIGATION_MAP, NAVIGATION_QUERY_MAP, GENERAL_QUERIES, chart="Table",
+             batch=False)
+def context_navigation_tree(context_navigations: DataFrame, navigation_queries: DataFrame,
+                            queries: DataFrame) -> DataFrame:
+    """Each context with its navigations as a sorted list and the number of distinct
+    catalog queries reachable under it (queries missing from the catalog are not counted).
+
+    The nested list is collected per context after de-duplication; its length is the
+    number of navigations of one context, which the mapping table bounds."""
+    cn = context_navigations.select("context_id", "navigation_id").dropDuplicates()
+    nq = (navigation_queries.select("navigation_id", "query_id")
+          .join(queries.select("query_id"), "query_id", "left_semi"))
+    per_nav = nq.groupBy("navigation_id").agg(F.collect_set("query_id").alias("qs"))
+    return (cn.join(per_nav, "navigation_id", "left")
+            .groupBy("context_id")
+            .agg(F.sort_array(F.collect_list("navigation_id")).alias("navigations"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list(
+                     F.coalesce(C("qs"), F.array().cast("array<bigint>")))))).cast("bigint")
+                 .alias("queries")))
+
+
+CONTEXT_NAVIGATION_TREE_SQL = """
+WITH cn AS (SELECT DISTINCT context_id, navigation_id FROM context_navigation_map),
+nq AS (SELECT DISTINCT navigation_id, query_id FROM navigation_query_map
+       WHERE query_id IN (SELECT query_id FROM general_queries))
+SELECT cn.context_id, list_sort(list(DISTINCT cn.navigation_id)) AS navigations,
+  CAST(count(DISTINCT nq.query_id) AS BIGINT) AS queries
+FROM cn LEFT JOIN nq ON nq.navigation_id = cn.navigation_id GROUP BY cn.context_id
+"""

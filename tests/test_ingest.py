@@ -100,3 +100,14 @@ def test_month_layout_replaces_only_rewritten_months(spark, sf_small, scratch):
     one = spark.read.parquet(os.path.join(path, f"yyyymm={first}"))
     keys = [(r[0], r[1]) for r in one.select("monthly_reporting_period", "loan_sequence_number").collect()]
     assert keys == sorted(keys), "rows are sorted by month then loan within the partition"
+
+
+@pytest.mark.parametrize("query,sql", [
+    (ingest.origination_file_ingest, ingest.ORIGINATION_FILE_INGEST_SQL),
+    (ingest.origination_upsert, ingest.ORIGINATION_UPSERT_SQL),
+], ids=["ingest", "upsert"])
+def test_delivery_with_malformed_lines_matches_sql(spark, query, sql):
+    from tests.conftest import data_root
+    from tests.oracle import assert_same, duck
+    root = os.path.join(data_root(), "sf0.1")
+    assert_same(query(spark, root), duck(root), sql)
