@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from loanlens.sources.tables import table_path
@@ -60,9 +62,11 @@ def test_card_spend_restart_and_redelivery(spark, sf_small, scratch):
         assert (spend is None and got[k][1] is None) or abs(got[k][1] - spend) < 1e-6 * max(1, abs(spend))
 
 
-def test_performance_stream_matches_sql(spark, sf_mid):
-    out = performance_append.performance_stream_append(spark, sf_mid)
-    assert_same(out.select(*sorted(out.columns)), duck(sf_mid), _sorted_sql(out.columns))
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_performance_stream_matches_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    out = performance_append.performance_stream_append(spark, root)
+    assert_same(out.select(*sorted(out.columns)), duck(root), _sorted_sql(out.columns))
 
 
 def _sorted_sql(cols):
