@@ -239,7 +239,7 @@ def segment_churn_rate(txns: DataFrame, as_of=None) -> DataFrame:
 
 
 SEGMENT_CHURN_RATE_SQL = """
-WITH last AS (SELECT customer_id, customer_segment, max(CAST(transaction_date AS DATE)) AS last_day
+WITH last AS (SELECT customer_id, customer_segment, max(CAST(transaction_date AT TIME ZONE 'UTC' AS DATE)) AS last_day
               FROM card_txns GROUP BY 1, 2),
 seg AS (SELECT customer_segment, count(*) AS customers,
           round(100.0 * count(*) FILTER (WHERE current_date - last_day > 90) / count(*), 2) AS churn_rate
@@ -265,7 +265,7 @@ def peak_hour_by_category(txns: DataFrame) -> DataFrame:
 
 
 PEAK_HOUR_BY_CATEGORY_SQL = """
-WITH h AS (SELECT merchant_category_code, CAST(hour(transaction_date) AS INTEGER) AS hour, count(*) AS n
+WITH h AS (SELECT merchant_category_code, CAST(hour(transaction_date AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS n
            FROM card_txns GROUP BY 1, 2),
 c AS (SELECT merchant_category_code, sum(n) AS transactions,
         arg_max(hour, n * 100 - hour) AS peak_hour FROM h GROUP BY 1)
@@ -315,8 +315,8 @@ def monthly_card_trend(txns: DataFrame) -> DataFrame:
 
 
 MONTHLY_CARD_TREND_SQL = """
-SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
-  strftime(CAST(date_trunc('month', transaction_date) AS DATE), '%b %Y') AS month_label,
+SELECT CAST(date_trunc('month', transaction_date AT TIME ZONE 'UTC') AS DATE) AS month,
+  strftime(CAST(date_trunc('month', transaction_date AT TIME ZONE 'UTC') AS DATE), '%b %Y') AS month_label,
   count(*) AS transactions, sum(amount) AS total_spend, round(sum(amount) / 1000000, 2) AS spend_millions
 FROM card_txns GROUP BY 1
 """
@@ -330,7 +330,7 @@ def hourly_pattern(txns: DataFrame) -> DataFrame:
 
 
 HOURLY_PATTERN_SQL = """
-SELECT CAST(hour(transaction_date) AS INTEGER) AS hour, count(*) AS transactions FROM card_txns GROUP BY 1
+SELECT CAST(hour(transaction_date AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS transactions FROM card_txns GROUP BY 1
 """
 
 
@@ -416,7 +416,7 @@ def last_month_activity(txns: DataFrame, as_of=None) -> DataFrame:
 
 LAST_MONTH_ACTIVITY_SQL = """
 SELECT count(*) FILTER (WHERE transaction_status = 'Success'
-         AND CAST(date_trunc('month', transaction_date) AS DATE) = CAST(date_trunc('month', current_date - INTERVAL 1 MONTH) AS DATE)) AS successful_prev_month,
+         AND CAST(date_trunc('month', transaction_date AT TIME ZONE 'UTC') AS DATE) = CAST(date_trunc('month', current_date - INTERVAL 1 MONTH) AS DATE)) AS successful_prev_month,
   count(*) FILTER (WHERE transaction_date >= CAST(current_date - INTERVAL 1 MONTH AS DATE)::TIMESTAMP AT TIME ZONE 'UTC') AS since_one_month
 FROM card_txns
 """

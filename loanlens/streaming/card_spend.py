@@ -74,7 +74,7 @@ def card_spend_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 CARD_SPEND_STREAM_SQL = """
-SELECT CAST(transaction_date AS DATE) AS day, merchant_category_code, count(*) AS transactions,
+SELECT CAST(transaction_date AT TIME ZONE 'UTC' AS DATE) AS day, merchant_category_code, count(*) AS transactions,
   sum(amount) AS total_spend
 FROM (SELECT DISTINCT * FROM card_txns) GROUP BY 1, 2
 """

@@ -16,7 +16,8 @@ TABLES = ["loan_performance", "final_loan_status", "loan_originations", "origina
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # Not UTC on purpose: the statements must name UTC wherever they take a calendar part.
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):

@@ -13,7 +13,7 @@ from loanlens.sources.tables import ORIGINATION_COLUMNS, table_path
 
 
 def _line(**over):
-    """A well-formed 32-field record with selected fields replaced."""
+    """A well-formed 32-field record with selected fields replaced (made up for the test)."""
     base = dict(zip(ORIGINATION_COLUMNS, [
         "750", "201901", "N", "204812", "12345", "25", "1", "P", "80", "36", "250000", "80", "4.5",
         "R", "N", "FRM", "CA", "SF", "90210", "F19Q1000001", "P", "360", "2", "Seller A",
