@@ -12,7 +12,7 @@ NULL last) and plan as ``TakeOrderedAndProject``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions import cards as K
@@ -155,13 +155,17 @@ def top_cities_by_customers(txns: DataFrame) -> DataFrame:
     """The seven customer cities holding the largest share of distinct customers.
 
     The base is the distinct customer count of the whole table (a customer seen in two
-    cities counts once there), taken as a scalar subquery.
+    cities counts once there). GROUPING SETS ((city), ()) yields the per-city counts and
+    the overall count in one scan; a window over those aggregated rows attaches the
+    overall count to each city.
     """
-    per_city = txns.groupBy("customer_city").agg(F.count_distinct("customer_id").alias("customers"))
-    all_customers = txns.select(F.count_distinct("customer_id")).scalar()
+    both = txns.groupingSets([[C("customer_city")], []], C("customer_city")).agg(
+        F.grouping_id().alias("g"), F.count_distinct("customer_id").alias("customers"))
+    overall = F.max(F.when(C("g") == 1, C("customers"))).over(Window.partitionBy())
+    per_city = both.select("*", overall.alias("all_customers")).where(C("g") == 0)
     top = _top(per_city, "customer_city", "customers", 7)
     return top.select("rank", "customer_city", "customers",
-                      R(L.pct(C("customers"), all_customers), 2).alias("customer_base"))
+                      R(L.pct(C("customers"), C("all_customers")), 2).alias("customer_base"))
 
 
 TOP_CITIES_BY_CUSTOMERS_SQL = """
