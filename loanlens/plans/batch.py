@@ -14,6 +14,7 @@ the per-query status.
 from __future__ import annotations
 
 import importlib
+import sys
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.plans.registry import BATCH_QUERIES, NamedQuery
-from loanlens.sources.tables import CARDS, FINAL_STATUS, ORIGINATIONS, PERFORMANCE
+from loanlens.sources.tables import CARDS, CONTEXT_TABLES, FINAL_STATUS, ORIGINATIONS, PERFORMANCE
 from loanlens.streaming.common import job_folder
 
 REPORT_MODULES = ["loanlens.plans.performance", "loanlens.plans.final_status",
@@ -29,9 +30,19 @@ REPORT_MODULES = ["loanlens.plans.performance", "loanlens.plans.final_status",
 FACT_TABLES = {PERFORMANCE, FINAL_STATUS, CARDS, ORIGINATIONS}
 STATUS_SCHEMA = ("query_name string, query_group string, ok boolean, error string, rows bigint, "
                  "seconds double, csv_path string")
-CATALOG_SCHEMA = ("query_id bigint, query_name string, query_group string, query_str string, "
-                  "description string, csv_file_path string, chart_type string, "
-                  "suggested_chart_types string")
+# Catalog rows have the stored catalog's columns (so the SQL guard and summary parsing
+# apply to them) plus the report's name, group and context.
+CATALOG_SCHEMA = ("query_id bigint, query_sql string, query_str string, description string, "
+                  "csv_file_path string, chart_type string, suggested_chart_types string, "
+                  "summary string, query_name string, query_group string, context_id bigint")
+CONTEXT_OF_TABLE = {table: cid for cid, table in CONTEXT_TABLES.items()}
+CONTEXT_OF_TABLE[ORIGINATIONS] = 2
+
+
+def sql_statement(query: NamedQuery) -> str | None:
+    """The report's SQL statement of the same result, when the module states one."""
+    module = sys.modules[query.__wrapped__.__module__]
+    return getattr(module, query.name.upper() + "_SQL", None)
 
 
 def analytical_queries() -> dict[str, NamedQuery]:
@@ -70,9 +81,14 @@ def run_batch(spark: SparkSession, root: str, out: str, names: list[str] | None
     status = spark.createDataFrame(statuses, STATUS_SCHEMA)
     status.write.mode("overwrite").parquet(f"{out}/status")
     ids = {name: i + 1 for i, name in enumerate(catalog)}
-    rows = [(ids[s[0]], s[0], s[1], catalog[s[0]].question, (catalog[s[0]].__doc__ or "").strip(),
-             s[6], catalog[s[0]].chart, ",".join(dict.fromkeys([catalog[s[0]].chart, "Table"])))
-            for s in statuses if s[2]]
+    rows = []
+    for name, group, ok, _, _, _, path in statuses:
+        if not ok:
+            continue
+        q = catalog[name]
+        rows.append((ids[name], sql_statement(q), q.question, (q.__doc__ or "").strip(), path,
+                     q.chart, ",".join(dict.fromkeys([q.chart, "Table"])), None, name, group,
+                     CONTEXT_OF_TABLE[q.reads[0]]))
     spark.createDataFrame(rows, CATALOG_SCHEMA).write.mode("overwrite").parquet(f"{out}/catalog")
     return spark.read.parquet(f"{out}/status")
 

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from loanlens.plans import batch
+from loanlens.plans import catalog as catalog_checks
 from loanlens.plans.registry import NamedQuery
+from loanlens.sources.tables import CONTEXT_TABLES
 
 
 def test_batch_writes_every_report(spark, sf_small, scratch):
@@ -22,6 +24,16 @@ def test_batch_writes_every_report(spark, sf_small, scratch):
     catalog = spark.read.parquet(os.path.join(scratch, "catalog"))
     assert catalog.count() == len(rows)
     assert catalog.select("query_id").distinct().count() == len(rows)
+    # Catalog rows of reports over a context's own table pass the SQL guard for that context
+    # (the loaded origination table is not a context table, so its reports are left out).
+    context_tables = set(CONTEXT_TABLES.values())
+    guardable = [n for n, q in batch.analytical_queries().items() if q.reads[0] in context_tables]
+    with_sql = catalog.where(F.col("query_sql").isNotNull() & F.col("query_name").isin(guardable))
+    assert with_sql.count() >= 0.9 * len(guardable)
+    reason = catalog_checks.guard_reason(catalog_checks.clean_sql(F.col("query_sql")),
+                                         catalog_checks.context_table(F.col("context_id")))
+    bad = [r[0] for r in with_sql.where(reason != "ok").select("query_name").collect()]
+    assert not bad, bad
 
 
 def test_failing_report_is_isolated(spark, sf_small, scratch, monkeypatch):
