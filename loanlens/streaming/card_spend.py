@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.cards import utc_date
+from loanlens.sources import storage
 from loanlens.sources.tables import CARD_SCHEMA, CARDS, table_path
 from loanlens.streaming.common import file_stream, job_folder
 
@@ -56,14 +57,55 @@ def run(spark: SparkSession, source: str, state: str, files_per_batch: int | Non
     query.awaitTermination()
 
 
+def _snapshot_batches(spark: SparkSession, state: str) -> list[int]:
+    """Batch ids covered by the completed snapshots (folders upto=<id> with a _SUCCESS mark)."""
+    folder = f"{state}/table/snapshots"
+    return sorted(int(n.split("=", 1)[1]) for n in storage.list_names(spark, folder)
+                  if n.startswith("upto=") and storage.exists(spark, f"{folder}/{n}/_SUCCESS"))
+
+
 def read_table(spark: SparkSession, state: str) -> DataFrame:
-    """Current totals: the latest update of each (day, category)."""
+    """Current totals: the latest snapshot plus the later updates, latest value per key.
+
+    Without compaction a reader aggregates every batch's update folder; ``compact`` bounds
+    that to the updates written since the last snapshot.
+    """
     updates = spark.read.parquet(f"{state}/table/updates")
+    snapshots = _snapshot_batches(spark, state)
+    if snapshots:
+        upto = snapshots[-1]
+        snapshot = (spark.read.parquet(f"{state}/table/snapshots/upto={upto}")
+                    .withColumn("batch_id", F.lit(upto)))
+        updates = updates.where(C("batch_id") > upto).unionByName(snapshot)
     latest = F.max_by(F.struct("transactions", "total_spend"), C("batch_id"))
     return updates.groupBy(*KEYS).agg(latest.alias("t")).select(*KEYS, "t.transactions",
                                                                 "t.total_spend")
 
 
+def compact(spark: SparkSession, state: str) -> int | None:
+    """Write the current totals as a snapshot covering every update written so far and
+    return the last batch id it covers (None when there is nothing to compact).
+
+    Old update folders are left in place; readers skip those covered by the snapshot.
+    """
+    updates = f"{state}/table/updates"
+    batches = [int(n.split("=", 1)[1]) for n in storage.list_names(spark, updates)
+               if n.startswith("batch_id=")]
+    if not batches:
+        return None
+    upto = max(batches)
+    covered = spark.read.parquet(updates).where(C("batch_id") <= upto)
+    latest = F.max_by(F.struct("transactions", "total_spend"), C("batch_id"))
+    previous = _snapshot_batches(spark, state)
+    if previous:
+        base = (spark.read.parquet(f"{state}/table/snapshots/upto={previous[-1]}")
+                .withColumn("batch_id", F.lit(previous[-1])))
+        covered = covered.where(C("batch_id") > previous[-1]).unionByName(base)
+    (covered.groupBy(*KEYS).agg(latest.alias("t")).select(*KEYS, "t.transactions", "t.total_spend")
+     .write.mode("overwrite").parquet(f"{state}/table/snapshots/upto={upto}"))
+    return upto
+
+
 def card_spend_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the stream over the stored card feed (resuming any earlier run over the same
     source) and return the maintained table."""

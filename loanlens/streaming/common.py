@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from loanlens.session import checkpoint_root
+from loanlens.sources import storage
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -20,10 +20,10 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
-        parent, name = os.path.split(path)
+    if storage.is_file(spark, path):
+        parent, name = path.rstrip("/").rsplit("/", 1)
         # A glob matching exactly this file, based at its folder.
-        return reader.option("basePath", parent).parquet(os.path.join(parent, name[:-1] + f"[{name[-1]}]"))
+        return reader.option("basePath", parent).parquet(f"{parent}/{name[:-1]}[{name[-1]}]")
     return reader.parquet(path)
 
 

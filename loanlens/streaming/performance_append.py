@@ -16,12 +16,11 @@ kept, so memory does not grow with the table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlens.sources import storage
 from loanlens.sources.performance_layout import MONTH, with_month_key
 from loanlens.sources.tables import PERFORMANCE, PERFORMANCE_SCHEMA, table_path
 from loanlens.streaming.common import file_stream, job_folder
@@ -37,7 +36,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def append_new(spark: SparkSession, batch: DataFrame, path: str) -> None:
     rows = with_month_key(batch).dropDuplicates(KEYS)
-    if os.path.exists(path):
+    if storage.exists(spark, path):
         # The months of one batch: a handful of values, bounded by the calendar.
         months = [r[0] for r in rows.select("yyyymm").distinct().collect()]
         stored = (read_table(spark, path).where(F.col("yyyymm").isin(months))

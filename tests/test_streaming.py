@@ -89,3 +89,23 @@ def test_performance_stream_restart_and_redelivery(spark, sf_small, scratch):
     assert table.count() == perf.select(*keys).distinct().count()
     assert table.select(*keys).distinct().count() == table.count()
     assert dict(table.dtypes)["yyyymm"] == "string"
+
+
+def test_card_spend_compaction_keeps_totals(spark, sf_small, scratch):
+    feed = spark.read.parquet(table_path(sf_small, "card_txns"))
+    source, state = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
+    os.makedirs(source)
+    first = F.col("received_at") < F.lit("2024-01-01 00:00:00+00:00").cast("timestamp")
+    feed.where(first).write.parquet(os.path.join(source, "part0"))
+    card_spend.run(spark, os.path.join(source, "*"), state)
+    assert card_spend.compact(spark, state) is not None
+    feed.where(~first).write.parquet(os.path.join(source, "part1"))
+    card_spend.run(spark, os.path.join(source, "*"), state)
+    before = card_spend.read_table(spark, state)
+    upto = card_spend.compact(spark, state)
+    assert card_spend._snapshot_batches(spark, state)[-1] == upto
+    after = card_spend.read_table(spark, state)
+    want = _brute_force_spend(feed.collect())
+    for table in (before, after):
+        got = {(r["day"], r["merchant_category_code"]): r["transactions"] for r in table.collect()}
+        assert got == {k: v[0] for k, v in want.items()}
