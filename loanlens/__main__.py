@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--out", required=True)
     r.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     r.add_argument("--as-of", default=None, help="reporting date for reports that take one")
+    r.add_argument("--overwrite", action="store_true", help="replace --out if it exists")
 
     i = sub.add_parser("ingest", help="parse origination_lines, quarantine, append")
     i.add_argument("--root", required=True)
@@ -80,7 +81,8 @@ def main(argv: list[str] | None = None) -> int:
             print(f"unknown report {args.name}", file=sys.stderr)
             return 2
         params = {"as_of": args.as_of} if args.as_of else {}
-        writer = query(spark, args.root, **params).write.mode("overwrite")
+        writer = query(spark, args.root, **params).write.mode(
+            "overwrite" if args.overwrite else "errorifexists")
         if args.format == "csv":
             writer.option("header", True).csv(args.out)
         else:

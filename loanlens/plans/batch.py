@@ -16,6 +16,7 @@ from __future__ import annotations
 import importlib
 import sys
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -59,7 +60,7 @@ def _run_one(spark: SparkSession, root: str, query: NamedQuery, out: str) -> tup
     try:
         obs = Observation(query.name)
         df = query(spark, root).observe(obs, F.count(F.lit(1)).alias("rows"))
-        df.write.mode("overwrite").option("header", True).csv(path)
+        df.write.mode("errorifexists").option("header", True).csv(path)
         rows = obs.get["rows"]
         return (query.name, query.group, True, None, rows, time.perf_counter() - start, path)
     except Exception as exc:  # a failing report must not stop the batch
@@ -71,15 +72,15 @@ def run_batch(spark: SparkSession, root: str, out: str, names: list[str] | None
               parallelism: int = 8) -> DataFrame:
     """Run the reports (all, or ``names``) over the tables at ``root`` into ``out``.
 
-    Returns the status rows; the status and catalog tables are also written under
-    ``out``.
+    ``out`` must be a new folder: nothing that exists is replaced. Returns the status rows;
+    the status and catalog tables are also written under ``out``.
     """
     catalog = analytical_queries()
     chosen = [catalog[n] for n in (names or list(catalog))]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         statuses = list(pool.map(lambda q: _run_one(spark, root, q, out), chosen))
     status = spark.createDataFrame(statuses, STATUS_SCHEMA)
-    status.write.mode("overwrite").parquet(f"{out}/status")
+    status.write.mode("errorifexists").parquet(f"{out}/status")
     ids = {name: i + 1 for i, name in enumerate(catalog)}
     rows = []
     for name, group, ok, _, _, _, path in statuses:
@@ -89,11 +90,12 @@ def run_batch(spark: SparkSession, root: str, out: str, names: list[str] | None
         rows.append((ids[name], sql_statement(q), q.question, (q.__doc__ or "").strip(), path,
                      q.chart, ",".join(dict.fromkeys([q.chart, "Table"])), None, name, group,
                      CONTEXT_OF_TABLE[q.reads[0]]))
-    spark.createDataFrame(rows, CATALOG_SCHEMA).write.mode("overwrite").parquet(f"{out}/catalog")
+    spark.createDataFrame(rows, CATALOG_SCHEMA).write.mode("errorifexists").parquet(f"{out}/catalog")
     return spark.read.parquet(f"{out}/status")
 
 
 def named_query_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Run every named analytical report over the tables at ``root`` into the job's folder
+    """Run every named analytical report over the tables at ``root`` into a new run folder
     under the shared checkpoint folder, and return the status rows."""
-    return run_batch(spark, root, job_folder(spark, "named_query_batch", root))
+    run = f"run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    return run_batch(spark, root, f"{job_folder(spark, 'named_query_batch', root)}/{run}")

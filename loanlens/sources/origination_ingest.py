@@ -142,12 +142,13 @@ def upsert_delivery(spark: SparkSession, stored_path: str, lines: DataFrame, out
     """Write the merged origination table as a new version at ``out_path``.
 
     The stored table is read, never overwritten in place (a job cannot safely overwrite
-    the files it reads); the caller switches readers to ``out_path``. Running again with
-    the same delivery writes the same rows, so a retried run is harmless.
+    the files it reads); ``out_path`` and ``quarantine_path`` must be new folders, and the
+    caller switches readers to ``out_path``. Running again with the same delivery on the
+    merged table writes the same rows again.
     """
     stored = spark.read.parquet(stored_path)
-    quarantined(split_lines(lines)).write.mode("overwrite").parquet(quarantine_path)
-    _clustered(origination_upsert.build(stored, lines)).write.mode("overwrite").parquet(out_path)
+    quarantined(split_lines(lines)).write.mode("errorifexists").parquet(quarantine_path)
+    _clustered(origination_upsert.build(stored, lines)).write.mode("errorifexists").parquet(out_path)
 
 
 def _field_sql(i: int, dtype: T.DataType) -> str:

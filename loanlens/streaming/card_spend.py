@@ -47,6 +47,7 @@ def run(spark: SparkSession, source: str, state: str, files_per_batch: int | Non
     updates_path = f"{state}/table/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch's own folder in the job's state: a replay after a failure rewrites it.
         batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
 
     feed = file_stream(spark, source, CARD_SCHEMA, files_per_batch)
@@ -94,13 +95,16 @@ def compact(spark: SparkSession, state: str) -> int | None:
     if not batches:
         return None
     upto = max(batches)
+    previous = _snapshot_batches(spark, state)
+    if previous and previous[-1] == upto:
+        return upto
     covered = spark.read.parquet(updates).where(C("batch_id") <= upto)
     latest = F.max_by(F.struct("transactions", "total_spend"), C("batch_id"))
-    previous = _snapshot_batches(spark, state)
     if previous:
         base = (spark.read.parquet(f"{state}/table/snapshots/upto={previous[-1]}")
                 .withColumn("batch_id", F.lit(previous[-1])))
         covered = covered.where(C("batch_id") > previous[-1]).unionByName(base)
+    # Only an unfinished snapshot of this job (no _SUCCESS mark) can be in the way.
     (covered.groupBy(*KEYS).agg(latest.alias("t")).select(*KEYS, "t.transactions", "t.total_spend")
      .write.mode("overwrite").parquet(f"{state}/table/snapshots/upto={upto}"))
     return upto
