@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from loanlens.plans.registry import BATCH_QUERIES, NamedQuery
 from loanlens.sources.tables import CARDS, CONTEXT_TABLES, FINAL_STATUS, ORIGINATIONS, PERFORMANCE
-from loanlens.streaming.common import job_folder
+from loanlens.session import job_folder
 
 REPORT_MODULES = ["loanlens.plans.performance", "loanlens.plans.final_status",
                   "loanlens.plans.cards", "loanlens.plans.originations", "loanlens.plans.templates"]

@@ -11,9 +11,9 @@ the key:
 * USER viewer:       ('user', own id)          - every active user carries ('user', id).
 
 Roles are compared after upper-casing and trimming; a user is active only when
-``is_active`` is true. Mapping tables may hold repeated pairs, so memberships are
-de-duplicated first. The access tables are small and fixed in size; Spark broadcasts
-them by its own size estimate.
+``is_active`` is true. Mapping tables may hold repeated pairs; each result is
+de-duplicated once at the end. The access tables are small and fixed in size; Spark
+broadcasts them by its own size estimate.
 """
 
 from __future__ import annotations

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from loanlens.functions.cards import utc_date
 from loanlens.sources import storage
 from loanlens.sources.tables import CARD_SCHEMA, CARDS, table_path
-from loanlens.streaming.common import file_stream, job_folder
+from loanlens.session import job_folder
+from loanlens.streaming.common import file_stream
 
 C = F.col
 KEYS = ["day", "merchant_category_code"]

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from loanlens.session import checkpoint_root
 from loanlens.sources import storage
 
 
@@ -25,9 +23,3 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
         # A glob matching exactly this file, based at its folder.
         return reader.option("basePath", parent).parquet(f"{parent}/{name[:-1]}[{name[-1]}]")
     return reader.parquet(path)
-
-
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """The job's state folder for one source, under the shared checkpoint folder."""
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/{job}/{key}"

@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from loanlens.sources import storage
 from loanlens.sources.performance_layout import MONTH, with_month_key
 from loanlens.sources.tables import PERFORMANCE, PERFORMANCE_SCHEMA, table_path
-from loanlens.streaming.common import file_stream, job_folder
+from loanlens.session import job_folder
+from loanlens.streaming.common import file_stream
 
 KEYS = ["loan_sequence_number", MONTH]
 TABLE_SCHEMA = T.StructType(PERFORMANCE_SCHEMA.fields + [T.StructField("yyyymm", T.StringType())])
