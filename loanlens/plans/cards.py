@@ -427,12 +427,16 @@ FROM card_txns
 
 
 @named_query(CARDS, chart="Bar")
-def approx_customers_by_city(txns: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per customer city (HyperLogLog++), with exact row
-    counts. The sketch has a fixed size per city, so a city holding a third of all rows
-    costs no more memory than a small one."""
+def approx_customers_by_city(txns: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct customers per customer city, with exact row counts.
+
+    A HyperLogLog sketch (Apache DataSketches, 2^lg_k buckets; lg_k=14 gives about 0.8%
+    standard error) is built per city and merged map-side. Small cities keep a sparse
+    sketch, large ones at most 2^lg_k half-bytes, so a city holding a third of all rows
+    costs no more memory or shuffle than a small one.
+    """
     return txns.groupBy("customer_city").agg(
-        F.approx_count_distinct("customer_id", relative_error).alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("approx_customers"),
         F.count("*").alias("transactions"))
 
 

@@ -771,11 +771,14 @@ FROM loan_performance
 
 
 @named_query(PERFORMANCE, chart="Line")
-def approx_active_loans_by_month(perf: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct loans reported in each month (HyperLogLog++), with exact row
-    counts. Memory per month is fixed by ``relative_error``, not by the data."""
+def approx_active_loans_by_month(perf: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct loans reported in each month, with exact row counts.
+
+    One HyperLogLog sketch (Apache DataSketches, 2^lg_k buckets, about 0.8% standard error
+    at lg_k=14) per month, merged map-side; its size is bounded by lg_k, not by the data.
+    """
     return perf.groupBy(MONTH).agg(
-        F.approx_count_distinct("loan_sequence_number", relative_error).alias("approx_loans"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("loan_sequence_number", lg_k)).alias("approx_loans"),
         F.count("*").alias("records"),
     )
 
