@@ -47,23 +47,32 @@ def _key(kind: str, ref: F.Column) -> list[F.Column]:
     return [F.lit(kind).alias("scope"), ref.cast("bigint").alias("ref")]
 
 
-def visible_pairs(users: DataFrame, entity_users: DataFrame) -> DataFrame:
-    """(viewer_id, user_id) for every user each viewer may see."""
+def _pairs(users: DataFrame, entity_users: DataFrame, superadmins: bool = True) -> DataFrame:
+    """(viewer_id, user_id) visibility pairs, possibly repeated (a user sharing two entities
+    with an admin appears twice); callers de-duplicate once at the end."""
     roles = users.select("user_id", normalized_role().alias("role"), is_active().alias("active"))
     member = memberships(entity_users)
     viewer_keys = (
-        roles.where(C("role") == "SUPERADMIN").select(C("user_id").alias("viewer_id"), *_key("all", F.lit(0)))
-        .unionByName(roles.where(C("role") == "ADMIN").join(member, "user_id")
-                     .select(C("user_id").alias("viewer_id"), *_key("entity", C("entity_id"))))
+        roles.where(C("role") == "ADMIN").join(member, "user_id")
+        .select(C("user_id").alias("viewer_id"), *_key("entity", C("entity_id")))
         .unionByName(roles.where(C("role") == "USER")
                      .select(C("user_id").alias("viewer_id"), *_key("user", C("user_id")))))
     active = roles.where(C("active"))
     user_keys = (
-        active.select("user_id", *_key("all", F.lit(0)))
-        .unionByName(active.where(C("role") != "SUPERADMIN").join(member, "user_id")
-                     .select("user_id", *_key("entity", C("entity_id"))))
+        active.where(C("role") != "SUPERADMIN").join(member, "user_id")
+        .select("user_id", *_key("entity", C("entity_id")))
         .unionByName(active.select("user_id", *_key("user", C("user_id")))))
-    return viewer_keys.join(user_keys, ["scope", "ref"]).select("viewer_id", "user_id").dropDuplicates()
+    if superadmins:
+        viewer_keys = viewer_keys.unionByName(
+            roles.where(C("role") == "SUPERADMIN").select(C("user_id").alias("viewer_id"),
+                                                          *_key("all", F.lit(0))))
+        user_keys = user_keys.unionByName(active.select("user_id", *_key("all", F.lit(0))))
+    return viewer_keys.join(user_keys, ["scope", "ref"]).select("viewer_id", "user_id")
+
+
+def visible_pairs(users: DataFrame, entity_users: DataFrame) -> DataFrame:
+    """(viewer_id, user_id) for every user each viewer may see."""
+    return _pairs(users, entity_users).dropDuplicates()
 
 
 @named_query(APP_USERS, ENTITY_USER_MAP, chart="Table", batch=False)
@@ -88,11 +97,12 @@ VISIBLE_USERS_PER_VIEWER_SQL = "WITH" + _ROLES_SQL + "\nSELECT viewer_id, user_i
 
 
 def viewer_entities(users: DataFrame, entity_users: DataFrame,
-                    selection: DataFrame | None = None) -> DataFrame:
+                    selection: DataFrame | None = None, distinct: bool = True) -> DataFrame:
     """(viewer_id, entity_id) of the entities each viewer may see.
 
     ``selection`` holds (viewer_id, selected_entity) rows; it only narrows a SUPERADMIN's
-    view (0 or no row means every entity).
+    view (0 or no row means every entity). With ``distinct=False`` pairs may repeat, for
+    callers that de-duplicate later anyway.
     """
     roles = users.select("user_id", normalized_role().alias("role"))
     member = memberships(entity_users)
@@ -109,14 +119,13 @@ def viewer_entities(users: DataFrame, entity_users: DataFrame,
     viewer_keys = (
         supers.where(F.coalesce(C("selected_entity"), F.lit(0)) == 0)
         .select("viewer_id", *_key("all", F.lit(0)))
-        .unionByName(visible_pairs(users, entity_users)
-                     .join(roles.where(C("role") != "SUPERADMIN").select(C("user_id").alias("viewer_id")),
-                           "viewer_id", "left_semi")
+        .unionByName(_pairs(users, entity_users, superadmins=False)
                      .select("viewer_id", *_key("user", C("user_id")))))
     entity_keys = (member.select("entity_id", *_key("all", F.lit(0)))
                    .unionByName(member.select("entity_id", *_key("user", C("user_id")))))
     reached = viewer_keys.join(entity_keys, ["scope", "ref"]).select("viewer_id", "entity_id")
-    return chosen.unionByName(reached).dropDuplicates()
+    pairs = chosen.unionByName(reached)
+    return pairs.dropDuplicates() if distinct else pairs
 
 
 def _selection_frame(users: DataFrame, selection) -> DataFrame | None:
@@ -202,7 +211,7 @@ def contexts_and_navigations_in_scope(users: DataFrame, entity_users: DataFrame,
                                       entity_contexts: DataFrame,
                                       context_navigations: DataFrame) -> DataFrame:
     """For every viewer, the contexts and navigations reachable from their entities."""
-    ents = viewer_entities(users, entity_users)
+    ents = viewer_entities(users, entity_users, distinct=False)
     ec = entity_contexts.select("entity_id", "context_id")
     cn = context_navigations.select("context_id", "navigation_id")
     return (ents.join(ec, "entity_id").join(cn, "context_id")
@@ -223,8 +232,10 @@ def general_queries_in_scope(users: DataFrame, entity_users: DataFrame,
                              navigation_queries: DataFrame, queries: DataFrame) -> DataFrame:
     """For every viewer, the catalog queries reachable from their entities, with the
     number of distinct navigations that reach each."""
-    reach = contexts_and_navigations_in_scope.build(users, entity_users, entity_contexts,
-                                                    context_navigations)
+    # Repeated paths are harmless here: navigations are counted distinct per query.
+    reach = (viewer_entities(users, entity_users, distinct=False)
+             .join(entity_contexts.select("entity_id", "context_id"), "entity_id")
+             .join(context_navigations.select("context_id", "navigation_id"), "context_id"))
     nq = navigation_queries.select("navigation_id", "query_id")
     return (reach.join(nq, "navigation_id")
             .join(queries.select("query_id"), "query_id", "left_semi")
