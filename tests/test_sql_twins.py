@@ -1,9 +1,11 @@
 """Every named query that has a SQL twin returns the twin's rows, on the regular tables
-and on the small copy with nulls, repeated rows and repeated keys."""
+and on the small copy with nulls, repeated rows and repeated keys. Set CHECK_SF01=1 to
+also compare on the largest tables."""
 
 from __future__ import annotations
 
 import importlib
+import os
 
 import pytest
 
@@ -31,7 +33,7 @@ def _pairs():
     return out
 
 
-@pytest.fixture(scope="module", params=["sf_mid", "odd_dir"])
+@pytest.fixture(scope="module", params=["sf_mid", "odd_dir"] + (["sf_big"] if os.environ.get("CHECK_SF01") else []))
 def root(request):
     return request.getfixturevalue(request.param)
 
