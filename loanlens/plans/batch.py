@@ -2,8 +2,8 @@
 
 For every report over the fact tables the runner writes the result as a headed CSV
 dataset ``{out}/results/{name}``, records one catalog row per success and one status row
-per query (ok flag, error text, row count, seconds, path). A failing query is recorded
-and the others continue.
+per query (ok flag, error text, row count, seconds, path), and a table of the reports'
+navigation groups. A failing query is recorded and the others continue.
 
 Each report is one Spark job; its row count is taken during the write with an
 ``Observation`` rather than a second pass. Independent reports are submitted from a few
@@ -90,10 +90,22 @@ def run_batch(spark: SparkSession, root: str, out: str, names: list[str] | None
         rows.append((ids[name], sql_statement(q), q.question, (q.__doc__ or "").strip(), path,
                      q.chart, ",".join(dict.fromkeys([q.chart, "Table"])), None, name, group,
                      CONTEXT_OF_TABLE[q.reads[0]]))
-    spark.createDataFrame(rows, CATALOG_SCHEMA).write.mode("errorifexists").parquet(f"{out}/catalog")
+    catalog_rows = spark.createDataFrame(rows, CATALOG_SCHEMA)
+    catalog_rows.write.mode("errorifexists").parquet(f"{out}/catalog")
+    report_groups(catalog_rows).write.mode("errorifexists").parquet(f"{out}/groups")
     return spark.read.parquet(f"{out}/status")
 
 
+def report_groups(catalog_rows: DataFrame) -> DataFrame:
+    """The navigation groups of the catalog: one row per group with a display title, its
+    context (NULL when the group spans several) and its number of reports."""
+    contexts = F.collect_set("context_id")
+    return catalog_rows.groupBy("query_group").agg(
+        F.initcap(F.regexp_replace("query_group", "_", " ")).alias("title"),
+        F.when(F.size(contexts) == 1, F.element_at(contexts, 1)).alias("context_id"),
+        F.count("*").alias("reports"))
+
+
 def named_query_batch(spark: SparkSession, root: str) -> DataFrame:
     """Run every named analytical report over the tables at ``root`` into a new run folder
     under the shared checkpoint folder, and return the status rows."""

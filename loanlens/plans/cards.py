@@ -38,7 +38,7 @@ def _top(df: DataFrame, key: str, measure: str, k: int) -> DataFrame:
     return ranked_top(df, k, [F.desc_nulls_last(measure), F.asc_nulls_last(key)])
 
 
-@named_query(CARDS, chart="Pie")
+@named_query(CARDS, group="network_comparison", chart="Pie")
 def card_type_shares(txns: DataFrame) -> DataFrame:
     """Spend share and usage share of each card type."""
     return _shares(txns, "card_type").select("card_type", "transactions", "spend_share",
@@ -53,7 +53,7 @@ FROM card_txns GROUP BY 1
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="network_comparison", chart="Bar")
 def channel_kpis(txns: DataFrame) -> DataFrame:
     """Per channel: volume, spend share, usage share, average ticket and success rate."""
     extra = [R(F.avg("amount"), 2).alias("avg_ticket"),
@@ -73,7 +73,7 @@ FROM card_txns GROUP BY 1
 """
 
 
-@named_query(CARDS, chart="Pie")
+@named_query(CARDS, group="customer_profile", chart="Pie")
 def segment_shares(txns: DataFrame) -> DataFrame:
     """Per customer segment: spend share, transaction share and average amount."""
     return _shares(txns, "customer_segment", [F.avg("amount").alias("avg_amount")]).select(
@@ -90,7 +90,7 @@ FROM card_txns GROUP BY 1
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="merchant_spend", chart="Bar")
 def merchant_category_kpis(txns: DataFrame) -> DataFrame:
     """Per merchant category code: volume, spend, shares and average ticket."""
     return _shares(txns, "merchant_category_code", [R(F.avg("amount"), 2).alias("avg_ticket")]).select(
@@ -107,7 +107,7 @@ FROM card_txns GROUP BY 1
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="network_comparison", chart="Bar")
 def top_categories_by_spend(txns: DataFrame) -> DataFrame:
     """The eight merchant categories with the largest spend share."""
     grouped = txns.groupBy("merchant_category_code").agg(F.sum("amount").alias("total_spend"))
@@ -124,7 +124,7 @@ ORDER BY sum(amount) DESC NULLS LAST, merchant_category_code NULLS LAST LIMIT 8
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="customer_profile", chart="Bar")
 def age_group_avg_ticket(txns: DataFrame) -> DataFrame:
     """Average transaction amount per customer age group."""
     return txns.groupBy("customer_age_group").agg(F.count("*").alias("transactions"),
@@ -137,7 +137,7 @@ FROM card_txns GROUP BY 1
 """
 
 
-@named_query(CARDS, chart="Pie")
+@named_query(CARDS, group="customer_profile", chart="Pie")
 def gender_txn_share(txns: DataFrame) -> DataFrame:
     """Share of transactions per customer gender value."""
     grouped = txns.groupBy("customer_gender").agg(F.count("*").alias("transactions"))
@@ -150,7 +150,7 @@ FROM card_txns GROUP BY 1
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="customer_profile", chart="Bar")
 def top_cities_by_customers(txns: DataFrame) -> DataFrame:
     """The seven customer cities holding the largest share of distinct customers.
 
@@ -177,7 +177,7 @@ ORDER BY count(DISTINCT customer_id) DESC, customer_city NULLS LAST LIMIT 7
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="merchant_spend", chart="Bar")
 def city_spend_share(txns: DataFrame) -> DataFrame:
     """The seven customer cities with the largest spend share."""
     grouped = txns.groupBy("customer_city").agg(F.sum("amount").alias("total_spend"))
@@ -194,7 +194,7 @@ ORDER BY sum(amount) DESC NULLS LAST, customer_city NULLS LAST LIMIT 7
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="merchant_spend", chart="Bar")
 def merchant_city_spend(txns: DataFrame) -> DataFrame:
     """Total amount per merchant city."""
     return txns.groupBy("merchant_city").agg(F.sum("amount").alias("total_amount"))
@@ -205,7 +205,7 @@ SELECT merchant_city, sum(amount) AS total_amount FROM card_txns GROUP BY 1
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="customer_profile", chart="Bar")
 def channel_recent_activity(txns: DataFrame, as_of=None) -> DataFrame:
     """Transactions per channel from midnight UTC 30 days before ``as_of`` (default today)
     onward; the six busiest channels."""
@@ -224,7 +224,7 @@ GROUP BY channel ORDER BY count(*) DESC, channel NULLS LAST LIMIT 6
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="customer_profile", chart="Bar")
 def segment_churn_rate(txns: DataFrame, as_of=None) -> DataFrame:
     """Share of customers per segment with no transaction in the 90 days before ``as_of``.
 
@@ -254,7 +254,7 @@ FROM seg ORDER BY churn_rate DESC NULLS LAST, customer_segment NULLS LAST LIMIT
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="customer_profile", chart="Bar")
 def peak_hour_by_category(txns: DataFrame) -> DataFrame:
     """For the six busiest merchant categories, the UTC hour with most transactions (ties
     to the lowest hour)."""
@@ -279,7 +279,7 @@ FROM c ORDER BY transactions DESC, merchant_category_code NULLS LAST LIMIT 6
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="merchant_spend", chart="Bar")
 def top_merchants_by_spend(txns: DataFrame) -> DataFrame:
     """The ten merchants with the largest total spend (names compared exactly)."""
     grouped = txns.groupBy("merchant_name").agg(F.sum("amount").alias("total_spend"))
@@ -294,7 +294,7 @@ FROM card_txns GROUP BY merchant_name ORDER BY sum(amount) DESC NULLS LAST, merc
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="merchant_spend", chart="Bar")
 def top_merchants_by_volume(txns: DataFrame) -> DataFrame:
     """The ten merchants with the most transactions (names compared exactly)."""
     grouped = txns.groupBy("merchant_name").agg(F.count("*").alias("transactions"))
@@ -309,7 +309,7 @@ FROM card_txns GROUP BY merchant_name ORDER BY count(*) DESC, merchant_name NULL
 """
 
 
-@named_query(CARDS, chart="Line")
+@named_query(CARDS, group="transaction_trend", chart="Line")
 def monthly_card_trend(txns: DataFrame) -> DataFrame:
     """Per UTC calendar month: transactions, spend and spend in millions."""
     monthly = txns.groupBy(K.utc_month(txns, "transaction_date").alias("month")).agg(
@@ -326,7 +326,7 @@ FROM card_txns GROUP BY 1
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="transaction_trend", chart="Bar")
 def hourly_pattern(txns: DataFrame) -> DataFrame:
     """Transactions per UTC hour of day."""
     return txns.groupBy(K.utc_hour(txns, "transaction_date").alias("hour")).agg(
@@ -345,7 +345,7 @@ def _plain_decimal(x: F.Column) -> F.Column:
     return F.regexp_replace(text, r"(\.[0-9])0$", "$1")
 
 
-@named_query(CARDS, chart="Table")
+@named_query(CARDS, group="transaction", chart="Table")
 def card_headline_metrics(txns: DataFrame) -> DataFrame:
     """Three headline figures as metric/value text rows: total transactions, total spend in
     millions and average ticket."""
@@ -369,7 +369,7 @@ FROM card_txns
 """
 
 
-@named_query(CARDS, chart="Pie")
+@named_query(CARDS, group="transaction", chart="Pie")
 def status_distribution(txns: DataFrame) -> DataFrame:
     """Share of transactions per status."""
     grouped = txns.groupBy("transaction_status").agg(F.count("*").alias("transactions"))
@@ -383,7 +383,7 @@ FROM card_txns GROUP BY 1
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="network_comparison", chart="Bar")
 def network_kpis(txns: DataFrame) -> DataFrame:
     """Per card network: transactions, total spend and spend share."""
     return _shares(txns, "card_network").select("card_network", "transactions", "total_spend",
@@ -397,7 +397,7 @@ FROM card_txns GROUP BY 1
 """
 
 
-@named_query(CARDS, chart="Table")
+@named_query(CARDS, group="transaction_trend", chart="Table")
 def last_month_activity(txns: DataFrame, as_of=None) -> DataFrame:
     """Successful transactions in the calendar month before ``as_of`` and all transactions
     since one month before it.
@@ -426,7 +426,7 @@ FROM card_txns
 """
 
 
-@named_query(CARDS, chart="Bar")
+@named_query(CARDS, group="customer_profile", chart="Bar")
 def approx_customers_by_city(txns: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct customers per customer city, with exact row counts.
 
@@ -440,7 +440,7 @@ def approx_customers_by_city(txns: DataFrame, lg_k: int = 14) -> DataFrame:
         F.count("*").alias("transactions"))
 
 
-@named_query(CARDS, chart="Box")
+@named_query(CARDS, group="merchant_spend", chart="Box")
 def approx_amount_quantiles_by_category(txns: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of the amount per merchant category.
 

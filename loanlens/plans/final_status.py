@@ -35,7 +35,7 @@ def _avg(c: str | F.Column, digits: int = 2) -> F.Column:
     return R(F.avg(c), digits)
 
 
-@named_query(FINAL_STATUS, chart="Bar")
+@named_query(FINAL_STATUS, group="property_state", chart="Bar")
 def state_kpis(loans: DataFrame) -> DataFrame:
     """Per property state: loan count, balances, losses, age, DTI, costs, severity and
     high-LTV share."""
@@ -70,7 +70,7 @@ FROM final_loan_status GROUP BY property_state
 """
 
 
-@named_query(FINAL_STATUS, chart="Bar")
+@named_query(FINAL_STATUS, group="property_type", chart="Bar")
 def property_type_kpis(loans: DataFrame) -> DataFrame:
     """Per property type: loan count, rate, LTV, taxes and insurance, default rate and loss
     severity."""
@@ -93,7 +93,7 @@ FROM final_loan_status GROUP BY property_type
 """
 
 
-@named_query(FINAL_STATUS, chart="Stacked Bar")
+@named_query(FINAL_STATUS, group="property_state", chart="Stacked Bar")
 def state_property_type_mix(loans: DataFrame) -> DataFrame:
     """Per state and property type: loans, averages and the type's share of the state's
     loans."""
@@ -118,7 +118,7 @@ FROM final_loan_status GROUP BY property_state, property_type
 """
 
 
-@named_query(FINAL_STATUS, chart="Bar")
+@named_query(FINAL_STATUS, group="loan_purpose", chart="Bar")
 def purpose_kpis(loans: DataFrame) -> DataFrame:
     """Per loan purpose: volume, terms, default and delinquency rates, severity, costs and
     high-risk share."""
@@ -156,7 +156,7 @@ FROM final_loan_status GROUP BY loan_purpose
 """
 
 
-@named_query(FINAL_STATUS, chart="Line")
+@named_query(FINAL_STATUS, group="origination_year", chart="Line")
 def origination_year_kpis(loans: DataFrame) -> DataFrame:
     """Per first-payment year: volume, terms, default, delinquency, severity, recovery,
     costs and risk-adjusted yield."""
@@ -190,7 +190,7 @@ FROM final_loan_status GROUP BY first_payment_year
 """
 
 
-@named_query(FINAL_STATUS, chart="Line")
+@named_query(FINAL_STATUS, group="maturity_year", chart="Line")
 def maturity_year_kpis(loans: DataFrame) -> DataFrame:
     """Per maturity year: volume, balance, rate, default rate, severity and property
     costs."""
@@ -214,7 +214,7 @@ FROM final_loan_status GROUP BY maturity_year
 """
 
 
-@named_query(FINAL_STATUS, chart="Bar")
+@named_query(FINAL_STATUS, group="maturity_year", chart="Bar")
 def remaining_term_kpis(loans: DataFrame) -> DataFrame:
     """Per remaining-term band: loans, average age, LTV and DTI."""
     return loans.groupBy(L.remaining_term_band().alias("remaining_term_bucket")).agg(
@@ -235,7 +235,7 @@ FROM final_loan_status GROUP BY 1
 """
 
 
-@named_query(FINAL_STATUS, chart="Bar")
+@named_query(FINAL_STATUS, group="loan_age", chart="Bar")
 def loan_age_band_kpis(loans: DataFrame) -> DataFrame:
     """Per loan-age band: loans, balances, severity, default rate, rate, cost ratio and
     risk-adjusted yield."""
@@ -264,7 +264,7 @@ FROM final_loan_status GROUP BY 1
 """
 
 
-@named_query(FINAL_STATUS, chart="Bar")
+@named_query(FINAL_STATUS, group="delinquency_status", chart="Bar")
 def final_status_delinquency_kpis(loans: DataFrame) -> DataFrame:
     """Per last delinquency status text: loans, balances, severity, LTV, DTI, costs and
     risk-adjusted yield."""
@@ -296,7 +296,7 @@ FROM final_loan_status GROUP BY current_loan_delinquency_status
 """
 
 
-@named_query(FINAL_STATUS, chart="Bar")
+@named_query(FINAL_STATUS, group="loan_status", chart="Bar")
 def step_modification_kpis(loans: DataFrame) -> DataFrame:
     """Per step-modification flag: loans, default rate, rate, severity and costs."""
     return loans.groupBy("step_modification_flag").agg(
@@ -323,7 +323,7 @@ FROM final_loan_status GROUP BY step_modification_flag
 """
 
 
-@named_query(FINAL_STATUS, chart="Pie")
+@named_query(FINAL_STATUS, group="loan_status", chart="Pie")
 def loan_status_counts(loans: DataFrame) -> DataFrame:
     """Loans per overall status (active, paid off, defaulted) and per zero-balance code."""
     return loans.groupBy("loan_status", "zero_balance_code").agg(F.count("*").alias("total_loans"))
@@ -335,7 +335,7 @@ FROM final_loan_status GROUP BY loan_status, zero_balance_code
 """
 
 
-@named_query(FINAL_STATUS, chart="Bar")
+@named_query(FINAL_STATUS, group="risk_segment", chart="Bar")
 def ltv_band_kpis(loans: DataFrame) -> DataFrame:
     """Per original-LTV band: loans, rate, default rate and loss severity."""
     return loans.groupBy(L.original_ltv_band().alias("ltv_band")).agg(
@@ -360,7 +360,7 @@ FROM final_loan_status GROUP BY 1
 """
 
 
-@named_query(FINAL_STATUS, chart="Bar")
+@named_query(FINAL_STATUS, group="risk_segment", chart="Bar")
 def dti_band_kpis(loans: DataFrame) -> DataFrame:
     """Per DTI band: loans and default rate."""
     return loans.groupBy(L.dti_band().alias("dti_band")).agg(
@@ -376,7 +376,7 @@ FROM final_loan_status GROUP BY 1
 """
 
 
-@named_query(FINAL_STATUS, chart="Heatmap")
+@named_query(FINAL_STATUS, group="risk_segment", chart="Heatmap")
 def ltv_dti_cost_ratio(loans: DataFrame) -> DataFrame:
     """Per LTV band and DTI band: loans and average cost ratio, plus the count of loans
     high-risk on both."""
@@ -395,7 +395,7 @@ FROM final_loan_status GROUP BY 1, 2
 """
 
 
-@named_query(FINAL_STATUS, chart="Line")
+@named_query(FINAL_STATUS, group="temporal_trend", chart="Line")
 def final_status_monthly_trend(loans: DataFrame) -> DataFrame:
     """Per last reporting month: loans, balance, default rate, severity, LTV, DTI, cost
     totals and risk-adjusted yield."""
@@ -427,7 +427,7 @@ FROM final_loan_status GROUP BY monthly_reporting_period
 """
 
 
-@named_query(FINAL_STATUS, chart="Bar")
+@named_query(FINAL_STATUS, group="combined_kpi", chart="Bar")
 def property_type_purpose_portfolio(loans: DataFrame) -> DataFrame:
     """Per property type and loan purpose: loans, amount, rate, LTV, DTI and loss
     severity."""
@@ -449,7 +449,7 @@ FROM final_loan_status GROUP BY property_type, loan_purpose
 """
 
 
-@named_query(FINAL_STATUS, chart="Line")
+@named_query(FINAL_STATUS, group="combined_kpi", chart="Line")
 def year_property_type_portfolio(loans: DataFrame) -> DataFrame:
     """Per origination year and property type: loans, amount, rate, severity and total
     cost."""
@@ -471,7 +471,7 @@ FROM final_loan_status GROUP BY first_payment_year, property_type
 """
 
 
-@named_query(FINAL_STATUS, chart="Heatmap")
+@named_query(FINAL_STATUS, group="combined_kpi", chart="Heatmap")
 def state_year_kpis(loans: DataFrame) -> DataFrame:
     """Per state and origination year: rate, default rate, loss severity and cost ratio."""
     return loans.groupBy("property_state", C("first_payment_year").alias("origination_year")).agg(
@@ -493,7 +493,7 @@ FROM final_loan_status GROUP BY property_state, first_payment_year
 """
 
 
-@named_query(FINAL_STATUS, chart="Line")
+@named_query(FINAL_STATUS, group="combined_kpi", chart="Line")
 def vintage_loss_curve(loans: DataFrame) -> DataFrame:
     """Average loss severity by origination year and loan age."""
     return loans.groupBy(C("first_payment_year").alias("origination_year"), "loan_age").agg(
@@ -509,7 +509,7 @@ FROM final_loan_status GROUP BY first_payment_year, loan_age
 """
 
 
-@named_query(FINAL_STATUS, chart="Table")
+@named_query(FINAL_STATUS, group="loan_status", chart="Table")
 def matured_loans_as_of(loans: DataFrame, as_of=None) -> DataFrame:
     """Number of loans whose maturity date has passed on a given date (default today)."""
     return loans.agg(L.count_where(C("maturity_date") <= as_of_date(as_of)).alias("matured_loans"))
@@ -520,7 +520,7 @@ SELECT count(*) FILTER (WHERE maturity_date <= current_date) AS matured_loans FR
 """
 
 
-@named_query(FINAL_STATUS, chart="Bar")
+@named_query(FINAL_STATUS, group="property_state", chart="Bar")
 def total_loss_by_state(loans: DataFrame) -> DataFrame:
     """Total actual loss and number of loans with a recorded loss, per property state."""
     return loans.groupBy("property_state").agg(
@@ -535,7 +535,7 @@ FROM final_loan_status GROUP BY property_state
 """
 
 
-@named_query(FINAL_STATUS, chart="Table")
+@named_query(FINAL_STATUS, group="loan_status", chart="Table")
 def paid_off_loans(loans: DataFrame) -> DataFrame:
     """Loans whose last state is zero balance code '01' (prepaid or matured), with their
     terms and last reported month."""

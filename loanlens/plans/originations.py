@@ -19,7 +19,7 @@ from loanlens.sources.tables import ORIGINATIONS
 C = F.col
 
 
-@named_query(ORIGINATIONS, chart="Bar")
+@named_query(ORIGINATIONS, group="origination", chart="Bar")
 def loans_by_state_raw(orig: DataFrame) -> DataFrame:
     """Loan count per property state on the loaded origination table."""
     return orig.groupBy("property_state").agg(F.count("*").alias("total_loans"))
@@ -30,7 +30,7 @@ SELECT property_state, count(*) AS total_loans FROM loan_originations GROUP BY 1
 """
 
 
-@named_query(ORIGINATIONS, chart="Line")
+@named_query(ORIGINATIONS, group="origination", chart="Line")
 def origination_year_profile(orig: DataFrame) -> DataFrame:
     """Per first-payment year: volume, score, amount, DTI, first-time buyers, MI and
     interest-only loans."""
@@ -56,7 +56,7 @@ FROM loan_originations GROUP BY 1
 """
 
 
-@named_query(ORIGINATIONS, chart="Bar")
+@named_query(ORIGINATIONS, group="origination", chart="Bar")
 def origination_channel_profile(orig: DataFrame) -> DataFrame:
     """Loan characteristics per origination channel."""
     return orig.groupBy("channel").agg(
@@ -76,7 +76,7 @@ FROM loan_originations GROUP BY 1
 """
 
 
-@named_query(ORIGINATIONS, chart="Bar")
+@named_query(ORIGINATIONS, group="origination", chart="Bar")
 def origination_mix_counts(orig: DataFrame) -> DataFrame:
     """Loan counts by amortization type, number of units and occupancy status, in long
     form (one pass over the table)."""
@@ -95,7 +95,7 @@ UNION ALL SELECT 'occupancy_status', occupancy_status, count(*) FROM loan_origin
 """
 
 
-@named_query(ORIGINATIONS, chart="Bar")
+@named_query(ORIGINATIONS, group="origination", chart="Bar")
 def top_sellers(orig: DataFrame) -> DataFrame:
     """The ten sellers with the most loans in the loaded origination table."""
     grouped = orig.groupBy("seller_name").agg(F.count("*").alias("loan_count"))

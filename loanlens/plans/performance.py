@@ -55,7 +55,7 @@ _AGE3_SQL = ("CASE WHEN loan_age < 12 THEN '0–1 Year' WHEN loan_age BETWEEN 12
 
 # ----- portfolio ------------------------------------------------------------------------
 
-@named_query(PERFORMANCE, chart="Table")
+@named_query(PERFORMANCE, group="portfolio_overview", chart="Table")
 def active_portfolio_summary(perf: DataFrame) -> DataFrame:
     """Size, balance, rate and age of the loans still on the book."""
     return perf.where(C("zero_balance_code").isNull()).agg(
@@ -74,7 +74,7 @@ FROM loan_performance WHERE zero_balance_code IS NULL
 """
 
 
-@named_query(PERFORMANCE, chart="Table")
+@named_query(PERFORMANCE, group="operational_metrics", chart="Table")
 def operational_metrics(perf: DataFrame) -> DataFrame:
     """Headline servicing metrics: remaining term, interest-bearing balance, modification
     cost, disaster flags."""
@@ -94,7 +94,7 @@ FROM loan_performance
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="portfolio_overview", chart="Bar")
 def portfolio_by_rate_band(perf: DataFrame) -> DataFrame:
     """Rows and balance by current interest-rate band."""
     return perf.groupBy(L.rate_band().alias("rate_band")).agg(
@@ -109,7 +109,7 @@ FROM loan_performance GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="portfolio_overview", chart="Bar")
 def portfolio_by_upb_bucket(perf: DataFrame) -> DataFrame:
     """Rows and balance by current balance size band."""
     return perf.groupBy(L.upb_band().alias("upb_bucket")).agg(
@@ -124,7 +124,7 @@ FROM loan_performance GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="portfolio_overview", chart="Bar")
 def loans_by_remaining_maturity(perf: DataFrame) -> DataFrame:
     """Rows and balance by remaining term band."""
     return perf.groupBy(L.remaining_maturity_band().alias("maturity_bucket")).agg(
@@ -140,7 +140,7 @@ FROM loan_performance GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="portfolio_overview", chart="Bar")
 def loans_by_delinquency_status(perf: DataFrame) -> DataFrame:
     """Rows and balance per stored delinquency status text."""
     return perf.groupBy("current_loan_delinquency_status").agg(
@@ -153,7 +153,7 @@ FROM loan_performance GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Line")
+@named_query(PERFORMANCE, group="time_series", chart="Line")
 def monthly_portfolio_trend(perf: DataFrame) -> DataFrame:
     """Per reporting month: balance, average rate, average age, deferred balance and row
     count."""
@@ -173,7 +173,7 @@ FROM loan_performance GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Line")
+@named_query(PERFORMANCE, group="time_series", chart="Line")
 def performance_record_counts(perf: DataFrame) -> DataFrame:
     """Stored performance rows per reporting month, the month's average balance and its
     share of all rows."""
@@ -189,7 +189,7 @@ FROM loan_performance GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Table")
+@named_query(PERFORMANCE, group="risk_exposure", chart="Table")
 def top_loans_by_upb(perf: DataFrame) -> DataFrame:
     """The ten loan-month rows with the largest current balance."""
     order = [F.desc_nulls_last("current_actual_upb"), F.asc_nulls_last("loan_sequence_number"),
@@ -208,7 +208,7 @@ FROM loan_performance ORDER BY current_actual_upb DESC NULLS LAST, loan_sequence
 
 # ----- delinquency ----------------------------------------------------------------------
 
-@named_query(PERFORMANCE, chart="Table")
+@named_query(PERFORMANCE, group="delinquency", chart="Table")
 def delinquency_overview(perf: DataFrame) -> DataFrame:
     """Count and share of delinquent loan-months and their average balance."""
     return perf.agg(
@@ -226,7 +226,7 @@ FROM p
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="delinquency", chart="Bar")
 def delinquency_by_bucket(perf: DataFrame) -> DataFrame:
     """Delinquent loan-months and balance by how far behind they are."""
     return perf.where(L.dlq() > 0).groupBy(L.dlq_bucket().alias("delinquency_bucket")).agg(
@@ -241,7 +241,7 @@ FROM p WHERE dlq > 0 GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Line")
+@named_query(PERFORMANCE, group="delinquency", chart="Line")
 def monthly_delinquency_rate(perf: DataFrame) -> DataFrame:
     """Share of delinquent rows in each reporting month."""
     return perf.groupBy(MONTH).agg(_rate(_delinquent()).alias("delinquency_rate"))
@@ -253,7 +253,7 @@ FROM p GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Table")
+@named_query(PERFORMANCE, group="delinquency", chart="Table")
 def newly_delinquent_loans(perf: DataFrame) -> DataFrame:
     """Loan-months that are delinquent in the loan's first month of age."""
     return perf.where((L.dlq() > 0) & (C("loan_age") == 1)).select(
@@ -266,7 +266,7 @@ FROM p WHERE dlq > 0 AND loan_age = 1
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="delinquency", chart="Bar")
 def delinquency_by_age_bucket(perf: DataFrame) -> DataFrame:
     """Average delinquency depth and estimated LTV by loan-age band."""
     return perf.groupBy(L.age_band_years().alias("age_bucket")).agg(
@@ -279,7 +279,7 @@ FROM p GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="modification", chart="Bar")
 def delinquency_rate_by_modification(perf: DataFrame) -> DataFrame:
     """Delinquency rate of modified versus unmodified rows, with NULL status counted as
     current and with it skipped."""
@@ -296,7 +296,7 @@ FROM p GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Line")
+@named_query(PERFORMANCE, group="vintage", chart="Line")
 def delinquency_rate_by_loan_age(perf: DataFrame) -> DataFrame:
     """Share of delinquent rows at each loan age in months."""
     return perf.groupBy("loan_age").agg(F.count("*").alias("records"),
@@ -309,7 +309,7 @@ FROM p GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Line")
+@named_query(PERFORMANCE, group="vintage", chart="Line")
 def monthly_avg_delinquency(perf: DataFrame) -> DataFrame:
     """Average delinquency depth per reporting month."""
     return perf.groupBy(MONTH).agg(F.avg(L.dlq()).alias("avg_delinquency")).select(
@@ -323,7 +323,7 @@ FROM p GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Table")
+@named_query(PERFORMANCE, group="delinquency", chart="Table")
 def delinquent_in_latest_month(perf: DataFrame) -> DataFrame:
     """Number of delinquent rows in the latest reporting month."""
     monthly = perf.groupBy(MONTH).agg(_delinquent().alias("delinquent_loans"))
@@ -340,7 +340,7 @@ FROM p WHERE monthly_reporting_period = (SELECT max(monthly_reporting_period) FR
 
 # ----- exposure -------------------------------------------------------------------------
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="risk_exposure", chart="Bar")
 def exposure_by_ltv_band(perf: DataFrame) -> DataFrame:
     """Exposure, average delinquency and average balance by estimated LTV band."""
     return perf.groupBy(L.ltv_risk_band().alias("ltv_bucket")).agg(
@@ -360,7 +360,7 @@ FROM p GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="risk_exposure", chart="Bar")
 def exposure_by_delinquency_bucket(perf: DataFrame) -> DataFrame:
     """Rows and balance by delinquency bucket including current loans."""
     return perf.groupBy(L.dlq_bucket_with_current().alias("delinquency_bucket")).agg(
@@ -375,7 +375,7 @@ FROM p GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Table")
+@named_query(PERFORMANCE, group="risk_exposure", chart="Table")
 def high_risk_exposure(perf: DataFrame) -> DataFrame:
     """Count and balance of rows with high estimated LTV that are delinquent."""
     return perf.where((C("estimated_ltv") > 90) & (L.dlq() > 0)).agg(
@@ -388,7 +388,7 @@ FROM p WHERE estimated_ltv > 90 AND dlq > 0
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="risk_exposure", chart="Bar")
 def exposure_by_age_bucket(perf: DataFrame) -> DataFrame:
     """Rows, balance and delinquency rate by loan-age band."""
     return perf.groupBy(L.age_band_years().alias("age_bucket")).agg(
@@ -407,7 +407,7 @@ FROM p GROUP BY 1
 
 # ----- expenses -------------------------------------------------------------------------
 
-@named_query(PERFORMANCE, chart="Table")
+@named_query(PERFORMANCE, group="expense", chart="Table")
 def expense_totals(perf: DataFrame) -> DataFrame:
     """Total servicing expenses by type, plus total expense and average expense of resolved
     rows."""
@@ -431,7 +431,7 @@ FROM p
 """
 
 
-@named_query(PERFORMANCE, chart="Line")
+@named_query(PERFORMANCE, group="expense", chart="Line")
 def monthly_expense_trend(perf: DataFrame) -> DataFrame:
     """Total servicing expense per reporting month."""
     return perf.groupBy(MONTH).agg(F.sum(L.total_expense()).alias("total_expenses"))
@@ -442,7 +442,7 @@ SELECT monthly_reporting_period, sum(total_expense) AS total_expenses FROM p GRO
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="expense", chart="Bar")
 def expense_by_resolution_code(perf: DataFrame) -> DataFrame:
     """Servicing expense of resolved rows split by zero-balance code."""
     return perf.where(L.is_resolved()).groupBy("zero_balance_code").agg(
@@ -455,7 +455,7 @@ FROM p WHERE zero_balance_code IS NOT NULL GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Table")
+@named_query(PERFORMANCE, group="expense", chart="Table")
 def expense_per_upb(perf: DataFrame) -> DataFrame:
     """Ratio of all servicing expense to all current balance."""
     return perf.agg(L.safe_div(F.sum(L.total_expense()), F.sum("current_actual_upb"))
@@ -467,7 +467,7 @@ SELECT sum(total_expense) / nullif(sum(current_actual_upb), 0) AS expense_per_up
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="expense", chart="Bar")
 def expenses_by_modification_flag(perf: DataFrame) -> DataFrame:
     """Expense parts and exposure split by modification flag."""
     return perf.groupBy("modification_flag").agg(
@@ -492,7 +492,7 @@ FROM loan_performance GROUP BY 1
 _DRIVERS = ["legal_costs", "maintenance_preservation_costs", "taxes_insurance", "misc_expenses"]
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="expense", chart="Bar")
 def expense_drivers(perf: DataFrame) -> DataFrame:
     """Four expense types ranked by their total over all performance rows."""
     totals = perf.agg(*[F.sum(c).alias(c) for c in _DRIVERS])
@@ -513,7 +513,7 @@ SELECT CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, driver) AS INTEGE
 
 # ----- losses and resolutions -----------------------------------------------------------
 
-@named_query(PERFORMANCE, chart="Table")
+@named_query(PERFORMANCE, group="loss_recovery", chart="Table")
 def loss_and_recovery_totals(perf: DataFrame) -> DataFrame:
     """Total loss, loss ratio, recoveries and expense parts over resolved rows."""
     return perf.where(L.is_resolved()).agg(
@@ -540,7 +540,7 @@ FROM loan_performance WHERE zero_balance_code IS NOT NULL
 """
 
 
-@named_query(PERFORMANCE, chart="Line")
+@named_query(PERFORMANCE, group="resolution", chart="Line")
 def monthly_resolution_trend(perf: DataFrame) -> DataFrame:
     """Per resolution month: resolved count, removed balance, loss, expense and
     loss-to-expense ratio."""
@@ -561,7 +561,7 @@ FROM p WHERE zero_balance_code IS NOT NULL GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="loss_recovery", chart="Bar")
 def loss_by_delinquency_status(perf: DataFrame) -> DataFrame:
     """Average loss of resolved rows by stored delinquency status text."""
     return perf.where(L.is_resolved()).groupBy("current_loan_delinquency_status").agg(
@@ -574,7 +574,7 @@ FROM loan_performance WHERE zero_balance_code IS NOT NULL GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="loss_recovery", chart="Bar")
 def loss_by_age_bucket(perf: DataFrame) -> DataFrame:
     """Total loss of resolved rows by loan-age band."""
     return perf.where(L.is_resolved()).groupBy(L.age_band_years().alias("loan_age_bucket")).agg(
@@ -587,7 +587,7 @@ FROM loan_performance WHERE zero_balance_code IS NOT NULL GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="resolution", chart="Bar")
 def resolution_by_code(perf: DataFrame) -> DataFrame:
     """Count, removed balance and average loss of resolved rows per zero-balance code."""
     return perf.where(L.is_resolved()).groupBy("zero_balance_code").agg(
@@ -604,7 +604,7 @@ FROM loan_performance WHERE zero_balance_code IS NOT NULL GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Pie")
+@named_query(PERFORMANCE, group="resolution", chart="Pie")
 def resolved_by_ltv_band(perf: DataFrame) -> DataFrame:
     """Resolved rows by estimated LTV band."""
     return perf.where(L.is_resolved()).groupBy(L.resolved_ltv_band().alias("ltv_band")).agg(
@@ -618,7 +618,7 @@ FROM loan_performance WHERE zero_balance_code IS NOT NULL GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Line")
+@named_query(PERFORMANCE, group="resolution", chart="Line")
 def monthly_resolution_rate(perf: DataFrame) -> DataFrame:
     """Share of rows carrying a zero-balance code in each reporting month."""
     return perf.groupBy(MONTH).agg(_rate(L.count_where(L.is_resolved())).alias("resolution_rate"))
@@ -631,7 +631,7 @@ FROM loan_performance GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Line")
+@named_query(PERFORMANCE, group="loss_recovery", chart="Line")
 def recovery_rate_by_resolution_year(perf: DataFrame) -> DataFrame:
     """Recovery rate of resolved rows per resolution year, with paid-off counts."""
     recovered = C("mi_recoveries") + C("non_mi_recoveries")
@@ -649,7 +649,7 @@ FROM p WHERE zero_balance_code IS NOT NULL GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Line")
+@named_query(PERFORMANCE, group="resolution", chart="Line")
 def resolutions_by_effective_date(perf: DataFrame) -> DataFrame:
     """Resolved rows per zero-balance effective date."""
     return perf.where(L.is_resolved()).groupBy(L.zb_date().alias("effective_date")).agg(
@@ -663,7 +663,7 @@ SELECT zb_date AS effective_date, count(*) AS resolved FROM p WHERE zero_balance
 
 # ----- modifications --------------------------------------------------------------------
 
-@named_query(PERFORMANCE, chart="Bar")
+@named_query(PERFORMANCE, group="modification", chart="Bar")
 def modification_summary(perf: DataFrame) -> DataFrame:
     """Rows per modification flag, with deferred balance, step modifications and
     modification cost."""
@@ -684,7 +684,7 @@ FROM loan_performance GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Pie")
+@named_query(PERFORMANCE, group="modification", chart="Pie")
 def borrower_assistance_summary(perf: DataFrame) -> DataFrame:
     """Rows per borrower assistance status code."""
     return perf.groupBy("borrower_assistance_status_code").agg(F.count("*").alias("loan_count"))
@@ -695,7 +695,7 @@ SELECT borrower_assistance_status_code, count(*) AS loan_count FROM loan_perform
 """
 
 
-@named_query(PERFORMANCE, chart="Line")
+@named_query(PERFORMANCE, group="modification", chart="Line")
 def monthly_modifications(perf: DataFrame) -> DataFrame:
     """Per reporting month: modified rows and their balance."""
     modified = C("modification_flag") == "Y"
@@ -712,7 +712,7 @@ FROM loan_performance GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Line")
+@named_query(PERFORMANCE, group="vintage", chart="Line")
 def reporting_year_kpis(perf: DataFrame) -> DataFrame:
     """Per reporting year: loan age, balance, modification rate and cost, rate, and loss
     rate of resolved rows."""
@@ -739,7 +739,7 @@ FROM loan_performance GROUP BY 1
 """
 
 
-@named_query(PERFORMANCE, chart="Table")
+@named_query(PERFORMANCE, group="operational_metrics", chart="Table")
 def distinct_loan_flags(perf: DataFrame) -> DataFrame:
     """Numbers of distinct loans ever modified, with interest-bearing balance, with
     deferred balance, or in borrower assistance.
@@ -770,7 +770,7 @@ FROM loan_performance
 """
 
 
-@named_query(PERFORMANCE, chart="Line")
+@named_query(PERFORMANCE, group="time_series", chart="Line")
 def approx_active_loans_by_month(perf: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct loans reported in each month, with exact row counts.
 
@@ -783,7 +783,7 @@ def approx_active_loans_by_month(perf: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
-@named_query(PERFORMANCE, chart="Table")
+@named_query(PERFORMANCE, group="delinquency", chart="Table")
 def delinquent_status_records(perf: DataFrame) -> DataFrame:
     """Loan-months whose stored delinquency status is anything but '0' ('RA' and '' included,
     NULL excluded), with balance, age and LTV."""

@@ -45,7 +45,7 @@ ORIGINATION_MEASURES = ["loan_count", "avg_loan_amount", "avg_interest_rate", "h
                         "unique_sellers", "avg_dti", "single_family"]
 
 
-@named_query(ORIGINATIONS, chart="Bar")
+@named_query(ORIGINATIONS, group="templates", chart="Bar")
 def template_origination_measures(orig: DataFrame) -> DataFrame:
     """Eleven origination measures, each by property state, first-payment year and
     first-payment month, in long form."""
@@ -126,7 +126,7 @@ def _recombine(parts: DataFrame, keys: list[str]) -> DataFrame:
     return parts.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
 
 
-@named_query(PERFORMANCE, FINAL_STATUS, chart="Bar")
+@named_query(PERFORMANCE, FINAL_STATUS, group="templates", chart="Bar")
 def template_performance_measures(perf: DataFrame, loans: DataFrame) -> DataFrame:
     """Nine performance measures, each by property state (of the loan), reporting year and
     reporting month, in long form. Rows of loans missing from the loan table are left out
@@ -169,7 +169,7 @@ ZERO_BALANCE_MEASURES = ["resolution_count", "total_losses", "avg_loan_age", "mo
                          "total_expenses"]
 
 
-@named_query(ORIGINATIONS, PERFORMANCE, chart="Bar")
+@named_query(ORIGINATIONS, PERFORMANCE, group="templates", chart="Bar")
 def template_loan_type_measures(orig: DataFrame, perf: DataFrame) -> DataFrame:
     """Measures by loan purpose and amortization type on originations, and by zero-balance
     code on performance, in long form."""

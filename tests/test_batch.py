@@ -21,6 +21,9 @@ def test_batch_writes_every_report(spark, sf_small, scratch):
     sample = rows["channel_kpis"]
     back = spark.read.option("header", True).csv(sample["csv_path"])
     assert back.count() == sample["rows"] and "success_rate" in back.columns
+    groups = spark.read.parquet(os.path.join(scratch, "groups"))
+    assert groups.agg(F.sum("reports")).first()[0] == len(rows)
+    assert groups.where(F.col("query_group") == "delinquency").first()["title"] == "Delinquency"
     catalog = spark.read.parquet(os.path.join(scratch, "catalog"))
     assert catalog.count() == len(rows)
     assert catalog.select("query_id").distinct().count() == len(rows)
