@@ -25,7 +25,12 @@ def ranked_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Da
 
 def page(df: DataFrame, order: list[Column], number: int, size: int) -> DataFrame:
     """Rows of page ``number`` (1-based) of ``size`` rows under ``order``, which must end
-    in a unique key so that pages neither overlap nor skip rows."""
+    in a unique key so that pages neither overlap nor skip rows.
+
+    Meant for listing pages of catalog-sized frames: a deep page of a large frame sorts
+    everything before it. For large frames page by key instead (``where(key > last_key)``
+    then ``ranked_top``), which keeps only ``size`` rows per task.
+    """
     if number < 1 or size < 1:
         raise ValueError("page number and size start at 1")
     return df.orderBy(*order).offset((number - 1) * size).limit(size)
