@@ -23,10 +23,19 @@ from loanlens.session import build_session
 
 
 def _parser() -> argparse.ArgumentParser:
-    p = argparse.ArgumentParser(prog="loanlens", description=__doc__.splitlines()[0])
-    p.add_argument("--cluster", action="store_true", help="use the large-cluster settings")
-    p.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    # Session options are accepted before or after the command.
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--cluster", action="store_true", default=argparse.SUPPRESS,
+                        help="use the large-cluster settings")
+    common.add_argument("--conf", action="append", default=argparse.SUPPRESS, metavar="KEY=VALUE")
+    p = argparse.ArgumentParser(prog="loanlens", description=__doc__.splitlines()[0],
+                                parents=[common])
     sub = p.add_subparsers(dest="command", required=True)
+    _add_parser = sub.add_parser
+
+    def add_parser(name, **kwargs):
+        return _add_parser(name, parents=[common], **kwargs)
+    sub.add_parser = add_parser
 
     b = sub.add_parser("batch", help="run every report over the tables into --out")
     b.add_argument("--root", required=True)
@@ -66,8 +75,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    conf = dict(kv.split("=", 1) for kv in args.conf)
-    spark = build_session(conf=conf, cluster=args.cluster)
+    conf = dict(kv.split("=", 1) for kv in getattr(args, "conf", []))
+    spark = build_session(conf=conf, cluster=getattr(args, "cluster", False))
     if args.command == "batch":
         from loanlens.plans.batch import run_batch
         status = run_batch(spark, args.root, args.out, parallelism=args.parallelism)
