@@ -31,18 +31,16 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="loanlens", description=__doc__.splitlines()[0],
                                 parents=[common])
     sub = p.add_subparsers(dest="command", required=True)
-    _add_parser = sub.add_parser
 
-    def add_parser(name, **kwargs):
-        return _add_parser(name, parents=[common], **kwargs)
-    sub.add_parser = add_parser
+    def command(name: str, **kwargs) -> argparse.ArgumentParser:
+        return sub.add_parser(name, parents=[common], **kwargs)
 
-    b = sub.add_parser("batch", help="run every report over the tables into --out")
+    b = command("batch", help="run every report over the tables into --out")
     b.add_argument("--root", required=True)
     b.add_argument("--out", required=True)
     b.add_argument("--parallelism", type=int, default=8)
 
-    r = sub.add_parser("report", help="run one named report")
+    r = command("report", help="run one named report")
     r.add_argument("name")
     r.add_argument("--root", required=True)
     r.add_argument("--out", required=True)
@@ -50,24 +48,24 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--as-of", default=None, help="reporting date for reports that take one")
     r.add_argument("--overwrite", action="store_true", help="replace --out if it exists")
 
-    i = sub.add_parser("ingest", help="parse origination_lines, quarantine, append")
+    i = command("ingest", help="parse origination_lines, quarantine, append")
     i.add_argument("--root", required=True)
     i.add_argument("--table", required=True)
     i.add_argument("--quarantine", required=True)
     i.add_argument("--fail-on-reject", action="store_true")
 
-    u = sub.add_parser("upsert", help="merge origination_lines into a stored origination table")
+    u = command("upsert", help="merge origination_lines into a stored origination table")
     u.add_argument("--root", required=True)
     u.add_argument("--stored", required=True)
     u.add_argument("--out", required=True)
     u.add_argument("--quarantine", required=True)
 
-    m = sub.add_parser("load-months", help="write loan_performance month-partitioned")
+    m = command("load-months", help="write loan_performance month-partitioned")
     m.add_argument("--root", required=True)
     m.add_argument("--table", required=True)
 
     for name in ("stream-cards", "stream-performance"):
-        s = sub.add_parser(name, help="process everything available at --source and stop")
+        s = command(name, help="process everything available at --source and stop")
         s.add_argument("--source", required=True)
         s.add_argument("--state", required=True)
     return p
