@@ -232,12 +232,14 @@ def segment_churn_rate(txns: DataFrame, as_of=None) -> DataFrame:
     share per segment.
     """
     as_of_day = K.as_of_date(as_of)
+    # The latest instant per pair, converted to its UTC day once per pair (the day is a
+    # monotonic function of the instant, so the latest day is the day of the latest instant).
     last = txns.groupBy("customer_id", "customer_segment").agg(
-        F.max(K.utc_date(txns, "transaction_date")).alias("last_day"))
+        F.max("transaction_date").alias("transaction_date"))
     per_segment = last.groupBy("customer_segment").agg(
         F.count("*").alias("customers"),
-        R(L.pct(L.count_where(F.datediff(as_of_day, C("last_day")) > 90), F.count("*")), 2)
-        .alias("churn_rate"))
+        R(L.pct(L.count_where(F.datediff(as_of_day, K.utc_date(last, "transaction_date")) > 90),
+                F.count("*")), 2).alias("churn_rate"))
     return _top(per_segment, "customer_segment", "churn_rate", 7).select(
         "rank", "customer_segment", "customers", "churn_rate")
 
