@@ -282,3 +282,19 @@ SELECT cn.context_id, list_sort(list(DISTINCT cn.navigation_id)) AS navigations,
   CAST(count(DISTINCT nq.query_id) AS BIGINT) AS queries
 FROM cn LEFT JOIN nq ON nq.navigation_id = cn.navigation_id GROUP BY cn.context_id
 """
+
+
+def query_access_flags(requests: DataFrame, users: DataFrame, entity_users: DataFrame,
+                       entity_contexts: DataFrame, context_navigations: DataFrame,
+                       navigation_queries: DataFrame, queries: DataFrame) -> DataFrame:
+    """Answer access checks in bulk: ``requests`` holds (viewer_id, query_id) pairs and each
+    comes back with ``allowed`` = the query is in the viewer's scope.
+
+    Only the asked pairs are looked up (a left join against the in-scope pairs), so the
+    cost follows the requests, not viewers x catalog.
+    """
+    in_scope = general_queries_in_scope.build(users, entity_users, entity_contexts,
+                                              context_navigations, navigation_queries, queries)
+    return (requests.join(in_scope.select("viewer_id", "query_id", F.lit(True).alias("allowed")),
+                          ["viewer_id", "query_id"], "left")
+            .withColumn("allowed", F.coalesce(C("allowed"), F.lit(False))))

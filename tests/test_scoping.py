@@ -61,3 +61,16 @@ def test_shared_pairs_are_symmetric(members):
     assert got[(2, 4)] == 2 and got[(4, 2)] == 2
     assert all(got[(b, a)] == n for (a, b), n in got.items())
     assert all(a != b for a, b in got)
+
+
+def test_query_access_flags(spark, sf_mid):
+    from loanlens.sources.tables import read_table
+    tables = [read_table(spark, sf_mid, t) for t in (
+        "app_users", "entity_user_map", "entity_context_map", "context_navigation_map",
+        "navigation_query_map", "general_queries")]
+    in_scope = {(r[0], r[1]) for r in scoping.general_queries_in_scope.build(*tables).collect()}
+    allowed_pair = sorted(in_scope)[0]
+    requests = spark.createDataFrame([allowed_pair, (allowed_pair[0], -1), (-5, allowed_pair[1])],
+                                     "viewer_id bigint, query_id bigint")
+    got = {(r[0], r[1]): r[2] for r in scoping.query_access_flags(requests, *tables).collect()}
+    assert got == {allowed_pair: True, (allowed_pair[0], -1): False, (-5, allowed_pair[1]): False}
