@@ -75,8 +75,8 @@ def safe_div(num: Column, den: Column) -> Column:
 
 
 def pct(num: Column, den: Column) -> Column:
-    """100 x num / den as a double (den is a row count, never 0 for a present group)."""
-    return F.lit(100.0) * num / den
+    """100 x num / den as a double; NULL when den is 0 (a global aggregate over no rows)."""
+    return F.lit(100.0) * num / F.nullif(den, F.lit(0))
 
 
 def count_where(cond: Column) -> Column:

@@ -326,9 +326,12 @@ FROM p GROUP BY 1
 @named_query(PERFORMANCE, group="delinquency", chart="Table")
 def delinquent_in_latest_month(perf: DataFrame) -> DataFrame:
     """Number of delinquent rows in the latest reporting month."""
+    # One scan: delinquent rows per month, then the latest month's count. The second step is
+    # a global aggregate over one row per month, so it always yields exactly one row.
     monthly = perf.groupBy(MONTH).agg(_delinquent().alias("delinquent_loans"))
-    return (monthly.orderBy(F.desc(MONTH)).limit(1)
-            .select(C(MONTH).alias("latest_month"), "delinquent_loans"))
+    return monthly.agg(
+        F.max(MONTH).alias("latest_month"),
+        F.coalesce(F.max_by("delinquent_loans", MONTH), F.lit(0).cast("bigint")).alias("delinquent_loans"))
 
 
 DELINQUENT_IN_LATEST_MONTH_SQL = _P + """
