@@ -28,9 +28,17 @@ def page(df: DataFrame, order: list[Column], number: int, size: int) -> DataFram
     in a unique key so that pages neither overlap nor skip rows.
 
     Meant for listing pages of catalog-sized frames: a deep page of a large frame sorts
-    everything before it. For large frames page by key instead (``where(key > last_key)``
-    then ``ranked_top``), which keeps only ``size`` rows per task.
+    everything before it. For large frames page by key instead (``page_after``), which
+    keeps only ``size`` rows per task.
     """
     if number < 1 or size < 1:
         raise ValueError("page number and size start at 1")
     return df.orderBy(*order).offset((number - 1) * size).limit(size)
+
+
+def page_after(df: DataFrame, key: str, after, size: int) -> DataFrame:
+    """The ``size`` rows following ``after`` in ascending ``key`` order (the first page when
+    ``after`` is None). ``key`` must be unique. Each task keeps at most ``size`` rows, so
+    any page of a large frame costs the same."""
+    rest = df if after is None else df.where(F.col(key) > F.lit(after))
+    return rest.orderBy(F.asc(key)).limit(size)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.longform import by_each_dimension, measures_long
 from loanlens.operators.shares import share_of_total
-from loanlens.operators.topk import page, ranked_top
+from loanlens.operators.topk import page, page_after, ranked_top
 
 
 @pytest.fixture()
@@ -55,3 +55,15 @@ def test_pages_cover_rows_once(spark):
     assert seen == list(range(23))
     with pytest.raises(ValueError):
         page(df, [F.col("x")], 0, 7)
+
+
+def test_keyset_pages_cover_rows_once(spark):
+    df = spark.range(23).withColumnRenamed("id", "x")
+    seen, after = [], None
+    while True:
+        rows = [r["x"] for r in page_after(df, "x", after, 7).collect()]
+        if not rows:
+            break
+        seen += rows
+        after = rows[-1]
+    assert seen == list(range(23))
