@@ -75,7 +75,13 @@ def safe_div(num: Column, den: Column) -> Column:
 
 
 def pct(num: Column, den: Column) -> Column:
-    """100 x num / den as a double; NULL when den is 0 (a global aggregate over no rows)."""
+    """100 x num / den as a double, for a row count ``den`` of a present group (never 0).
+    A global aggregate, which can see no rows at all, uses ``pct_of_all``."""
+    return F.lit(100.0) * num / den
+
+
+def pct_of_all(num: Column, den: Column) -> Column:
+    """100 x num / den, NULL when den is 0 (a global aggregate over no rows)."""
     return F.lit(100.0) * num / F.nullif(den, F.lit(0))
 
 

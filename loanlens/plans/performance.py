@@ -213,7 +213,7 @@ def delinquency_overview(perf: DataFrame) -> DataFrame:
     """Count and share of delinquent loan-months and their average balance."""
     return perf.agg(
         _delinquent().alias("delinquent_loans"),
-        _rate(_delinquent()).alias("delinquency_rate"),
+        L.pct_of_all(_delinquent(), F.count("*")).alias("delinquency_rate"),
         F.avg(F.when(L.dlq() > 0, C("current_actual_upb"))).alias("avg_delinquent_upb"),
     )
 
