@@ -111,7 +111,7 @@ def mix(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
 
     Returns doc_id, size, pass (from 0), shard and position; the documents of a shard are read in
     the order of position. A source's last, partial pass ends inside a block: the block's largest
-    documents that still fit are taken, so its words end just below the target.
+    documents that still fit are taken, so its words end below the target by less than a document.
     """
     sizes = sizes.withColumn("source", F.concat(F.lit("="), "source"))  # keeps null apart in joins
     key = F.coalesce("source", F.lit(""))

@@ -99,7 +99,7 @@ class _WordScores(dict):
     def __missing__(self, written: str) -> float:
         word = written.strip(_EDGES + "!")
         share = max((self.model.forms.get(f, 0.0) for f in word_forms(word)), default=0.0)
-        if not share and _DISGUISED.search(core := written.strip(_EDGES)):
+        if not share and _DISGUISED.search(core := written.lstrip(_EDGES).rstrip(_EDGES + "!")):
             share = max(self.model.forms.get(f, 0.0) for f in word_forms(restore(core, self.model)))
         if len(self) < 300_000:
             self[written] = share
