@@ -108,8 +108,8 @@ def main(argv: list[str] | None = None) -> int:
                         args.out, args.quarantine)
         return 0
     if args.command == "load-months":
-        from loanlens.sources.performance_layout import performance_month_load, write_months
-        write_months(performance_month_load(spark, args.root), args.table)
+        from loanlens.sources.performance_layout import month_tagged_performance, write_months
+        write_months(month_tagged_performance(spark, args.root), args.table)
         return 0
     if args.command == "stream-cards":
         from loanlens.streaming import card_spend

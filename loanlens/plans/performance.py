@@ -24,7 +24,7 @@ from loanlens.functions import loans as L
 from loanlens.operators.shares import share_of_total
 from loanlens.operators.topk import ranked_all, ranked_top
 from loanlens.plans.registry import named_query
-from loanlens.sources.tables import PERFORMANCE
+from loanlens.sources.tables import FINAL_STATUS, PERFORMANCE
 
 C = F.col
 MONTH = "monthly_reporting_period"
@@ -800,3 +800,17 @@ SELECT loan_sequence_number, monthly_reporting_period, current_loan_delinquency_
   loan_age, estimated_ltv
 FROM loan_performance WHERE current_loan_delinquency_status <> '0'
 """
+
+
+@named_query(PERFORMANCE, FINAL_STATUS, group="portfolio_overview", chart="Table")
+def overall_average_balances(perf: DataFrame, loans: DataFrame) -> DataFrame:
+    """Average current balance over all performance records and average original balance over
+    all loans; NULLs are skipped."""
+    return perf.agg(F.avg("current_actual_upb").alias("avg_current_upb")).join(
+        loans.agg(F.avg("original_upb").alias("avg_original_upb")))
+
+
+OVERALL_AVERAGE_BALANCES_SQL = """
+SELECT (SELECT avg(current_actual_upb) FROM loan_performance) AS avg_current_upb,
+  (SELECT avg(original_upb) FROM final_loan_status) AS avg_original_upb
+"""

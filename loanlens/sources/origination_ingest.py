@@ -5,9 +5,9 @@ A delivery arrives as text lines (file name, line number, line). Each line is sp
 quarantined with their file name, line number and field count. Accepted lines are typed
 the way the loaded table expects them:
 
-* integer and bigint fields: the text read as a whole number, else 0 (empty or junk);
-* ``mi_pct``, ``original_upb``, ``original_interest_rate``: the text as a plain decimal
-  number, else 0.0;
+* a number is decimal text with an optional sign, decimal point, exponent and spaces around it;
+* integer and bigint fields: the number if it is whole and fits, else 0 (empty or junk);
+* ``mi_pct``, ``original_upb``, ``original_interest_rate``: the number, else 0.0;
 * ``first_payment_date``, ``maturity_date``: 'yyyyMM' (first of that month) or
   'yyyy-MM-dd', else NULL;
 * all other fields: the text unchanged ('' stays ''), neither trimmed nor re-cased.
@@ -25,23 +25,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.functions.loans import decimal_number, whole_number
 from loanlens.plans.registry import named_query
+from loanlens.session import job_folder
+from loanlens.sources import storage
 from loanlens.sources.tables import (ORIGINATION_COLUMNS, ORIGINATION_FIELDS, ORIGINATION_LINES,
-                                     ORIGINATIONS)
+                                     ORIGINATIONS, read_table, table_path)
 
 C = F.col
 FIELD_COUNT = len(ORIGINATION_FIELDS)
 LINE_KEYS = ["file_name", "line_number"]
 
 
+NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+
+
 def _typed(field: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.IntegerType):
-        return F.coalesce(whole_number(field, "int"), F.lit(0))
-    if isinstance(dtype, T.LongType):
-        return F.coalesce(whole_number(field, "bigint"), F.lit(0).cast("bigint"))
+    number = F.when(field.rlike(NUMBER), F.trim(field))
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        exact = number.try_cast("decimal(38,18)")
+        return F.coalesce(F.when(exact == F.floor(exact), exact.try_cast(dtype)), F.lit(0).cast(dtype))
     if isinstance(dtype, T.DoubleType):
-        return F.coalesce(decimal_number(field), F.lit(0.0))
+        return F.coalesce(number.try_cast("double"), F.lit(0.0))
     if isinstance(dtype, T.DateType):
         return F.coalesce(F.try_to_date(field, "yyyyMM"), F.try_to_date(field, "yyyy-MM-dd"))
     return field
@@ -67,12 +71,19 @@ def quarantined(split: DataFrame) -> DataFrame:
 
 
 @named_query(ORIGINATION_LINES, chart="Table", batch=False)
-def origination_file_ingest(lines: DataFrame) -> DataFrame:
+def parsed_delivery(lines: DataFrame) -> DataFrame:
     """Parse a raw pipe-delimited origination delivery into typed rows (malformed lines
     are left out here and reported by ``ingest_delivery``)."""
     return typed_records(split_lines(lines))
 
 
+def read_text_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the raw text files at ``path`` (a file, folder or glob) with their file name
+    and a number that is unique in the delivery and grows within each file."""
+    return spark.read.text(path).select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+                                        F.monotonically_increasing_id().alias("line_number"), F.col("value").alias("line"))
+
+
 @dataclass(frozen=True)
 class IngestReport:
     lines_read: int
@@ -128,7 +139,7 @@ def latest_delivered(records: DataFrame) -> DataFrame:
 
 
 @named_query(ORIGINATIONS, ORIGINATION_LINES, chart="Table", batch=False)
-def origination_upsert(stored: DataFrame, lines: DataFrame) -> DataFrame:
+def merged_originations(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Merge a parsed delivery into the loaded origination table: one row per loan, the
     delivery winning; loans not in the delivery keep their stored row (copies collapse)."""
     delivered = latest_delivered(typed_records(split_lines(lines)))
@@ -148,17 +159,54 @@ def upsert_delivery(spark: SparkSession, stored_path: str, lines: DataFrame, out
     """
     stored = spark.read.parquet(stored_path)
     quarantined(split_lines(lines)).write.mode("errorifexists").parquet(quarantine_path)
-    _clustered(origination_upsert.build(stored, lines)).write.mode("errorifexists").parquet(out_path)
+    _clustered(merged_originations.build(stored, lines)).write.mode("errorifexists").parquet(out_path)
+
+
+def origination_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load the stored delivery into a new origination table below the job's folder, with its
+    quarantine and report beside it, and return the accepted rows with their lines."""
+    lines = read_table(spark, root, ORIGINATION_LINES)
+    run = _new_folder(spark, "origination_file_ingest", table_path(root, ORIGINATION_LINES))
+    report = ingest_delivery(lines, f"{run}/originations", f"{run}/quarantine")
+    spark.createDataFrame([report]).write.parquet(f"{run}/report")
+    return parsed_delivery.build(lines)
+
+
+def _new_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The next numbered folder of a job; finished ones stay."""
+    state = job_folder(spark, job, source)
+    numbers = [int(n.removeprefix("v")) for n in storage.list_names(spark, state) if n.startswith("v")]
+    return f"{state}/v{max(numbers, default=0) + 1}"
+
+
+def current_originations(spark: SparkSession, root: str) -> DataFrame:
+    """The origination table as last published by ``origination_upsert``, or else as loaded."""
+    state = job_folder(spark, "origination_upsert", table_path(root, ORIGINATIONS))
+    done = [int(n.removeprefix("v")) for n in storage.list_names(spark, state)
+            if n.startswith("v") and storage.exists(spark, f"{state}/{n}/originations/_SUCCESS")]
+    return spark.read.parquet(f"{state}/v{max(done)}/originations") if done else read_table(spark, root, ORIGINATIONS)
+
+
+def origination_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the stored delivery into the current origination table and publish the result as its
+    next version: ``current_originations`` reads the latest complete one."""
+    version = _new_folder(spark, "origination_upsert", table_path(root, ORIGINATIONS))
+    lines = read_table(spark, root, ORIGINATION_LINES)
+    merged = merged_originations.build(current_originations(spark, root), lines)
+    quarantined(split_lines(lines)).write.parquet(f"{version}/quarantine")
+    _clustered(merged).write.parquet(f"{version}/originations")
+    return current_originations(spark, root)
 
 
 def _field_sql(i: int, dtype: T.DataType) -> str:
     f = f"f[{i + 1}]"
+    number = f"CASE WHEN regexp_full_match({f}, '{NUMBER[1:-1]}') THEN trim({f}) END"
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         kind = "INTEGER" if isinstance(dtype, T.IntegerType) else "BIGINT"
-        return f"coalesce(CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN TRY_CAST({f} AS {kind}) END, 0)"
+        exact = f"TRY_CAST({number} AS DECIMAL(38, 18))"
+        return f"coalesce(CASE WHEN {exact} = floor({exact}) THEN TRY_CAST({exact} AS {kind}) END, 0)"
     if isinstance(dtype, T.DoubleType):
-        return (f"coalesce(CASE WHEN regexp_full_match({f}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
-                f"THEN TRY_CAST({f} AS DOUBLE) END, 0.0)")
+        return f"coalesce(TRY_CAST({number} AS DOUBLE), 0.0)"
     if isinstance(dtype, T.DateType):
         return (f"CASE WHEN regexp_full_match({f}, '[0-9]{{6}}') THEN TRY_CAST(substr({f}, 1, 4) || '-' || "
                 f"substr({f}, 5, 2) || '-01' AS DATE) WHEN regexp_full_match({f}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
@@ -171,9 +219,9 @@ _PARSED_SQL = ("SELECT file_name, line_number, "
                + " FROM (SELECT *, string_split(line, '|') AS f FROM origination_lines) "
                f"WHERE len(f) = {FIELD_COUNT}")
 
-ORIGINATION_FILE_INGEST_SQL = _PARSED_SQL
+PARSED_DELIVERY_SQL = ORIGINATION_FILE_INGEST_SQL = _PARSED_SQL
 
-ORIGINATION_UPSERT_SQL = f"""
+MERGED_ORIGINATIONS_SQL = ORIGINATION_UPSERT_SQL = f"""
 WITH acc AS ({_PARSED_SQL}),
 latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loan_sequence_number ORDER BY line_number DESC) AS rn
            FROM acc) WHERE rn = 1)

@@ -8,11 +8,13 @@ month's folder (dynamic partition overwrite).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlens.plans.registry import named_query
-from loanlens.sources.tables import PERFORMANCE, PERFORMANCE_COLUMNS
+from loanlens.session import job_folder
+from loanlens.sources.tables import PERFORMANCE, PERFORMANCE_COLUMNS, PERFORMANCE_SCHEMA, table_path
 
 MONTH = "monthly_reporting_period"
 
@@ -23,7 +25,7 @@ def with_month_key(perf: DataFrame) -> DataFrame:
 
 
 @named_query(PERFORMANCE, chart="Table", batch=False)
-def performance_month_load(perf: DataFrame) -> DataFrame:
+def month_tagged_performance(perf: DataFrame) -> DataFrame:
     """Monthly performance rows tagged with their yyyyMM partition value, as stored
     (repeated rows kept)."""
     return with_month_key(perf)
@@ -42,6 +44,20 @@ def write_months(rows: DataFrame, path: str) -> None:
      .partitionBy("yyyymm").parquet(path))
 
 
-PERFORMANCE_MONTH_LOAD_SQL = """
+def read_months(spark: SparkSession, path: str) -> DataFrame:
+    """The month-partitioned table at ``path``; the month stays text."""
+    return spark.read.schema(T.StructType([*PERFORMANCE_SCHEMA, T.StructField("yyyymm", T.StringType())])).parquet(path)
+
+
+def performance_month_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the monthly performance rows into the month-partitioned table below the job's folder
+    and return the table. A rerun replaces the months it brings."""
+    source = table_path(root, PERFORMANCE)
+    path = f"{job_folder(spark, 'performance_month_load', source)}/months"
+    write_months(month_tagged_performance(spark, root), path)
+    return read_months(spark, path)
+
+
+MONTH_TAGGED_PERFORMANCE_SQL = PERFORMANCE_MONTH_LOAD_SQL = """
 SELECT *, strftime(monthly_reporting_period, '%Y%m') AS yyyymm FROM loan_performance
 """

@@ -1,25 +1,19 @@
 """Running spend and volume per merchant category and UTC day, maintained from the card
 feed read as a stream in arrival order.
 
-Plan of the streaming query:
-
-1. file stream of the feed (files in arrival order);
-2. exact re-deliveries of a transaction are dropped with ``dropDuplicatesWithinWatermark``
-   on ``transaction_id``; the watermark on ``received_at`` bounds that state (copies of a
-   delivery arrive together, within ``dedupe_window``, one day by default);
-3. a streaming aggregate per (UTC day of the transaction, category) holds the running
-   totals. It is keyed by the transaction day, not the arrival time, so rows received days
-   late still count in their own day; its state grows with days x categories only;
-4. in ``update`` mode each micro-batch emits the keys whose totals changed; ``foreachBatch``
-   writes them to ``updates/batch_id=<n>`` (overwriting that batch's folder, so a replayed
-   batch after a failure rewrites the same rows).
-
-The result table is the latest update per key. Progress lives in the checkpoint, so a
-restart resumes without losing or double-counting rows.
+Each micro-batch drops the transactions that are already stored, writes the ids of the new ones
+under the day they were received, and writes their totals per (UTC day of the transaction,
+category) as additions. Copies of a transaction share ``received_at``, so a batch looks only at
+the ids of its own days, however old those are and in whatever order the files arrive.
+
+Ids and additions lie in folders of their batch. A batch that is replayed after a failure
+ignores and overwrites its own, so a restart neither loses nor double-counts rows. The result
+table is the sum of all additions.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,32 +25,45 @@ from loanlens.streaming.common import file_stream
 
 C = F.col
 KEYS = ["day", "merchant_category_code"]
+ID_SCHEMA = "transaction_id string, batch_id bigint, received_day date"
 
 
-def spend_updates(feed: DataFrame, dedupe_window: str = "1 day") -> DataFrame:
-    """The streaming aggregate: running totals per (day, category)."""
-    unique = feed.withWatermark("received_at", dedupe_window).dropDuplicatesWithinWatermark(
-        ["transaction_id"])
-    return unique.groupBy(utc_date(feed, "transaction_date").alias("day"),
-                          "merchant_category_code").agg(
-        F.count("*").alias("transactions"), F.sum("amount").alias("total_spend"))
+def new_transactions(batch: DataFrame, stored_ids: DataFrame | None) -> DataFrame:
+    """Each transaction of ``batch`` once, without those in ``stored_ids``."""
+    rows = (batch.select("transaction_id", "amount", "merchant_category_code", utc_date(batch, "received_at").alias("received_day"),
+                         utc_date(batch, "transaction_date").alias("day"))
+            .dropDuplicates(["received_day", "transaction_id"]))
+    if stored_ids is None:
+        return rows
+    days = [r[0] for r in rows.select("received_day").distinct().collect()]  # calendar days
+    known = stored_ids.where(C("received_day").isin(days)).select("received_day", "transaction_id")
+    return rows.join(known, ["received_day", "transaction_id"], "left_anti")
 
 
 def run(spark: SparkSession, source: str, state: str, files_per_batch: int | None = None,
-        dedupe_window: str = "1 day") -> None:
+        bytes_per_batch: int = 16 << 30) -> None:
     """Process everything available at ``source`` and stop; resumable from ``state``."""
-    updates_path = f"{state}/table/updates"
+    ids, additions = f"{state}/table/ids", f"{state}/table/additions"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch's own folder in the job's state: a replay after a failure rewrites it.
-        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
+        stored = None
+        if storage.list_names(batch.sparkSession, ids):
+            stored = batch.sparkSession.read.schema(ID_SCHEMA).parquet(ids).where(C("batch_id") != batch_id)
+        new = new_transactions(batch, stored).persist(StorageLevel.MEMORY_AND_DISK)
+        # The batch's own folders in the job's state: a replay after a failure rewrites them.
+        (new.select("transaction_id", "received_day").repartition("received_day", F.pmod(F.hash("transaction_id"), F.lit(16)))
+         .write.mode("overwrite").partitionBy("received_day").parquet(f"{ids}/batch_id={batch_id}"))
+        (new.groupBy(*KEYS).agg(F.count("*").alias("transactions"), F.sum("amount").alias("total_spend"))
+         .write.mode("overwrite").parquet(f"{additions}/batch_id={batch_id}"))
+        new.unpersist()
 
-    feed = file_stream(spark, source, CARD_SCHEMA, files_per_batch)
-    query = (spend_updates(feed, dedupe_window).writeStream.outputMode("update")
-             .foreachBatch(write_batch)
-             .option("checkpointLocation", f"{state}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    feed = file_stream(spark, source, CARD_SCHEMA, files_per_batch, bytes_per_batch)
+    (feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{state}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def _totals(additions: DataFrame) -> DataFrame:
+    return additions.groupBy(*KEYS).agg(F.sum("transactions").alias("transactions"), F.sum("total_spend").alias("total_spend"))
 
 
 def _snapshot_batches(spark: SparkSession, state: str) -> list[int]:
@@ -66,48 +73,37 @@ def _snapshot_batches(spark: SparkSession, state: str) -> list[int]:
                   if n.startswith("upto=") and storage.exists(spark, f"{folder}/{n}/_SUCCESS"))
 
 
-def read_table(spark: SparkSession, state: str) -> DataFrame:
-    """Current totals: the latest snapshot plus the later updates, latest value per key.
-
-    Without compaction a reader aggregates every batch's update folder; ``compact`` bounds
-    that to the updates written since the last snapshot.
-    """
-    updates = spark.read.parquet(f"{state}/table/updates")
+def _covered(spark: SparkSession, state: str, upto: int | None = None) -> DataFrame:
+    """All additions (up to batch ``upto``), those before the latest snapshot summed in it."""
+    additions = spark.read.parquet(f"{state}/table/additions")
+    if upto is not None:
+        additions = additions.where(C("batch_id") <= upto)
     snapshots = _snapshot_batches(spark, state)
     if snapshots:
-        upto = snapshots[-1]
-        snapshot = (spark.read.parquet(f"{state}/table/snapshots/upto={upto}")
-                    .withColumn("batch_id", F.lit(upto)))
-        updates = updates.where(C("batch_id") > upto).unionByName(snapshot)
-    latest = F.max_by(F.struct("transactions", "total_spend"), C("batch_id"))
-    return updates.groupBy(*KEYS).agg(latest.alias("t")).select(*KEYS, "t.transactions",
-                                                                "t.total_spend")
+        snapshot = spark.read.parquet(f"{state}/table/snapshots/upto={snapshots[-1]}")
+        additions = additions.where(C("batch_id") > snapshots[-1]).drop("batch_id").unionByName(snapshot)
+    return additions
+
+
+def read_table(spark: SparkSession, state: str) -> DataFrame:
+    """Current totals: the latest snapshot and the additions since."""
+    return _totals(_covered(spark, state))
 
 
 def compact(spark: SparkSession, state: str) -> int | None:
-    """Write the current totals as a snapshot covering every update written so far and
-    return the last batch id it covers (None when there is nothing to compact).
+    """Write the current totals as a snapshot covering every batch so far and return the last
+    batch id it covers (None when there is nothing to compact).
 
-    Old update folders are left in place; readers skip those covered by the snapshot.
+    Older additions are left in place; readers skip those covered by the snapshot.
     """
-    updates = f"{state}/table/updates"
-    batches = [int(n.split("=", 1)[1]) for n in storage.list_names(spark, updates)
+    batches = [int(n.split("=", 1)[1]) for n in storage.list_names(spark, f"{state}/table/additions")
                if n.startswith("batch_id=")]
     if not batches:
         return None
     upto = max(batches)
-    previous = _snapshot_batches(spark, state)
-    if previous and previous[-1] == upto:
-        return upto
-    covered = spark.read.parquet(updates).where(C("batch_id") <= upto)
-    latest = F.max_by(F.struct("transactions", "total_spend"), C("batch_id"))
-    if previous:
-        base = (spark.read.parquet(f"{state}/table/snapshots/upto={previous[-1]}")
-                .withColumn("batch_id", F.lit(previous[-1])))
-        covered = covered.where(C("batch_id") > previous[-1]).unionByName(base)
-    # Only an unfinished snapshot of this job (no _SUCCESS mark) can be in the way.
-    (covered.groupBy(*KEYS).agg(latest.alias("t")).select(*KEYS, "t.transactions", "t.total_spend")
-     .write.mode("overwrite").parquet(f"{state}/table/snapshots/upto={upto}"))
+    if _snapshot_batches(spark, state)[-1:] != [upto]:
+        # Only an unfinished snapshot of this job (no _SUCCESS mark) can be in the way.
+        _totals(_covered(spark, state, upto)).write.mode("overwrite").parquet(f"{state}/table/snapshots/upto={upto}")
     return upto
 
 

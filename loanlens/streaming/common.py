@@ -10,14 +10,17 @@ from loanlens.sources import storage
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
-                files_per_batch: int | None = None) -> DataFrame:
+                files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> DataFrame:
     """A Parquet file stream over ``path``: a folder of files, or a single file.
 
-    Files are taken in arrival (modification time) order, ``files_per_batch`` at a time.
+    Files are taken in arrival (modification time) order, ``files_per_batch`` at a time or as
+    many as ``bytes_per_batch`` allows.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if storage.is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         # A glob matching exactly this file, based at its folder.

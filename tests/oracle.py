@@ -60,12 +60,14 @@ def close(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        if isinstance(a, int) and isinstance(b, int):
+            return a == b
         a, b = float(a), float(b)
         if math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9):
             return True
         # Rounded values may differ by one unit in the last place at a rounding tie.
         da, db = _decimals(a), _decimals(b)
-        if da is not None and db is not None:
+        if da is not None and db is not None and max(da, db) > 0:
             return abs(a - b) <= 10 ** -max(da, db) + 1e-9
         return False
     return a == b

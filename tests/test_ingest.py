@@ -38,18 +38,52 @@ def lines(spark):
 
 
 def test_typing_rules(spark, lines):
-    out = {r["line_number"]: r for r in ingest.origination_file_ingest.build(lines).collect()}
+    out = {r["line_number"]: r for r in ingest.parsed_delivery.build(lines).collect()}
     assert sorted(out) == [1, 2, 5]
     good, junk = out[1], out[2]
     assert good["credit_score"] == 750 and good["original_interest_rate"] == 4.5
     assert str(good["first_payment_date"]) == "2019-01-01" and good["postal_code"] == 90210
     assert good["super_conforming_flag"] == "" and good["seller_name"] == "Seller A"
     assert junk["original_dti_ratio"] == 0 and junk["mi_pct"] == 0.0 and junk["original_upb"] == 0.0
-    assert junk["credit_score"] == 0, "fields are not trimmed: ' 700' is not a whole number"
+    assert junk["credit_score"] == 700, "spaces around a number don't matter"
     assert str(junk["first_payment_date"]) == "2019-03-15" and junk["maturity_date"] is None
     assert len(junk["seller_name"]) == 300
 
 
+@pytest.mark.parametrize("text,whole,decimal", [
+    (" 12", 12, 12.0), ("12.0", 12, 12.0), ("1.5e1", 15, 15.0), ("-3", -3, -3.0), ("12.5", 0, 12.5), ("99999999999", 0, 99999999999.0),
+    ("", 0, 0.0), ("N/A", 0, 0.0), ("7x5", 0, 0.0), ("1 2", 0, 0.0), (".", 0, 0.0),
+])
+def test_numbers(spark, text, whole, decimal):
+    one = spark.createDataFrame([("d.txt", 1, _line(credit_score=text, original_upb=text))], "file_name string, line_number bigint, line string")
+    row = ingest.parsed_delivery.build(one).first()
+    assert (row["credit_score"], row["original_upb"]) == (whole, decimal)
+
+
+def test_text_files_are_read_as_deliveries(spark, scratch):
+    for name, rows in (("a.txt", [_line(), "short|line"]), ("b.txt", [_line(loan_sequence_number="F2")])):
+        with open(os.path.join(scratch, name), "w") as out:
+            out.write("\n".join(rows) + "\n")
+    lines = ingest.read_text_delivery(spark, scratch)
+    assert lines.count() == lines.select("line_number").distinct().count() == 3
+    assert {(r["file_name"], r["loan_sequence_number"]) for r in ingest.parsed_delivery.build(lines).collect()} == {
+        ("a.txt", "F19Q1000001"), ("b.txt", "F2")}
+
+
+def test_load_jobs_write_their_tables(spark, sf_small):
+    accepted = ingest.origination_file_ingest(spark, sf_small)
+    folder = ingest._new_folder(spark, "origination_file_ingest", table_path(sf_small, "origination_lines"))
+    last = f"{folder.rpartition('/v')[0]}/v{int(folder.rpartition('/v')[2]) - 1}"
+    report = spark.read.parquet(f"{last}/report").first()
+    assert report["accepted"] == accepted.count() == spark.read.parquet(f"{last}/originations").count()
+    assert report["rejected"] == spark.read.parquet(f"{last}/quarantine").count()
+    first = ingest.origination_upsert(spark, sf_small)
+    again = ingest.origination_upsert(spark, sf_small)
+    assert first.count() == again.count() and first.exceptAll(again).isEmpty()
+    months = [layout.performance_month_load(spark, sf_small).count() for _ in range(2)]
+    assert months[0] == months[1] == spark.read.parquet(table_path(sf_small, "loan_performance")).count()
+
+
 def test_ingest_job_quarantines_and_appends(spark, lines, scratch):
     table, quarantine = os.path.join(scratch, "orig"), os.path.join(scratch, "quarantine")
     report = ingest.ingest_delivery(lines, table, quarantine)
@@ -70,7 +104,7 @@ def test_ingest_can_fail_on_reject(spark, lines, scratch):
 def test_upsert_delivery_wins_and_rerun_is_stable(spark, lines, scratch, sf_small):
     stored = spark.read.parquet(table_path(sf_small, "loan_originations"))
     # Put the delivered loan into the stored table so the merge has something to replace.
-    seeded = stored.unionByName(ingest.origination_file_ingest.build(lines)
+    seeded = stored.unionByName(ingest.parsed_delivery.build(lines)
                                 .where(F.col("line_number") == 1).select(*ORIGINATION_COLUMNS))
     seeded_path = os.path.join(scratch, "stored")
     seeded.write.parquet(seeded_path)
@@ -87,7 +121,7 @@ def test_upsert_delivery_wins_and_rerun_is_stable(spark, lines, scratch, sf_smal
 
 
 def test_month_layout_replaces_only_rewritten_months(spark, sf_small, scratch):
-    perf = layout.performance_month_load(spark, sf_small)
+    perf = layout.month_tagged_performance(spark, sf_small)
     path = os.path.join(scratch, "perf")
     layout.write_months(perf, path)
     months = sorted(r[0] for r in perf.select("yyyymm").distinct().collect())

@@ -62,6 +62,18 @@ def test_card_spend_restart_and_redelivery(spark, sf_small, scratch):
         assert (spend is None and got[k][1] is None) or abs(got[k][1] - spend) < 1e-6 * max(1, abs(spend))
 
 
+def test_card_spend_newest_file_first(spark, sf_small, scratch):
+    feed = spark.read.parquet(table_path(sf_small, "card_txns"))
+    source, state = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
+    os.makedirs(source)
+    early = F.col("received_at") < F.lit("2024-01-01 00:00:00+00:00").cast("timestamp")
+    for name, part in (("newest", ~early), ("older", early), ("again", ~early)):
+        feed.where(part).coalesce(1).write.parquet(os.path.join(source, name))
+        card_spend.run(spark, os.path.join(source, "*"), state)
+    got = {(r["day"], r["merchant_category_code"]): r["transactions"] for r in card_spend.read_table(spark, state).collect()}
+    assert got == {k: n for k, (n, _) in _brute_force_spend(feed.collect()).items()}
+
+
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
 def test_performance_stream_matches_sql(spark, request, folder):
     root = request.getfixturevalue(folder)
