@@ -29,7 +29,7 @@ SEPARATORS = " .-_*'~/,"
 LOOKALIKE_COST, REPEAT_COST, SEPARATOR_COST, OTHER_COST = 0.5, 0.3, 0.3, 12.0
 
 _EDGES = ".,;:?\"'()[]{}<>*%#&=~`/\\-_…»«“”‘’"
-_DISGUISED = re.compile(r"[^\W\d_].*[\d@$!|+(€.\-_*'~/,]|[\d@$!|+(€].*[^\W\d_]|([^\W\d_])\1\1", re.DOTALL)
+_DISGUISED = re.compile(r"[^\W\d_].*[ \d@$!|+(€.\-_*'~/,]|[\d@$!|+(€].*[^\W\d_]|([^\W\d_])\1\1", re.DOTALL)
 _SPACED = re.compile(r"(?<!\S)\S(?:[ ._*-]\S){3,}(?!\S)")
 
 PREFIXES = (4, 5)
