@@ -11,6 +11,7 @@ occurs often enough, and otherwise a fixed factor times the score after a shorte
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,17 @@ SHARE_WORDS = 4_000_000  # words of the corpus for each share of the n-grams
 BLOCK_SCHEMA = "block long, doc_ids array<{id}>, sizes array<int>, words binary, hashes binary"
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second bytes and so on: the high bytes
+    of small numbers take next to no room once compressed."""
+    return zlib.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _restored(raw: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(raw), np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents as numbers of their distinct words, and the hashes of those."""
     numbers: dict[bytes, int] = {}
@@ -39,7 +51,7 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = np.concatenate(parts) if parts else np.empty(0, np.int32)
         hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in numbers), np.uint64, len(numbers))
         sizes = [len(p) for p in parts]
-        return pd.DataFrame({"block": [0], "doc_ids": [ids], "sizes": [sizes], "words": [words.tobytes()], "hashes": [hashes.tobytes()]})
+        return pd.DataFrame({"block": [0], "doc_ids": [ids], "sizes": [sizes], "words": [_squeezed(words)], "hashes": [hashes.tobytes()]})
 
     total = 0
     for batch in batches:
@@ -58,7 +70,7 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _grams(words: bytes, hashes: bytes, sizes: list[int], order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For n = 1 to ``order``: the n-gram that ends at each word, as a hash, and whether its
     document has enough words before it."""
-    own = np.frombuffer(hashes, np.uint64)[np.frombuffer(words, np.int32)]
+    own = np.frombuffer(hashes, np.uint64)[_restored(words, np.int32)]
     sizes = np.asarray(sizes, np.int64)
     place = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     grams = [(own, np.ones(len(own), bool))]
@@ -94,21 +106,21 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
             for block in batch.itertuples():
                 grams, counts = _distinct(block, order)
                 cuts = [0, *np.searchsorted(grams, edges), len(grams)]
-                yield pd.DataFrame([(i, block.block, grams[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
+                yield pd.DataFrame([(i, block.block, _squeezed(np.diff(grams[a:b], prepend=np.uint64(0))), _squeezed(counts[a:b]))
                                     for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], columns=["share", "block", "grams", "counts"])
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        grams = [np.frombuffer(g, np.uint64) for g in asked["grams"]]
+        grams = [np.cumsum(_restored(g, np.uint64), dtype=np.uint64) for g in asked["grams"]]
         _, which = np.unique(np.concatenate(grams), return_inverse=True)
-        counts = np.bincount(which, np.concatenate([np.frombuffer(c, np.uint32) for c in asked["counts"]]))
+        counts = np.bincount(which, np.concatenate([_restored(c, np.int64) for c in asked["counts"]]))
         answers = np.split(counts[which].astype(np.int64), np.cumsum([len(g) for g in grams])[:-1])
-        return pd.DataFrame({"block": asked["block"], "share": asked["share"], "totals": [_packed(a) for a in answers]})
+        return pd.DataFrame({"block": asked["block"], "share": asked["share"], "totals": [_squeezed(a) for a in answers]})
 
     def score(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         out = []
         for block in blocks.itertuples():
             grams, _ = _distinct(block, order)
-            totals = [_unpacked(t) for t in answers.sort_values("share")["totals"]]
+            totals = [_restored(t, np.int64) for t in answers.sort_values("share")["totals"]]
             totals = np.concatenate(totals) if totals else np.empty(0, np.int64)
             logs = np.zeros(0)
             for n, (gram, enough) in enumerate(_grams(block.words, block.hashes, block.sizes, order)):
@@ -134,19 +146,6 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     return scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    """Counts in one byte each; those over 254 follow in full."""
-    large = counts > 254
-    return len(counts).to_bytes(8, "little") + np.where(large, 255, counts).astype(np.uint8).tobytes() + counts[large].astype("<i8").tobytes()
-
-
-def _unpacked(raw: bytes) -> np.ndarray:
-    end = 8 + int.from_bytes(raw[:8], "little")
-    counts = np.frombuffer(raw[8:end], np.uint8).astype(np.int64)
-    counts[counts == 255] = np.frombuffer(raw[end:], "<i8")
-    return counts
-
-
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is under the n-gram counts of all documents."""
     return score_documents(read_table(spark, root, "documents"))

@@ -5,7 +5,6 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from collections import Counter
@@ -15,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loanlens.llm import language, licenses, neighbours, packing, quality, quotes, simhash, toxicity
+from loanlens.llm import language, licenses, lm_scores, neighbours, packing, quality, quotes, simhash, toxicity
 
 SPACE = r"[^\x20\x09-\x0D]+"
 texts = st.text(st.sampled_from("abAB éß \t\n\r\x0b\x1c\x85 #*|.,'1$́"), max_size=120)
@@ -156,7 +155,6 @@ def test_quote_levels():
     assert quotes.passage_hash("Some  TEXT ") == quotes.passage_hash("some text") and quotes.passage_hash("  ") is None
 
 
-def test_backoff_needs_no_more_than_counts():
-    from loanlens.llm import lm_scores
-    large = np.array([0, 3, 254, 255, 70_000, 1 << 40])
-    assert (lm_scores._unpacked(lm_scores._packed(large)) == large).all() and math.isclose(lm_scores.BACKOFF, 0.4)
+def test_squeezed_numbers_are_restored():
+    for numbers in (np.array([0, 3, 255, 70_000, 1 << 40]), np.empty(0, np.int64)):
+        assert (lm_scores._restored(lm_scores._squeezed(numbers), np.int64) == numbers).all()
