@@ -806,8 +806,9 @@ FROM loan_performance WHERE current_loan_delinquency_status <> '0'
 def overall_average_balances(perf: DataFrame, loans: DataFrame) -> DataFrame:
     """Average current balance over all performance records and average original balance over
     all loans; NULLs are skipped."""
-    return perf.agg(F.avg("current_actual_upb").alias("avg_current_upb")).join(
-        loans.agg(F.avg("original_upb").alias("avg_original_upb")))
+    balances = perf.select("current_actual_upb").unionByName(loans.select("original_upb"), allowMissingColumns=True)
+    return balances.agg(F.avg("current_actual_upb").alias("avg_current_upb"),
+                        F.avg("original_upb").alias("avg_original_upb"))
 
 
 OVERALL_AVERAGE_BALANCES_SQL = """
