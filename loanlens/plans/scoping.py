@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import loans as L
 from loanlens.plans.registry import named_query
-from loanlens.sources.tables import (APP_USERS, CONTEXT_NAVIGATION_MAP, ENTITY_CONTEXT_MAP,
-                                     ENTITY_USER_MAP, GENERAL_QUERIES, NAVIGATION_QUERY_MAP)
+from loanlens.sources.tables import (ACCESS_REQUESTS, APP_USERS, CONTEXT_NAVIGATION_MAP,
+                                     ENTITY_CONTEXT_MAP, ENTITY_USER_MAP, GENERAL_QUERIES, NAVIGATION_QUERY_MAP)
 
 C = F.col
 
@@ -143,14 +143,14 @@ def visible_entities_per_viewer(users: DataFrame, entity_users: DataFrame,
     return viewer_entities(users, entity_users, _selection_frame(users, selection))
 
 
-_ENTITIES_SQL = _ROLES_SQL + """,
+ENTITIES_SQL = _ROLES_SQL + """,
 ents AS (
   SELECT v.user_id AS viewer_id, m.entity_id FROM roles v, (SELECT DISTINCT entity_id FROM m) m WHERE v.role = 'SUPERADMIN'
   UNION
   SELECT vis.viewer_id, m.entity_id FROM vis JOIN roles v ON v.user_id = vis.viewer_id AND v.role <> 'SUPERADMIN'
     JOIN m ON m.user_id = vis.user_id)"""
 
-VISIBLE_ENTITIES_PER_VIEWER_SQL = "WITH" + _ENTITIES_SQL + "\nSELECT viewer_id, entity_id FROM ents"
+VISIBLE_ENTITIES_PER_VIEWER_SQL = "WITH" + ENTITIES_SQL + "\nSELECT viewer_id, entity_id FROM ents"
 
 
 @named_query(ENTITY_USER_MAP, chart="Table", batch=False)
@@ -205,20 +205,29 @@ GROUP BY r.user_id
 """
 
 
+def _only(df: DataFrame, **ids: int | None) -> DataFrame:
+    """Rows with the given ids; an id of None keeps all."""
+    for name, wanted in ids.items():
+        df = df if wanted is None else df.where(C(name) == wanted)
+    return df
+
+
 @named_query(APP_USERS, ENTITY_USER_MAP, ENTITY_CONTEXT_MAP, CONTEXT_NAVIGATION_MAP,
              chart="Table", batch=False)
 def contexts_and_navigations_in_scope(users: DataFrame, entity_users: DataFrame,
                                       entity_contexts: DataFrame,
-                                      context_navigations: DataFrame) -> DataFrame:
-    """For every viewer, the contexts and navigations reachable from their entities."""
-    ents = viewer_entities(users, entity_users, distinct=False)
-    ec = entity_contexts.select("entity_id", "context_id")
+                                      context_navigations: DataFrame,
+                                      context_id: int | None = None) -> DataFrame:
+    """For every viewer, the contexts and navigations reachable from their entities, or only
+    those of the context ``context_id``."""
+    ents = viewer_entities(users, entity_users)
+    ec = _only(entity_contexts.select("entity_id", "context_id"), context_id=context_id)
     cn = context_navigations.select("context_id", "navigation_id")
     return (ents.join(ec, "entity_id").join(cn, "context_id")
             .select("viewer_id", "context_id", "navigation_id").dropDuplicates())
 
 
-CONTEXTS_AND_NAVIGATIONS_IN_SCOPE_SQL = "WITH" + _ENTITIES_SQL + """
+CONTEXTS_AND_NAVIGATIONS_IN_SCOPE_SQL = "WITH" + ENTITIES_SQL + """
 SELECT DISTINCT e.viewer_id, ec.context_id, cn.navigation_id
 FROM ents e JOIN entity_context_map ec ON ec.entity_id = e.entity_id
 JOIN context_navigation_map cn ON cn.context_id = ec.context_id
@@ -229,21 +238,22 @@ JOIN context_navigation_map cn ON cn.context_id = ec.context_id
              NAVIGATION_QUERY_MAP, GENERAL_QUERIES, chart="Table", batch=False)
 def general_queries_in_scope(users: DataFrame, entity_users: DataFrame,
                              entity_contexts: DataFrame, context_navigations: DataFrame,
-                             navigation_queries: DataFrame, queries: DataFrame) -> DataFrame:
+                             navigation_queries: DataFrame, queries: DataFrame,
+                             navigation_id: int | None = None) -> DataFrame:
     """For every viewer, the catalog queries reachable from their entities, with the
-    number of distinct navigations that reach each."""
-    # Repeated paths are harmless here: navigations are counted distinct per query.
-    reach = (viewer_entities(users, entity_users, distinct=False)
+    number of distinct navigations that reach each; or only those of one navigation."""
+    # Viewers meet navigations once each, however many entities and contexts lead there.
+    reach = (viewer_entities(users, entity_users)
              .join(entity_contexts.select("entity_id", "context_id"), "entity_id")
-             .join(context_navigations.select("context_id", "navigation_id"), "context_id"))
-    nq = navigation_queries.select("navigation_id", "query_id")
-    return (reach.join(nq, "navigation_id")
-            .join(queries.select("query_id"), "query_id", "left_semi")
-            .groupBy("viewer_id", "query_id")
-            .agg(F.count_distinct("navigation_id").alias("navigations")))
+             .join(_only(context_navigations.select("context_id", "navigation_id"), navigation_id=navigation_id), "context_id")
+             .select("viewer_id", "navigation_id").distinct())
+    nq = (navigation_queries.select("navigation_id", "query_id").distinct()
+          .join(queries.select("query_id"), "query_id", "left_semi"))
+    return (reach.join(nq, "navigation_id").groupBy("viewer_id", "query_id")
+            .agg(F.count("*").alias("navigations")))
 
 
-GENERAL_QUERIES_IN_SCOPE_SQL = "WITH" + _ENTITIES_SQL + """
+GENERAL_QUERIES_IN_SCOPE_SQL = "WITH" + ENTITIES_SQL + """
 SELECT e.viewer_id, nq.query_id, count(DISTINCT cn.navigation_id) AS navigations
 FROM ents e JOIN entity_context_map ec ON ec.entity_id = e.entity_id
 JOIN context_navigation_map cn ON cn.context_id = ec.context_id
@@ -260,18 +270,13 @@ def context_navigation_tree(context_navigations: DataFrame, navigation_queries:
     """Each context with its navigations as a sorted list and the number of distinct
     catalog queries reachable under it (queries missing from the catalog are not counted).
 
-    The nested list is collected per context after de-duplication; its length is the
-    number of navigations of one context, which the mapping table bounds."""
-    cn = context_navigations.select("context_id", "navigation_id").dropDuplicates()
+    The list holds the distinct navigations of one context, which the mapping table bounds."""
+    cn = context_navigations.select("context_id", "navigation_id")
     nq = (navigation_queries.select("navigation_id", "query_id")
           .join(queries.select("query_id"), "query_id", "left_semi"))
-    per_nav = nq.groupBy("navigation_id").agg(F.collect_set("query_id").alias("qs"))
-    return (cn.join(per_nav, "navigation_id", "left")
-            .groupBy("context_id")
-            .agg(F.sort_array(F.collect_list("navigation_id")).alias("navigations"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list(
-                     F.coalesce(C("qs"), F.array().cast("array<bigint>")))))).cast("bigint")
-                 .alias("queries")))
+    return (cn.join(nq, "navigation_id", "left").groupBy("context_id")
+            .agg(F.sort_array(F.collect_set("navigation_id")).alias("navigations"),
+                 F.count_distinct("query_id").alias("queries")))
 
 
 CONTEXT_NAVIGATION_TREE_SQL = """
@@ -298,3 +303,50 @@ def query_access_flags(requests: DataFrame, users: DataFrame, entity_users: Data
     return (requests.join(in_scope.select("viewer_id", "query_id", F.lit(True).alias("allowed")),
                           ["viewer_id", "query_id"], "left")
             .withColumn("allowed", F.coalesce(C("allowed"), F.lit(False))))
+
+
+@named_query(ACCESS_REQUESTS, APP_USERS, ENTITY_USER_MAP, ENTITY_CONTEXT_MAP, CONTEXT_NAVIGATION_MAP,
+             NAVIGATION_QUERY_MAP, GENERAL_QUERIES, chart="Table", batch=False)
+def general_query_access_flags(requests: DataFrame, users: DataFrame, *tables: DataFrame) -> DataFrame:
+    """For every viewer and catalog query they asked for, whether they may open it: a SUPERADMIN
+    every query of the catalog, others those in their scope."""
+    asked = (requests.where("query_id is not null").select(C("user_id").alias("viewer_id"), "query_id").distinct())
+    known = tables[-1].select("query_id", F.lit(True).alias("known"))
+    supers = users.where(normalized_role() == "SUPERADMIN").select(C("user_id").alias("viewer_id"), F.lit(True).alias("super"))
+    return (query_access_flags(asked, users, *tables).join(known, "query_id", "left").join(supers, "viewer_id", "left")
+            .select("viewer_id", "query_id", (C("allowed") | F.coalesce(C("super") & C("known"), F.lit(False))).alias("may_open")))
+
+
+GENERAL_QUERY_ACCESS_FLAGS_SQL = "WITH" + ENTITIES_SQL + """,
+open AS (
+  SELECT e.viewer_id, nq.query_id FROM ents e JOIN entity_context_map ec ON ec.entity_id = e.entity_id
+    JOIN context_navigation_map cn ON cn.context_id = ec.context_id
+    JOIN navigation_query_map nq ON nq.navigation_id = cn.navigation_id
+  UNION SELECT user_id, query_id FROM roles, general_queries WHERE role = 'SUPERADMIN')
+SELECT DISTINCT r.user_id AS viewer_id, r.query_id, o.query_id IS NOT NULL AND g.query_id IS NOT NULL AS may_open
+FROM access_requests r LEFT JOIN open o ON o.viewer_id = r.user_id AND o.query_id = r.query_id
+LEFT JOIN general_queries g ON g.query_id = r.query_id WHERE r.query_id IS NOT NULL
+"""
+
+
+@named_query(APP_USERS, ENTITY_USER_MAP, ENTITY_CONTEXT_MAP, CONTEXT_NAVIGATION_MAP,
+             NAVIGATION_QUERY_MAP, GENERAL_QUERIES, chart="Table", batch=False)
+def catalog_pages_per_viewer(users: DataFrame, entity_users: DataFrame, entity_contexts: DataFrame,
+                             context_navigations: DataFrame, navigation_queries: DataFrame, queries: DataFrame,
+                             context_id: int | None = None, navigation_id: int | None = None) -> DataFrame:
+    """For every viewer, the catalog queries on each navigation page they may open, or only on
+    the pages of one context or one navigation."""
+    pages = _only(contexts_and_navigations_in_scope.build(users, entity_users, entity_contexts, context_navigations, context_id),
+                  navigation_id=navigation_id)
+    listed = (navigation_queries.select("navigation_id", "query_id").distinct()
+              .join(queries.select("query_id", "query_str", "chart_type"), "query_id"))
+    return pages.join(listed, "navigation_id").select(
+        "viewer_id", "context_id", "navigation_id", "query_id", "query_str", "chart_type")
+
+
+CATALOG_PAGES_PER_VIEWER_SQL = "WITH" + ENTITIES_SQL + """
+SELECT DISTINCT e.viewer_id, cn.context_id, cn.navigation_id, g.query_id, g.query_str, g.chart_type
+FROM ents e JOIN entity_context_map ec ON ec.entity_id = e.entity_id
+JOIN context_navigation_map cn ON cn.context_id = ec.context_id
+JOIN navigation_query_map nq ON nq.navigation_id = cn.navigation_id JOIN general_queries g ON g.query_id = nq.query_id
+"""

@@ -166,19 +166,12 @@ def origination_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Load the stored delivery into a new origination table below the job's folder, with its
     quarantine and report beside it, and return the accepted rows with their lines."""
     lines = read_table(spark, root, ORIGINATION_LINES)
-    run = _new_folder(spark, "origination_file_ingest", table_path(root, ORIGINATION_LINES))
+    run = storage.new_folder(spark, "origination_file_ingest", table_path(root, ORIGINATION_LINES))
     report = ingest_delivery(lines, f"{run}/originations", f"{run}/quarantine")
     spark.createDataFrame([report]).write.parquet(f"{run}/report")
     return parsed_delivery.build(lines)
 
 
-def _new_folder(spark: SparkSession, job: str, source: str) -> str:
-    """The next numbered folder of a job; finished ones stay."""
-    state = job_folder(spark, job, source)
-    numbers = [int(n.removeprefix("v")) for n in storage.list_names(spark, state) if n.startswith("v")]
-    return f"{state}/v{max(numbers, default=0) + 1}"
-
-
 def current_originations(spark: SparkSession, root: str) -> DataFrame:
     """The origination table as last published by ``origination_upsert``, or else as loaded."""
     state = job_folder(spark, "origination_upsert", table_path(root, ORIGINATIONS))
@@ -190,7 +183,7 @@ def current_originations(spark: SparkSession, root: str) -> DataFrame:
 def origination_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the stored delivery into the current origination table and publish the result as its
     next version: ``current_originations`` reads the latest complete one."""
-    version = _new_folder(spark, "origination_upsert", table_path(root, ORIGINATIONS))
+    version = storage.new_folder(spark, "origination_upsert", table_path(root, ORIGINATIONS))
     lines = read_table(spark, root, ORIGINATION_LINES)
     merged = merged_originations.build(current_originations(spark, root), lines)
     quarantined(split_lines(lines)).write.parquet(f"{version}/quarantine")

@@ -20,6 +20,11 @@ ENTITY_USER_MAP = "entity_user_map"
 ENTITY_CONTEXT_MAP = "entity_context_map"
 CONTEXT_NAVIGATION_MAP = "context_navigation_map"
 NAVIGATION_QUERY_MAP = "navigation_query_map"
+ANALYSES = "analyses"
+DASHBOARDS = "dashboards"
+SAVED_QUERIES = "saved_queries"
+QUERY_RESULTS = "query_results"
+ACCESS_REQUESTS = "access_requests"
 
 # Context ids of the catalog and the fact table each one queries.
 CONTEXT_TABLES = {1: PERFORMANCE, 2: FINAL_STATUS, 3: CARDS}

@@ -11,7 +11,8 @@ import duckdb
 
 TABLES = ["loan_performance", "final_loan_status", "loan_originations", "origination_lines",
           "card_txns", "general_queries", "app_users", "entity_user_map", "entity_context_map",
-          "context_navigation_map", "navigation_query_map"]
+          "context_navigation_map", "navigation_query_map", "analyses", "dashboards",
+          "saved_queries", "query_results", "access_requests"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.sources import origination_ingest as ingest
+from loanlens.sources import storage
 from loanlens.sources import performance_layout as layout
 from loanlens.sources.tables import ORIGINATION_COLUMNS, table_path
 
@@ -72,7 +73,7 @@ def test_text_files_are_read_as_deliveries(spark, scratch):
 
 def test_load_jobs_write_their_tables(spark, sf_small):
     accepted = ingest.origination_file_ingest(spark, sf_small)
-    folder = ingest._new_folder(spark, "origination_file_ingest", table_path(sf_small, "origination_lines"))
+    folder = storage.new_folder(spark, "origination_file_ingest", table_path(sf_small, "origination_lines"))
     last = f"{folder.rpartition('/v')[0]}/v{int(folder.rpartition('/v')[2]) - 1}"
     report = spark.read.parquet(f"{last}/report").first()
     assert report["accepted"] == accepted.count() == spark.read.parquet(f"{last}/originations").count()

@@ -74,3 +74,19 @@ def test_query_access_flags(spark, sf_mid):
                                      "viewer_id bigint, query_id bigint")
     got = {(r[0], r[1]): r[2] for r in scoping.query_access_flags(requests, *tables).collect()}
     assert got == {allowed_pair: True, (allowed_pair[0], -1): False, (-5, allowed_pair[1]): False}
+
+
+def test_saved_work_follows_its_owner(spark, users, members):
+    from loanlens.plans import saved_work
+    analyses = spark.createDataFrame([(1, 2), (2, 5), (3, 8), (4, None), (5, 6)], "analysis_id bigint, user_id bigint")
+    seen = {(r.viewer_id, r.analysis_id) for r in saved_work.analyses_in_scope.build(users, members, analyses).collect()}
+    # User 5 is inactive but in entity 12; users 6 and 8 are in no entity.
+    assert {a for v, a in seen if v == 1} == {1, 2}, "every entity, but not work without an entity"
+    assert {a for v, a in seen if v == 2} == {1}
+    assert {a for v, a in seen if v == 8} == set(), "own work needs an entity"
+    queries = spark.createDataFrame([(10 + i, i) for i in range(1, 6)], "saved_query_id bigint, analysis_id bigint")
+    results = spark.createDataFrame([(20 + i, 10 + i) for i in range(1, 7)], "result_id bigint, saved_query_id bigint")
+    got = {(r.viewer_id, r.result_id) for r in saved_work.query_results_in_scope.build(users, members, analyses, queries, results).collect()}
+    assert {r for v, r in got if v == 7} == {21, 22, 23, 24, 25, 26}, "a superadmin sees results of deleted queries too"
+    assert {r for v, r in got if v == 2} == {21}
+    assert {v: r for v, r in got if v in (5, 6, 8)} == {5: 22, 6: 25, 8: 23}, "others see what they own"
