@@ -119,11 +119,11 @@ def _performance_measures_from_parts() -> list[Column]:
     ]
 
 
-def _recombine(parts: DataFrame, keys: list[str]) -> DataFrame:
-    """Sum additive parts over ``keys``."""
+def _summed_parts() -> list[Column]:
+    """The additive parts of a coarser group from those of finer ones."""
     names = ["s_mi", "s_upb", "n_upb", "n_dlq", "s_loss", "s_age", "n_age", "n_paid", "s_mod",
              "n_mod", "n_modified", "s_exp"]
-    return parts.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
+    return [F.sum(n).alias(n) for n in names]
 
 
 @named_query(PERFORMANCE, FINAL_STATUS, group="templates", chart="Bar")
@@ -132,11 +132,12 @@ def template_performance_measures(perf: DataFrame, loans: DataFrame) -> DataFram
     reporting month, in long form. Rows of loans missing from the loan table are left out
     of the state dimension only."""
     month = "monthly_reporting_period"
-    calendar = by_each_dimension(perf, {"year": F.year(month), "month": F.month(month)},
-                                 _performance_parts())
+    # One row per reporting month, rolled up to years and to months of the year.
+    calendar = by_each_dimension(perf.groupBy(month).agg(*_performance_parts()),
+                                 {"year": F.year(month), "month": F.month(month)}, _summed_parts())
     per_loan = perf.groupBy("loan_sequence_number").agg(*_performance_parts())
     states = loans.select("loan_sequence_number", C("property_state").alias("dimension_value"))
-    by_state = _recombine(per_loan.join(states, "loan_sequence_number"), ["dimension_value"])
+    by_state = per_loan.join(states, "loan_sequence_number").groupBy("dimension_value").agg(*_summed_parts())
     by_state = by_state.select(F.lit("property_state").alias("dimension"), "*")
     wide = calendar.unionByName(by_state).select("dimension", "dimension_value",
                                                  *_performance_measures_from_parts())

@@ -143,8 +143,8 @@ def merged_originations(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Merge a parsed delivery into the loaded origination table: one row per loan, the
     delivery winning; loans not in the delivery keep their stored row (copies collapse)."""
     delivered = latest_delivered(typed_records(split_lines(lines)))
-    kept = (stored.dropDuplicates(["loan_sequence_number"])
-            .join(delivered.select("loan_sequence_number"), "loan_sequence_number", "left_anti"))
+    kept = (stored.join(delivered.select("loan_sequence_number"), "loan_sequence_number", "left_anti")
+            .dropDuplicates(["loan_sequence_number"]))
     return delivered.unionByName(kept.select(*ORIGINATION_COLUMNS))
 
 

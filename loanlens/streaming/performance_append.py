@@ -1,7 +1,7 @@
 """Append monthly performance files, arriving one after another, to the month-partitioned
 table, dropping exact re-deliveries.
 
-Each micro-batch (one or more new files) is handled in ``foreachBatch``:
+Each micro-batch (as many new files as its size allows) is handled in ``foreachBatch``:
 
 1. rows repeated inside the batch collapse on (loan, month);
 2. rows already in the table are removed with a left-anti join against the table's rows of
@@ -27,6 +27,8 @@ from loanlens.sources.tables import PERFORMANCE, PERFORMANCE_SCHEMA, table_path
 from loanlens.streaming.common import file_stream
 
 KEYS = ["loan_sequence_number", MONTH]
+# Size of the files that share a batch; the stored months are looked up once for each batch.
+BATCH_BYTES = 64 * 1024 ** 3
 TABLE_SCHEMA = T.StructType(PERFORMANCE_SCHEMA.fields + [T.StructField("yyyymm", T.StringType())])
 
 
@@ -36,27 +38,32 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_new(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    rows = with_month_key(batch).dropDuplicates(KEYS)
-    if storage.exists(spark, path):
-        # The months of one batch: a handful of values, bounded by the calendar.
-        months = [r[0] for r in rows.select("yyyymm").distinct().collect()]
-        stored = (read_table(spark, path).where(F.col("yyyymm").isin(months))
-                  .select(*KEYS))
-        rows = rows.join(stored, KEYS, "left_anti")
-    # Range partitioning on (month, loan) spreads a large month over many write tasks.
-    (rows.repartitionByRange("yyyymm", "loan_sequence_number")
-     .sortWithinPartitions("yyyymm", MONTH, "loan_sequence_number")
-     .write.mode("append").partitionBy("yyyymm").parquet(path))
-
-
-def run(spark: SparkSession, source: str, state: str, files_per_batch: int | None = 1) -> None:
+    """Add the batch's loan months that the table at ``path`` lacks. The batch is read once and
+    kept for its later steps."""
+    rows = with_month_key(batch).dropDuplicates(KEYS).persist()
+    try:
+        new = rows
+        if storage.exists(spark, path):
+            # The months of one batch: a handful of values, bounded by the calendar.
+            months = [r[0] for r in rows.select("yyyymm").distinct().collect()]
+            stored = read_table(spark, path).where(F.col("yyyymm").isin(months)).select(*KEYS)
+            new = rows.join(stored, KEYS, "left_anti")
+        # Range partitioning on (month, loan) spreads a large month over many write tasks.
+        (new.repartitionByRange("yyyymm", "loan_sequence_number")
+         .sortWithinPartitions("yyyymm", MONTH, "loan_sequence_number")
+         .write.mode("append").partitionBy("yyyymm").parquet(path))
+    finally:
+        rows.unpersist()
+
+
+def run(spark: SparkSession, source: str, state: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Append everything available at ``source`` to ``{state}/table`` and stop."""
     path = f"{state}/table"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         append_new(spark, batch, path)
 
-    stream = file_stream(spark, source, PERFORMANCE_SCHEMA, files_per_batch)
+    stream = file_stream(spark, source, PERFORMANCE_SCHEMA, bytes_per_batch=batch_bytes)
     query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", f"{state}/checkpoint")
              .trigger(availableNow=True).start())
