@@ -27,7 +27,8 @@ from loanlens.session import job_folder
 from loanlens.sources.tables import CARDS, CONTEXT_TABLES, FINAL_STATUS, ORIGINATIONS, PERFORMANCE
 
 REPORT_MODULES = ["loanlens.plans.performance", "loanlens.plans.final_status",
-                  "loanlens.plans.cards", "loanlens.plans.originations", "loanlens.plans.templates"]
+                  "loanlens.plans.cards", "loanlens.plans.cohorts", "loanlens.plans.originations",
+                  "loanlens.plans.templates"]
 FACT_TABLES = {PERFORMANCE, FINAL_STATUS, CARDS, ORIGINATIONS}
 STATUS_SCHEMA = ("query_name string, query_group string, ok boolean, error string, rows bigint, "
                  "seconds double, csv_path string")
