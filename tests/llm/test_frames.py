@@ -183,6 +183,20 @@ def test_conversations(spark):
                    4: (4, None, 0, "Other matter\nThanks"), 5: (4, 4, 1, "Noted"), 6: (6, None, 0, "")}
 
 
+def _parents(spark, texts):
+    frame = spark.createDataFrame(list(enumerate(texts, 1)), "message_id long, text string").withColumn("role", F.lit("a"))
+    return {r["message_id"]: r["parent_id"] for r in quotes.conversations(frame).collect()}
+
+
+def test_replies_find_the_message_quoted_among_similar_ones(spark):
+    # Mail made up for this test.
+    first, second = "Hi Bob,\nShall we move the launch?\nRegards,", "Hi Bob,\nLunch?\nRegards,"
+    whole, trimmed = ("> " + "\n> ".join(lines) + "\nYes" for lines in (first.split("\n"), ["Hi Bob,", "Shall we move the launch?"]))
+    assert _parents(spark, [first, second, whole, trimmed]) == {1: None, 2: None, 3: 1, 4: 1}
+    # Equal answers in two threads differ in what they quote.
+    assert _parents(spark, ["Red?", "Blue?", "> Red?\nYes", "> Blue?\nYes", "> > Red?\n> Yes\nGood"]) == {1: None, 2: None, 3: 1, 4: 2, 5: 3}
+
+
 def test_empty_tables_give_empty_results(spark, empty, labels):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     mails = spark.createDataFrame([], "message_id long, role string, text string")
