@@ -84,7 +84,7 @@ def parsed(text: Column) -> Column:
                 own = levels.get(0, [])
                 quoted = [{"level": n, "lines": _line_hashes(levels[n]),
                            "keys": [{"key": k, "covered": c, "context": x} for k, (c, x) in _level_keys(levels, n).items()]}
-                          for n in sorted(levels) if n == 1]
+                          for n in sorted(levels) if n]
                 rows.append(("\n".join(own), _line_hashes(own), list(_level_keys(levels, 0)), quoted))
             yield pd.DataFrame(rows, columns=["own", "lines", "keys", "quoted"])
 
@@ -154,18 +154,18 @@ def conversations(messages: DataFrame) -> DataFrame:
     known = (messages.where("message_id is not null").select("message_id", "role", "text").dropDuplicates(["message_id"])
              .select("message_id", "role", parsed(F.col("text")).alias("p")).select("message_id", "role", "p.*").checkpoint())
     links = reply_links(known).checkpoint()
-    # Each message points to an ancestor; every round doubles the distance.
+    # Each message points to an ancestor; every round doubles the distance of those that may not
+    # have reached the first message yet.
     paths = (known.select("message_id").join(links, "message_id", "left")
              .select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("ancestor"),
-                     F.col("parent_id").isNotNull().cast("int").alias("depth")).checkpoint())
-    while True:
-        further = paths.select(F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more"))
-        moved = (paths.join(further, "ancestor")
-                 .select("message_id", "parent_id", F.col("next").alias("ancestor"), (F.col("depth") + F.col("more")).alias("depth"), "more")
-                 .checkpoint())
-        paths = moved.drop("more")
-        if moved.where("more > 0").isEmpty():
-            break
+                     F.col("parent_id").isNotNull().cast("int").alias("depth"), F.col("parent_id").isNotNull().alias("under_way")).checkpoint())
+    while not paths.where("under_way").isEmpty():
+        further = paths.select(F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more"),
+                               F.col("under_way").alias("still"))
+        moved = (paths.where("under_way").join(further, "ancestor")
+                 .select("message_id", "parent_id", F.col("next").alias("ancestor"), (F.col("depth") + F.col("more")).alias("depth"),
+                         F.col("still").alias("under_way")))
+        paths = paths.where("not under_way").unionByName(moved).checkpoint()
     return known.join(paths, "message_id").select(
         F.col("ancestor").alias("conversation_id"), "message_id", "parent_id", "depth", "role",
         F.col("own").alias("text"))

@@ -197,6 +197,12 @@ def test_replies_find_the_message_quoted_among_similar_ones(spark):
     assert _parents(spark, ["Red?", "Blue?", "> Red?\nYes", "> Blue?\nYes", "> > Red?\n> Yes\nGood"]) == {1: None, 2: None, 3: 1, 4: 2, 5: 3}
 
 
+def test_deeper_quotes_count_when_the_parent_is_missing(spark):
+    # Mail made up for this test; nobody wrote "Lost words".
+    mails = ["Red?", "Blue?", "> > Red?\n> Lost words\nYes", "> > Blue?\nNo", "> > > Red?\n> > Lost words\n> Yes\nGood"]
+    assert _parents(spark, mails) == {1: None, 2: None, 3: 1, 4: 2, 5: 3}
+
+
 def test_empty_tables_give_empty_results(spark, empty, labels):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     mails = spark.createDataFrame([], "message_id long, role string, text string")
