@@ -59,8 +59,9 @@ class Model:
         return -math.log((self.grams.get(before + letter, 0) + 0.05) / (self.pairs[before] + 0.05 * 27))
 
 
-def restore(token: str, model: Model) -> str:
-    """The likeliest letters behind a written token."""
+def restore(token: str, model: Model, parts: bool = False) -> str:
+    """The likeliest letters behind a written token; with ``parts``, a separator may also end a
+    word, and the words have a space between them."""
     paths = {("^^", ""): (0.0, "")}  # (last two letters, last written character) -> cost, letters
     for written in token:
         nexts: dict[tuple[str, str], tuple[float, str]] = {}
@@ -78,6 +79,8 @@ def restore(token: str, model: Model) -> str:
                 step((last, written), cost + REPEAT_COST, letters)
             elif written in SEPARATORS:
                 step((last, before), cost + SEPARATOR_COST, letters)
+                if parts and last[1] != "^":
+                    step(("^^", ""), cost + SEPARATOR_COST + model.letter_cost(last, "$"), letters + " ")
             elif not own.isalpha() or written in "!|(+$@":
                 step((last, before), cost + OTHER_COST, letters)
         paths = nexts
@@ -95,6 +98,7 @@ class _WordScores(dict):
     def __init__(self, model: Model):
         super().__init__()
         self.model = model
+        self.longest = max(map(len, model.forms), default=0)
 
     def __missing__(self, written: str) -> float:
         word = written.strip(_EDGES + "!")
@@ -105,11 +109,29 @@ class _WordScores(dict):
             self[written] = share
         return share
 
+    def spelled_out(self, run: str) -> list[float]:
+        """Toxic shares of the words in a run of single characters.
+
+        Nothing marks where its words begin, and letters alone part them poorly ("youi diot"), so
+        forms are looked up from every letter on. Those too short for that, which many clean words
+        contain, count where the likeliest parting has them as words.
+        """
+        words = restore(run, self.model, parts=True).split() if _DISGUISED.search(run) else []
+        shares = [self[w] for w in words if len(w) < PREFIXES[0]]
+        letters, at = "".join(words), 0
+        while at < len(letters):
+            ends = range(min(at + self.longest, len(letters)), at + PREFIXES[0] - 1, -1)
+            share, end = next(((max(found), end) for end in ends if (found := [
+                self.model.forms[f] for f in word_forms(letters[at:end]) if f in self.model.forms and len(f) >= end - at])), (0.0, at + 1))
+            shares.append(share)
+            at = end
+        return [s for s in shares if s] or [self[run]]
+
 
 def text_features(text: str | None, words: _WordScores) -> tuple:
     """What a text's distinct toxic words say: the strongest, their sum, and how many there are."""
     text = (text or "").lower()
-    shares = [*map(words.__getitem__, set(text.split())), *(words[m[0]] for m in _SPACED.finditer(text))]
+    shares = [*map(words.__getitem__, set(text.split())), *(s for m in _SPACED.finditer(text) for s in words.spelled_out(m[0]))]
     odds = [math.log(share / (1 - share)) for share in shares if share]
     return 1.0, max(odds, default=0.0), math.log1p(sum(max(0.0, x) for x in odds)), math.log1p(len(odds)), float(bool(odds))
 

@@ -95,6 +95,15 @@ def test_disguised_words_are_restored():
     assert toxicity.text_features("an i d i o t here", scores)[-1] == 1 and toxicity.text_features(None, scores)[-1] == 0
 
 
+def test_spaced_out_words_are_parted():
+    plain = "such a stupid person you idiot the classic glass is a class of a kind you thank".split()
+    grams = Counter(f"^^{w}$"[i:i + 3] for w in plain for i in range(len(w) + 1))
+    model = toxicity.Model({"idiot$": 0.9, "stupid$": 0.9, "ass$": 0.9}, {g: 50 * n for g, n in grams.items()}, np.zeros(toxicity.N_FEATURES))
+    scores = toxicity._WordScores(model)
+    for text, found in {"such a s t u p i d person": 1, "y o u i d i o t": 1, "y o u s t u p 1 d i d i o t": 2, "a c l a s s i c": 0}.items():
+        assert round(np.expm1(toxicity.text_features(text, scores)[3])) == found
+
+
 @pytest.mark.parametrize("expression,value", [
     ("MIT OR GPL-3.0", (1.0, ["mit", "gpl-3.0"])), ("MIT AND GPL-3.0", (0.4, ["mit", "gpl-3.0"])),
     ("GPL-2.0 WITH Classpath-exception-2.0", (0.6, ["gpl-2.0"])), ("GPL-2.0 OR MIT AND AGPL-3.0", (0.4, ["gpl-2.0", "mit", "agpl-3.0"])),
