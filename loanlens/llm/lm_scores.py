@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loanlens.sources.tables import read_table
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 MIN_COUNT = 2            # n-grams of two or more words that occur less often count as unseen
 BLOCK_WORDS = 1_000_000  # a block ends with the document that reaches this many

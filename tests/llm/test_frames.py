@@ -142,6 +142,21 @@ def test_language_is_learned(docs):
     assert all((r["lang_pred"] == "und") == (not (r["text"] or "").strip()) for r in found)
 
 
+def test_longer_histories_match_brute_force(docs, rows):
+    words = [(r[0], (r[1] or "").lower().split()) for r in rows]
+    counts = Counter(tuple(w[i:i + n]) for _, w in words for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    total = sum(len(w) for _, w in words)
+
+    def score(gram):
+        if len(gram) == 1:
+            return math.log(counts[gram] / total)
+        return math.log(counts[gram] / counts[gram[:-1]]) if counts[gram] >= 2 else math.log(0.4) + score(gram[1:])
+
+    want = sorted((str(i), len(w), round(sum(score(tuple(w[max(0, k - 2):k + 1])) for k in range(len(w))), 5)) for i, w in words)
+    got = lm_scores.score_documents(docs).collect()
+    assert sorted((str(r["doc_id"]), r["n_words"], round(r["log_score"], 5)) for r in got) == want
+
+
 def test_scores_match_brute_force(docs, rows):
     words = [(r[0], (r[1] or "").lower().split()) for r in rows]
     ones, twos = Counter(), Counter()
@@ -155,7 +170,7 @@ def test_scores_match_brute_force(docs, rows):
                    else math.log(ones[x] / total) + (math.log(0.4) if i else 0) for i, x in enumerate(w))
 
     want = sorted((str(i), len(w), round(score(w), 5)) for i, w in words)
-    got = lm_scores.score_documents(docs).collect()
+    got = lm_scores.score_documents(docs, order=2).collect()
     assert sorted((str(r["doc_id"]), r["n_words"], round(r["log_score"], 5)) for r in got) == want
     assert all((r["perplexity"] is None) == (r["n_words"] == 0) for r in got)
 
