@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 20_000     # vectors, and anchors, that meet in one task at most
 LEAST_BLOCKS = 12       # smaller tables are dealt to so many tasks
 STEP_ANCHORS = 32       # anchors that are compared with a block at once
-CODES = 3               # codes of a vector; each leaves about half of the length before it
-LEVEL_BITS = 5          # bits for each of an anchor's components
+CODES = 4               # codes of a vector; each leaves about half of the length before it
+LEVEL_BITS = 6          # bits for each of an anchor's components
 SLACK = 1e-9            # for rounding, as a share of the largest product possible
 
 
