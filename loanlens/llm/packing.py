@@ -20,8 +20,8 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.sources.tables import read_table
@@ -79,30 +79,40 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     end = struct.pack("<I", END_OF_TEXT)
     step = 4 * capacity
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordIds(tokenizer_path)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                raw = (text or "").encode("utf-8", "surrogatepass")
+            for row, text in enumerate(batch["text"]):
+                raw = (text.as_py() or "").encode("utf-8", "surrogatepass")
                 if b"<|" not in raw:  # names of special tokens are case-sensitive
                     raw = raw.lower()
                 ids = b"".join(map(words.__getitem__, raw.split())) + end
                 for at in range(0, len(ids), step):
                     piece = ids[at:at + step]
-                    rows.append((doc_id, at // step, at // 4, len(piece) // 4, zlib.crc32(piece),
-                                 piece if keep_ids else None))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
-            out["doc_id"] = out["doc_id"].astype("object").where(out["doc_id"].notna(), None)
-            yield out if keep_ids else out.drop(columns="ids")
+                    rows.append((row, at // step, at // 4, len(piece) // 4, zlib.crc32(piece), piece if keep_ids else None))
+            row, *columns = zip(*rows) if rows else [()] * 6
+            columns = [batch["doc_id"].take(pa.array(row, pa.int64())), *map(pa.array, columns, kinds)]
+            yield pa.RecordBatch.from_arrays(columns[:len(names)], names)
 
+    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
-    return docs.select("doc_id", "text").mapInPandas(cut, schema + (", ids binary" if keep_ids else ""))
+    return docs.select("doc_id", "text").mapInArrow(cut, schema + (", ids binary" if keep_ids else ""))
 
 
 def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[list[tuple[int, int]], int]]:
-    """Bins for ``counts`` pieces of each length: ([(length, uses)], times) per kind of bin."""
+    """Bins for ``counts`` pieces of each length: ([(length, uses)], times) per kind of bin.
+
+    Tight bins can leave pieces that no longer fit together. If so, and bins that are only filled
+    greedily come out fewer, those are the plan.
+    """
+    plans = [_fill_bins(counts, capacity, replace) for replace in (True, False)]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _fill_bins(counts: dict[int, int], capacity: int, replace: bool) -> list[tuple[list[tuple[int, int]], int]]:
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in counts.items():
         left[length] = count
@@ -118,7 +128,7 @@ def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[list[tuple[in
             used[longest] += uses
             gap -= uses * longest
         smallest = min(used)
-        two = _tightest_pair(left, used, gap + smallest)
+        two = _tightest_pair(left, used, gap + smallest) if replace else ()
         if sum(two) > smallest:
             used[smallest] -= 1
             used.update(two)
@@ -175,24 +185,27 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
             taken[length] += times * uses
             offset += uses * length
         sequence += times
-    plan = spark.createDataFrame(slots, "length long, first long, end long, uses long, sequence long, at long")
-
-    block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)).alias("block")
-    pieces = pieces.withColumn("_block", block)
-    before = (pieces.groupBy("length", "_block").count()
-              .withColumn("_before", F.sum("count").over(Window.partitionBy("length").orderBy("_block")) - F.col("count"))
-              .drop("count"))
-    in_block = F.row_number().over(Window.partitionBy("length", "_block").orderBy("doc_id", "piece"))
-    ranked = (pieces.withColumn("_rank", in_block - 1).join(before, ["length", "_block"])
-              .withColumn("_rank", F.col("_rank") + F.col("_before")))
+    own = {name: f"_pack_{name}" for name in ("block", "before", "rank", "length", "first", "end", "uses", "sequence", "at")}
+    plan = spark.createDataFrame(slots, ", ".join(f"{own[n]} long" for n in ("length", "first", "end", "uses", "sequence", "at")))
+    length = F.col("length")
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]  # of an earlier packing
+
+    def at(name: str) -> Column:
+        return F.col(own[name])
+
+    pieces = pieces.withColumn(own["block"], F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
+    earlier = Window.partitionBy("length").orderBy(own["block"])
+    before = (pieces.groupBy("length", own["block"]).agg(F.count("*").alias(own["before"]))
+              .withColumn(own["before"], F.sum(own["before"]).over(earlier) - at("before")))
+    in_block = F.row_number().over(Window.partitionBy("length", own["block"]).orderBy("doc_id", "piece"))
+    ranked = (pieces.withColumn(own["rank"], in_block - 1).join(before, ["length", own["block"]])
+              .withColumn(own["rank"], at("rank") + at("before")))
     # At most one row for each length in each kind of bin: bounded by the capacity.
-    within = F.col("_rank") - F.col("first")
-    placed = ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"])
-                         & (F.col("_rank") >= F.col("first")) & (F.col("_rank") < F.col("end")))
+    placed = ranked.join(F.broadcast(plan), (length == at("length")) & (at("rank") >= at("first")) & (at("rank") < at("end")))
+    within = at("rank") - at("first")
     return placed.select(
-        *[pieces[c] for c in pieces.columns if c != "_block"],
-        (F.col("sequence") + F.floor(within / F.col("uses"))).cast("long").alias("sequence_id"),
-        (F.col("at") + within % F.col("uses") * pieces["length"]).cast("long").alias("offset"))
+        *columns, (at("sequence") + F.floor(within / at("uses"))).cast("long").alias("sequence_id"),
+        (at("at") + within % at("uses") * length).cast("long").alias("offset"))
 
 
 def assemble(packed: DataFrame) -> DataFrame:

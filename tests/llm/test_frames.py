@@ -58,6 +58,17 @@ def test_packing_round_trip(docs, rows):
     assert {r["doc_id"] for r in found} == {r[0] for r in rows}
 
 
+def test_packing_keeps_ids_and_further_columns(spark):
+    docs = spark.createDataFrame([(2**60 + 1, "a b c"), (None, "d"), (3, None)], "doc_id long, text string").coalesce(1)
+    pieces = packing.token_pieces(docs, packing.tokenizer_file())
+    assert {r["doc_id"] for r in pieces.collect()} == {2**60 + 1, None, 3}
+    names = ["first", "end", "uses", "sequence", "at", "_rank", "block", "sequence_id"]
+    more = pieces.select("*", *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    packed = packing.pack(more)
+    assert packed.columns == [*pieces.columns, *names[:-1], "sequence_id", "offset"]
+    assert sorted((r["offset"], r["at"], r["sequence_id"]) for r in packed.collect())[0] == (0, 4, 0) and packed.count() == 3
+
+
 def test_near_duplicates_match_brute_force(docs, rows):
     got = simhash.near_duplicates(docs).collect()
     prints = {r[0]: simhash.text_fingerprint(r[1]) for r in rows if r[0] is not None}

@@ -11,7 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from loanlens.llm import language, licenses, lm_scores, neighbours, packing, quality, quotes, simhash, toxicity
@@ -46,6 +46,7 @@ def _word_ids(cache=[]):
 
 
 @given(st.dictionaries(st.integers(1, 20), st.integers(1, 40), max_size=12))
+@example({6: 6, 7: 12, 8: 4})  # the tightest bins leave pieces that fill two bins more
 @settings(max_examples=200, deadline=None)
 def test_bins_hold_every_piece_once(counts):
     packed, bins = Counter(), 0
@@ -53,7 +54,7 @@ def test_bins_hold_every_piece_once(counts):
         assert sum(length * uses for length, uses in items) <= 20
         packed.update({length: uses * times for length, uses in items})
         bins += times
-    assert packed == Counter(counts) and bins <= first_fit(counts, 20) + 1
+    assert packed == Counter(counts) and bins <= first_fit(counts, 20)
 
 
 def first_fit(counts, capacity):
