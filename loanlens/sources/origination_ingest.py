@@ -26,10 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.plans.registry import named_query
-from loanlens.session import job_folder
-from loanlens.sources import storage
 from loanlens.sources.tables import (ORIGINATION_COLUMNS, ORIGINATION_FIELDS, ORIGINATION_LINES,
-                                     ORIGINATIONS, read_table, table_path)
+                                     ORIGINATIONS)
 
 C = F.col
 FIELD_COUNT = len(ORIGINATION_FIELDS)
@@ -51,10 +49,10 @@ def _typed(field: Column, dtype: T.DataType) -> Column:
     return field
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """(file_name, line_number, fields, field_count) for every line."""
+def split_lines(lines: DataFrame, *more: str) -> DataFrame:
+    """(file_name, line_number, fields, field_count) for every line, and ``more`` of its columns."""
     fields = F.split(C("line"), r"\|", -1)
-    return lines.select(*LINE_KEYS, fields.alias("fields"), F.size(fields).alias("field_count"))
+    return lines.select(*LINE_KEYS, *more, fields.alias("fields"), F.size(fields).alias("field_count"))
 
 
 def typed_records(split: DataFrame) -> DataFrame:
@@ -79,9 +77,11 @@ def parsed_delivery(lines: DataFrame) -> DataFrame:
 
 def read_text_delivery(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the raw text files at ``path`` (a file, folder or glob) with their file name
-    and a number that is unique in the delivery and grows within each file."""
-    return spark.read.text(path).select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                                        F.monotonically_increasing_id().alias("line_number"), F.col("value").alias("line"))
+    and a number that is unique in the delivery and grows within each file. Empty lines are left out."""
+    # The name comes as part of a URI, in which only '+' stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return (spark.read.text(path).select(name.alias("file_name"), F.monotonically_increasing_id().alias("line_number"),
+                                         F.col("value").alias("line")).where("line <> ''"))
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,7 @@ class RejectedLinesError(RuntimeError):
     pass
 
 
-def _clustered(df: DataFrame) -> DataFrame:
+def clustered(df: DataFrame) -> DataFrame:
     """Range-partition by loan id and sort within files: files cover disjoint loan ranges."""
     return df.repartitionByRange("loan_sequence_number").sortWithinPartitions("loan_sequence_number")
 
@@ -120,32 +120,33 @@ def ingest_delivery(lines: DataFrame, table_path: str, quarantine_path: str,
             raise RejectedLinesError(f"{report.rejected} of {report.lines_read} lines rejected")
         quarantined(split).write.mode("append").parquet(quarantine_path)
         rows = typed_records(split).select(*ORIGINATION_COLUMNS)
-        _clustered(rows).write.mode("append").parquet(table_path)
+        clustered(rows).write.mode("append").parquet(table_path)
         return report
     finally:
         split.unpersist()
 
 
-def latest_delivered(records: DataFrame) -> DataFrame:
+def latest_delivered(lines: DataFrame) -> DataFrame:
     """Per loan, the accepted record from the line with the greatest line number.
 
-    ``max_by`` over a struct of the record is an ordinary aggregate, so it is combined
-    map-side before the shuffle on the loan id.
+    Only raw lines go through the aggregate, which combines them before the shuffle on the loan
+    id; the one line that is left of each loan is then parsed.
     """
-    record = F.struct(*[C(c) for c in ORIGINATION_COLUMNS])
-    return (records.groupBy("loan_sequence_number")
-            .agg(F.max_by(record, C("line_number")).alias("r"))
-            .select("r.*"))
+    split = split_lines(lines).where(C("field_count") == FIELD_COUNT)
+    loan = C("fields")[ORIGINATION_COLUMNS.index("loan_sequence_number")]
+    latest = split.groupBy(loan.alias("loan")).agg(F.max_by(F.struct(*split.columns), C("line_number")).alias("r"))
+    return typed_records(latest.select("r.*")).select(*ORIGINATION_COLUMNS)
 
 
 @named_query(ORIGINATIONS, ORIGINATION_LINES, chart="Table", batch=False)
 def merged_originations(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Merge a parsed delivery into the loaded origination table: one row per loan, the
     delivery winning; loans not in the delivery keep their stored row (copies collapse)."""
-    delivered = latest_delivered(typed_records(split_lines(lines)))
-    kept = (stored.join(delivered.select("loan_sequence_number"), "loan_sequence_number", "left_anti")
-            .dropDuplicates(["loan_sequence_number"]))
-    return delivered.unionByName(kept.select(*ORIGINATION_COLUMNS))
+    key = "loan_sequence_number"
+    old = stored.dropDuplicates([key]).select(key, F.struct(*ORIGINATION_COLUMNS).alias("old"))
+    new = latest_delivered(lines).select(key, F.struct(*ORIGINATION_COLUMNS).alias("new"))
+    both = old.join(new, key, "full_outer")
+    return both.select(*[F.when(C("new").isNotNull(), C("new")[c]).otherwise(C("old")[c]).alias(c) for c in ORIGINATION_COLUMNS])
 
 
 def upsert_delivery(spark: SparkSession, stored_path: str, lines: DataFrame, out_path: str,
@@ -159,36 +160,7 @@ def upsert_delivery(spark: SparkSession, stored_path: str, lines: DataFrame, out
     """
     stored = spark.read.parquet(stored_path)
     quarantined(split_lines(lines)).write.mode("errorifexists").parquet(quarantine_path)
-    _clustered(merged_originations.build(stored, lines)).write.mode("errorifexists").parquet(out_path)
-
-
-def origination_file_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Load the stored delivery into a new origination table below the job's folder, with its
-    quarantine and report beside it, and return the accepted rows with their lines."""
-    lines = read_table(spark, root, ORIGINATION_LINES)
-    run = storage.new_folder(spark, "origination_file_ingest", table_path(root, ORIGINATION_LINES))
-    report = ingest_delivery(lines, f"{run}/originations", f"{run}/quarantine")
-    spark.createDataFrame([report]).write.parquet(f"{run}/report")
-    return parsed_delivery.build(lines)
-
-
-def current_originations(spark: SparkSession, root: str) -> DataFrame:
-    """The origination table as last published by ``origination_upsert``, or else as loaded."""
-    state = job_folder(spark, "origination_upsert", table_path(root, ORIGINATIONS))
-    done = [int(n.removeprefix("v")) for n in storage.list_names(spark, state)
-            if n.startswith("v") and storage.exists(spark, f"{state}/{n}/originations/_SUCCESS")]
-    return spark.read.parquet(f"{state}/v{max(done)}/originations") if done else read_table(spark, root, ORIGINATIONS)
-
-
-def origination_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the stored delivery into the current origination table and publish the result as its
-    next version: ``current_originations`` reads the latest complete one."""
-    version = storage.new_folder(spark, "origination_upsert", table_path(root, ORIGINATIONS))
-    lines = read_table(spark, root, ORIGINATION_LINES)
-    merged = merged_originations.build(current_originations(spark, root), lines)
-    quarantined(split_lines(lines)).write.parquet(f"{version}/quarantine")
-    _clustered(merged).write.parquet(f"{version}/originations")
-    return current_originations(spark, root)
+    clustered(merged_originations.build(stored, lines)).write.mode("errorifexists").parquet(out_path)
 
 
 def _field_sql(i: int, dtype: T.DataType) -> str:
@@ -212,9 +184,9 @@ _PARSED_SQL = ("SELECT file_name, line_number, "
                + " FROM (SELECT *, string_split(line, '|') AS f FROM origination_lines) "
                f"WHERE len(f) = {FIELD_COUNT}")
 
-PARSED_DELIVERY_SQL = ORIGINATION_FILE_INGEST_SQL = _PARSED_SQL
+PARSED_DELIVERY_SQL = _PARSED_SQL
 
-MERGED_ORIGINATIONS_SQL = ORIGINATION_UPSERT_SQL = f"""
+MERGED_ORIGINATIONS_SQL = f"""
 WITH acc AS ({_PARSED_SQL}),
 latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loan_sequence_number ORDER BY line_number DESC) AS rn
            FROM acc) WHERE rn = 1)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.sources import origination_ingest as ingest
-from loanlens.sources import storage
+from loanlens.sources import origination_table as originations
 from loanlens.sources import performance_layout as layout
 from loanlens.sources.tables import ORIGINATION_COLUMNS, table_path
 
@@ -71,20 +71,81 @@ def test_text_files_are_read_as_deliveries(spark, scratch):
         ("a.txt", "F19Q1000001"), ("b.txt", "F2")}
 
 
-def test_load_jobs_write_their_tables(spark, sf_small):
-    accepted = ingest.origination_file_ingest(spark, sf_small)
-    folder = storage.new_folder(spark, "origination_file_ingest", table_path(sf_small, "origination_lines"))
-    last = f"{folder.rpartition('/v')[0]}/v{int(folder.rpartition('/v')[2]) - 1}"
-    report = spark.read.parquet(f"{last}/report").first()
-    assert report["accepted"] == accepted.count() == spark.read.parquet(f"{last}/originations").count()
-    assert report["rejected"] == spark.read.parquet(f"{last}/quarantine").count()
-    first = ingest.origination_upsert(spark, sf_small)
-    again = ingest.origination_upsert(spark, sf_small)
-    assert first.count() == again.count() and first.exceptAll(again).isEmpty()
+def test_load_jobs_share_one_table(spark, sf_small, scratch):
+    root = _copy(spark, sf_small, scratch)
+    stored = spark.read.parquet(table_path(root, "loan_originations")).count()
+    accepted = [originations.origination_file_ingest(spark, root).count() for _ in range(2)]
+    assert originations.current_originations(spark, root).count() == stored + accepted[0], "the same file is appended once"
+    first = originations.origination_upsert(spark, root)
+    loans = first.count()
+    assert loans == first.select("loan_sequence_number").distinct().count()
+    again = originations.origination_upsert(spark, root)
+    assert again.count() == loans and first.exceptAll(again).isEmpty()
+    originations.origination_file_ingest(spark, root)
+    assert originations.current_originations(spark, root).count() == loans
     months = [layout.performance_month_load(spark, sf_small).count() for _ in range(2)]
     assert months[0] == months[1] == spark.read.parquet(table_path(sf_small, "loan_performance")).count()
 
 
+def _copy(spark, root, scratch):
+    """A table folder of its own, whose job state no other test shares."""
+    for table in ("loan_originations", "origination_lines"):
+        spark.read.parquet(table_path(root, table)).write.parquet(table_path(scratch, table))
+    return scratch
+
+
+def test_text_files_are_loaded_once(spark, sf_small, scratch):
+    root = _copy(spark, sf_small, scratch)
+    table = spark.read.parquet(table_path(root, "loan_originations"))
+    known, before = table.first()["loan_sequence_number"], table.count()
+    os.mkdir(f"{scratch}/in")
+
+    def write(name, text):
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+
+    # Names, loans and lines are made up for this test.
+    write("a b+c%20é.txt", "\r\n".join([_line(), _line(), "", "short|line", _line(loan_sequence_number=known), _line(loan_sequence_number="")]))
+    write("second.txt", _line() + "\r" + _line(seller_name='"open quote') + "\n\n")
+    write("bad.txt", " \nx|y\n")
+    write("empty.txt", "\n\n")
+    want = {"a b+c%20é.txt": (5, 4, 1, 1, 2), "second.txt": (2, 2, 0, 0, 1), "bad.txt": (2, 0, 2, 0, 0)}
+    for _ in range(2):
+        report = originations.load_text_files(spark, root, f"{scratch}/in")
+        assert {r[0]: tuple(r)[1:] for r in report.collect()} == want and report.count() == 3
+        assert originations.current_originations(spark, root).count() == before + 6
+    rejected = spark.read.parquet(f"{originations.loads(spark, root)[0]}/quarantine")
+    assert {(r["file_name"], r["line"]) for r in rejected.collect()} == {("a b+c%20é.txt", "short|line"), ("bad.txt", " "), ("bad.txt", "x|y")}
+
+    write("second.txt", _line(loan_sequence_number="F-new"))  # corrected content under the old name
+    again = {r[0]: tuple(r)[1:] for r in originations.load_text_files(spark, root, f"{scratch}/in/second.txt").collect()}
+    assert again == {"second.txt": (1, 1, 0, 0, 1)}
+    assert originations.current_originations(spark, root).count() == before + 7
+    write("worse.txt", "x")
+    with pytest.raises(ingest.RejectedLinesError):
+        originations.load_delivery(spark, root, ingest.read_text_delivery(spark, f"{scratch}/in/worse.txt"), fail_on_reject=True)
+    assert len(originations.loads(spark, root)) == 2
+
+
+def test_an_interrupted_load_adds_nothing(spark, sf_small, scratch, monkeypatch):
+    root = _copy(spark, sf_small, scratch)
+    before = originations.current_originations(spark, root).count()
+    write, calls = originations.clustered, []
+
+    def stop(rows):
+        if not calls:
+            calls.append(write(rows).write.parquet(f"{originations.storage.new_folder(spark, originations.JOB, table_path(root, 'loan_originations'))}/added"))
+            raise KeyboardInterrupt
+        return write(rows)
+
+    monkeypatch.setattr(originations, "clustered", stop)
+    with pytest.raises(KeyboardInterrupt):
+        originations.origination_file_ingest(spark, root)
+    assert originations.current_originations(spark, root).count() == before
+    accepted = originations.origination_file_ingest(spark, root).count()
+    assert originations.current_originations(spark, root).count() == before + accepted
+
+
 def test_ingest_job_quarantines_and_appends(spark, lines, scratch):
     table, quarantine = os.path.join(scratch, "orig"), os.path.join(scratch, "quarantine")
     report = ingest.ingest_delivery(lines, table, quarantine)
@@ -138,8 +199,8 @@ def test_month_layout_replaces_only_rewritten_months(spark, sf_small, scratch):
 
 
 @pytest.mark.parametrize("query,sql", [
-    (ingest.origination_file_ingest, ingest.ORIGINATION_FILE_INGEST_SQL),
-    (ingest.origination_upsert, ingest.ORIGINATION_UPSERT_SQL),
+    (originations.origination_file_ingest, originations.ORIGINATION_FILE_INGEST_SQL),
+    (originations.origination_upsert, originations.ORIGINATION_UPSERT_SQL),
 ], ids=["ingest", "upsert"])
 def test_delivery_with_malformed_lines_matches_sql(spark, query, sql):
     from tests.conftest import data_root
