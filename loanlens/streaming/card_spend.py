@@ -2,9 +2,10 @@
 feed read as a stream in arrival order.
 
 Each micro-batch drops the transactions that are already stored, writes the ids of the new ones
-under the day they were received, and writes their totals per (UTC day of the transaction,
-category) as additions. Copies of a transaction share ``received_at``, so a batch looks only at
-the ids of its own days, however old those are and in whatever order the files arrive.
+in order of the day they were received, and writes their totals per (UTC day of the transaction,
+category) as additions. Copies of a transaction share ``received_at``, so a batch looks only for
+ids of its own days, however old those are and in whatever order the files arrive. Stored ids lie
+in a few files a batch, and the statistics in them tell which parts hold these days.
 
 Ids and additions lie in folders of their batch. A batch that is replayed after a failure
 ignores and overwrites its own, so a restart neither loses nor double-counts rows. The result
@@ -25,7 +26,7 @@ from loanlens.streaming.common import file_stream
 
 C = F.col
 KEYS = ["day", "merchant_category_code"]
-ID_SCHEMA = "transaction_id string, batch_id bigint, received_day date"
+ID_SCHEMA = "transaction_id string, received_day date, batch_id bigint"
 
 
 def new_transactions(batch: DataFrame, stored_ids: DataFrame | None) -> DataFrame:
@@ -51,8 +52,8 @@ def run(spark: SparkSession, source: str, state: str, files_per_batch: int | Non
             stored = batch.sparkSession.read.schema(ID_SCHEMA).parquet(ids).where(C("batch_id") != batch_id)
         new = new_transactions(batch, stored).persist(StorageLevel.MEMORY_AND_DISK)
         # The batch's own folders in the job's state: a replay after a failure rewrites them.
-        (new.select("transaction_id", "received_day").repartition("received_day", F.pmod(F.hash("transaction_id"), F.lit(16)))
-         .write.mode("overwrite").partitionBy("received_day").parquet(f"{ids}/batch_id={batch_id}"))
+        (new.select("transaction_id", "received_day").repartitionByRange("received_day", "transaction_id")
+         .sortWithinPartitions("received_day").write.mode("overwrite").parquet(f"{ids}/batch_id={batch_id}"))
         (new.groupBy(*KEYS).agg(F.count("*").alias("transactions"), F.sum("amount").alias("total_spend"))
          .write.mode("overwrite").parquet(f"{additions}/batch_id={batch_id}"))
         new.unpersist()
