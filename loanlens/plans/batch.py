@@ -1,30 +1,33 @@
 """Batch runner for the named analytical queries.
 
-For every report over the fact tables the runner writes the result as a headed CSV
-dataset ``{out}/results/{name}``, records one catalog row per success and one status row
-per query (ok flag, error text, row count, seconds, path), and a table of the reports'
-navigation groups. A failing query is recorded and the others continue.
-
-Each report is one Spark job; its row count is taken during the write with an
-``Observation`` rather than a second pass. Independent reports are submitted from a few
-driver threads so the cluster stays busy with many small jobs. Nothing is collected but
-the per-query status.
+For every report over the fact tables the runner writes the result as one headed CSV
+file ``{out}/results/general_query_{id}_{name}.csv``, records one catalog row per success and
+one status row per query (ok flag, whole error text, row count, seconds, path), and a table of
+the reports' navigation groups. A failing query is recorded and the others continue.
+
+Reports that group a table alike share one scan of it (see ``plans.shared_scans``). Reports are
+submitted from a few driver threads so the cluster stays busy with many small jobs. Nothing is
+collected but the per-query status.
 """
 
 from __future__ import annotations
 
 import importlib
+import re
 import sys
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.plans.registry import BATCH_QUERIES, NamedQuery
+from loanlens.plans.shared_scans import SharedAggregates, SharedTable
 from loanlens.session import job_folder
-from loanlens.sources.tables import CARDS, CONTEXT_TABLES, FINAL_STATUS, ORIGINATIONS, PERFORMANCE
+from loanlens.sources import storage
+from loanlens.sources.tables import CARDS, CONTEXT_TABLES, FINAL_STATUS, ORIGINATIONS, PERFORMANCE, read_table
 
 REPORT_MODULES = ["loanlens.plans.performance", "loanlens.plans.final_status",
                   "loanlens.plans.cards", "loanlens.plans.cohorts", "loanlens.plans.originations",
@@ -41,10 +44,24 @@ CONTEXT_OF_TABLE = {table: cid for cid, table in CONTEXT_TABLES.items()}
 CONTEXT_OF_TABLE[ORIGINATIONS] = 2
 
 
-def sql_statement(query: NamedQuery) -> str | None:
-    """The report's SQL statement of the same result, when the module states one."""
-    module = sys.modules[query.__wrapped__.__module__]
-    return getattr(module, query.name.upper() + "_SQL", None)
+# What the reports' statements write in another dialect, and Spark's form of it.
+SPARK_FORMS = [(r"regexp_full_match\((\w+), '([^']*)'\)", r"\1 RLIKE '^(\2)$'"), (r"\bVARCHAR\b", "STRING"),
+               (r"\b(\w+) AT TIME ZONE 'UTC'", r"to_utc_timestamp(\1, current_timezone())"),
+               (r"strftime\((.*), '%b %Y'\)", r"date_format(\1, 'MMM yyyy')")]
+
+
+def sql_statement(query: NamedQuery, session: SparkSession) -> str | None:
+    """The report's statement in Spark SQL, if the module states one that Spark can run over the
+    views of ``session``."""
+    sql = getattr(sys.modules[query.__wrapped__.__module__], query.name.upper() + "_SQL", None)
+    if sql:
+        for other, own in SPARK_FORMS:
+            sql = re.sub(other, own, sql)
+        try:
+            session.sql(sql)
+        except PySparkException:
+            return None
+    return sql
 
 
 def analytical_queries() -> dict[str, NamedQuery]:
@@ -54,21 +71,6 @@ def analytical_queries() -> dict[str, NamedQuery]:
     return {n: q for n, q in sorted(BATCH_QUERIES.items()) if set(q.reads) <= FACT_TABLES}
 
 
-def _run_one(spark: SparkSession, root: str, query: NamedQuery, out: str) -> tuple:
-    path = f"{out}/results/{query.name}"
-    start = time.perf_counter()
-    spark.sparkContext.setJobDescription(f"report {query.name}")
-    try:
-        obs = Observation(query.name)
-        df = query(spark, root).observe(obs, F.count(F.lit(1)).alias("rows"))
-        df.write.mode("errorifexists").option("header", True).csv(path)
-        rows = obs.get["rows"]
-        return (query.name, query.group, True, None, rows, time.perf_counter() - start, path)
-    except Exception as exc:  # a failing report must not stop the batch
-        msg = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
-        return (query.name, query.group, False, msg[:1000], None, time.perf_counter() - start, None)
-
-
 def run_batch(spark: SparkSession, root: str, out: str, names: list[str] | None = None,
               parallelism: int = 8) -> DataFrame:
     """Run the reports (all, or ``names``) over the tables at ``root`` into ``out``.
@@ -78,17 +80,46 @@ def run_batch(spark: SparkSession, root: str, out: str, names: list[str] | None
     """
     catalog = analytical_queries()
     chosen = [catalog[n] for n in (names or list(catalog))]
+    ids = {name: i + 1 for i, name in enumerate(catalog)}
+    views = spark.newSession()
+    tables = {table: read_table(views, root, table) for table in sorted({t for q in chosen for t in q.reads})}
+    for table, rows in tables.items():
+        rows.createOrReplaceTempView(table)
+    aggregates = SharedAggregates()
+
+    def plan(query: NamedQuery) -> DataFrame:
+        return query.build(*[SharedTable(t, tables[t], aggregates, query.name) for t in query.reads])
+
+    def store(result: DataFrame, number: int) -> DataFrame:
+        result.write.mode("errorifexists").parquet(f"{out}/shared/{number}")
+        return views.read.parquet(f"{out}/shared/{number}")
+
+    def run(query: NamedQuery) -> tuple:
+        path = f"{out}/results/general_query_{ids[query.name]}_{query.name}.csv"
+        start = time.perf_counter()
+        try:
+            rows = storage.write_csv_file(plan(query), path)
+            return query.name, query.group, True, None, rows, time.perf_counter() - start, path
+        except Exception as error:  # a failing report must not stop the batch
+            return query.name, query.group, False, f"{type(error).__name__}: {error}", None, time.perf_counter() - start, None
+
+    for query in chosen:
+        try:
+            plan(query)
+        except Exception:  # reported when it is run
+            continue
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        statuses = list(pool.map(lambda q: _run_one(spark, root, q, out), chosen))
+        aggregates.compute(store, pool.map)
+        statuses = list(pool.map(run, chosen))
+        statements = dict(zip([q.name for q in chosen], pool.map(lambda q: sql_statement(q, views), chosen)))
     status = spark.createDataFrame(statuses, STATUS_SCHEMA)
     status.write.mode("errorifexists").parquet(f"{out}/status")
-    ids = {name: i + 1 for i, name in enumerate(catalog)}
     rows = []
     for name, group, ok, _, _, _, path in statuses:
         if not ok:
             continue
         q = catalog[name]
-        rows.append((ids[name], sql_statement(q), q.question, (q.__doc__ or "").strip(), path,
+        rows.append((ids[name], statements[name], q.question, (q.__doc__ or "").strip(), path,
                      q.chart, ",".join(dict.fromkeys([q.chart, "Table"])), None, name, group,
                      CONTEXT_OF_TABLE[q.reads[0]]))
     catalog_rows = spark.createDataFrame(rows, CATALOG_SCHEMA)

@@ -120,7 +120,7 @@ TOP_CATEGORIES_BY_SPEND_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY sum(amount) DESC NULLS LAST, merchant_category_code NULLS LAST) AS INTEGER) AS rank,
   merchant_category_code, round(100.0 * sum(amount) / (SELECT sum(amount) FROM card_txns), 2) AS spend_share
 FROM card_txns GROUP BY merchant_category_code
-ORDER BY sum(amount) DESC NULLS LAST, merchant_category_code NULLS LAST LIMIT 8
+ORDER BY rank LIMIT 8
 """
 
 
@@ -173,7 +173,7 @@ SELECT CAST(row_number() OVER (ORDER BY count(DISTINCT customer_id) DESC, custom
   customer_city, count(DISTINCT customer_id) AS customers,
   round(100.0 * count(DISTINCT customer_id) / (SELECT count(DISTINCT customer_id) FROM card_txns), 2) AS customer_base
 FROM card_txns GROUP BY customer_city
-ORDER BY count(DISTINCT customer_id) DESC, customer_city NULLS LAST LIMIT 7
+ORDER BY rank LIMIT 7
 """
 
 
@@ -190,7 +190,7 @@ CITY_SPEND_SHARE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY sum(amount) DESC NULLS LAST, customer_city NULLS LAST) AS INTEGER) AS rank,
   customer_city, round(100.0 * sum(amount) / (SELECT sum(amount) FROM card_txns), 2) AS spend_share
 FROM card_txns GROUP BY customer_city
-ORDER BY sum(amount) DESC NULLS LAST, customer_city NULLS LAST LIMIT 7
+ORDER BY rank LIMIT 7
 """
 
 
@@ -220,7 +220,7 @@ CHANNEL_RECENT_ACTIVITY_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, channel NULLS LAST) AS INTEGER) AS rank,
   channel, count(*) AS recent_transactions
 FROM card_txns WHERE transaction_date >= CAST(current_date - INTERVAL 30 DAY AS DATE)::TIMESTAMP AT TIME ZONE 'UTC'
-GROUP BY channel ORDER BY count(*) DESC, channel NULLS LAST LIMIT 6
+GROUP BY channel ORDER BY rank LIMIT 6
 """
 
 
@@ -248,7 +248,7 @@ SEGMENT_CHURN_RATE_SQL = """
 WITH last AS (SELECT customer_id, customer_segment, max(CAST(transaction_date AT TIME ZONE 'UTC' AS DATE)) AS last_day
               FROM card_txns GROUP BY 1, 2),
 seg AS (SELECT customer_segment, count(*) AS customers,
-          round(100.0 * count(*) FILTER (WHERE current_date - last_day > 90) / count(*), 2) AS churn_rate
+          round(100.0 * count(*) FILTER (WHERE last_day < current_date - INTERVAL 90 DAY) / count(*), 2) AS churn_rate
         FROM last GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY churn_rate DESC NULLS LAST, customer_segment NULLS LAST) AS INTEGER) AS rank,
   customer_segment, customers, churn_rate
@@ -274,7 +274,7 @@ PEAK_HOUR_BY_CATEGORY_SQL = """
 WITH h AS (SELECT merchant_category_code, CAST(hour(transaction_date AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS n
            FROM card_txns GROUP BY 1, 2),
 c AS (SELECT merchant_category_code, sum(n) AS transactions,
-        arg_max(hour, n * 100 - hour) AS peak_hour FROM h GROUP BY 1)
+        max_by(hour, n * 100 - hour) AS peak_hour FROM h GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY transactions DESC, merchant_category_code NULLS LAST) AS INTEGER) AS rank,
   merchant_category_code, CAST(transactions AS BIGINT) AS transactions, peak_hour
 FROM c ORDER BY transactions DESC, merchant_category_code NULLS LAST LIMIT 6
@@ -292,7 +292,7 @@ def top_merchants_by_spend(txns: DataFrame) -> DataFrame:
 TOP_MERCHANTS_BY_SPEND_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY sum(amount) DESC NULLS LAST, merchant_name NULLS LAST) AS INTEGER) AS rank,
   merchant_name, sum(amount) AS total_spend
-FROM card_txns GROUP BY merchant_name ORDER BY sum(amount) DESC NULLS LAST, merchant_name NULLS LAST LIMIT 10
+FROM card_txns GROUP BY merchant_name ORDER BY rank LIMIT 10
 """
 
 
@@ -307,7 +307,7 @@ def top_merchants_by_volume(txns: DataFrame) -> DataFrame:
 TOP_MERCHANTS_BY_VOLUME_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, merchant_name NULLS LAST) AS INTEGER) AS rank,
   merchant_name, count(*) AS transactions
-FROM card_txns GROUP BY merchant_name ORDER BY count(*) DESC, merchant_name NULLS LAST LIMIT 10
+FROM card_txns GROUP BY merchant_name ORDER BY rank LIMIT 10
 """
 
 

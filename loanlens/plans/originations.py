@@ -106,5 +106,5 @@ def top_sellers(orig: DataFrame) -> DataFrame:
 TOP_SELLERS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, seller_name NULLS LAST) AS INTEGER) AS rank,
   seller_name, count(*) AS loan_count
-FROM loan_originations GROUP BY seller_name ORDER BY count(*) DESC, seller_name NULLS LAST LIMIT 10
+FROM loan_originations GROUP BY seller_name ORDER BY rank LIMIT 10
 """

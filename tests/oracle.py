@@ -80,11 +80,15 @@ def assert_same(spark_df, con, sql: str, ordered: bool = False):
     rel = con.sql(sql)
     want_cols = rel.columns
     assert got_cols == want_cols, f"columns differ: {got_cols} vs {want_cols}"
-    got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
-    want = [tuple(_norm(v) for v in r) for r in rel.fetchall()]
-    assert len(got) == len(want), f"row count {len(got)} vs {len(want)}"
+    assert_same_rows(spark_df.collect(), rel.fetchall(), ordered=ordered)
+
+
+def assert_same_rows(got, want, name: str = "", ordered: bool = False):
+    """Two lists of rows hold the same values (as multisets unless ``ordered``)."""
+    got, want = ([tuple(_norm(v) for v in r) for r in rows] for rows in (got, want))
+    assert len(got) == len(want), f"{name} row count {len(got)} vs {len(want)}"
     if not ordered:
         got.sort(key=_key)
         want.sort(key=_key)
     for g, w in zip(got, want):
-        assert all(close(a, b) for a, b in zip(g, w)), f"row differs:\n spark {g}\n sql   {w}"
+        assert all(close(a, b) for a, b in zip(g, w)), f"{name} row differs:\n got {g}\n want {w}"
