@@ -18,6 +18,7 @@ import sys
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -103,12 +104,12 @@ def run_batch(spark: SparkSession, root: str, out: str, names: list[str] | None
         except Exception as error:  # a failing report must not stop the batch
             return query.name, query.group, False, f"{type(error).__name__}: {error}", None, time.perf_counter() - start, None
 
-    for query in chosen:
-        try:
+    def note(query: NamedQuery) -> None:
+        with suppress(Exception):  # reported when the report is run
             plan(query)
-        except Exception:  # reported when it is run
-            continue
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(note, chosen))
         aggregates.compute(store, pool.map)
         statuses = list(pool.map(run, chosen))
         statements = dict(zip([q.name for q in chosen], pool.map(lambda q: sql_statement(q, views), chosen)))

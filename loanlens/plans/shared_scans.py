@@ -11,6 +11,7 @@ report whose aggregates nobody shares, or that counts distinct values, reads its
 
 from __future__ import annotations
 
+import threading
 from collections import defaultdict
 from collections.abc import Callable
 
@@ -21,6 +22,7 @@ class SharedAggregates:
     """The aggregates of a group of reports: noted in a first planning, shared in a second."""
 
     def __init__(self):
+        self._lock = threading.Lock()
         self._noted: dict[tuple, list[tuple[DataFrame, tuple, tuple, tuple]]] = defaultdict(list)
         self._results: dict[tuple, tuple[DataFrame, str]] = {}
 
@@ -33,7 +35,8 @@ class SharedAggregates:
             return shared.select(*[shared[f"k{i}"].alias(name) for i, name in enumerate(names[:len(keys)])],
                                  *[shared[f"{prefix}_{i}"].alias(name) for i, name in enumerate(names[len(keys):])])
         if "distinct" not in str(measures).lower():  # would make the others wait for a shuffle of all values
-            self._noted[group].append((rows, keys, measures, own))
+            with self._lock:  # reports may be planned by several threads
+                self._noted[group].append((rows, keys, measures, own))
         return columns
 
     def compute(self, store: Callable[[DataFrame, int], DataFrame], each: Callable = map) -> int:
