@@ -12,15 +12,17 @@ NULL last) and plan as ``TakeOrderedAndProject``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions import cards as K
 from loanlens.functions import loans as L
+from loanlens.operators.pages import all_pages, write_pages
 from loanlens.operators.shares import share_of_total
 from loanlens.operators.topk import ranked_top
 from loanlens.plans.registry import named_query
-from loanlens.sources.tables import CARDS
+from loanlens.sources import storage
+from loanlens.sources.tables import CARDS, read_table
 
 C = F.col
 R = L.round_half_up
@@ -454,3 +456,20 @@ def approx_amount_quantiles_by_category(txns: DataFrame, accuracy: int = 10000)
             .agg(F.count("*").alias("transactions"), q.alias("q"))
             .select("merchant_category_code", "transactions", C("q")[0].alias("p50"),
                     C("q")[1].alias("p95")))
+
+
+def card_txn_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The full transaction list, newest first, with the position and page of each transaction. Later
+    pages are read from the stored list with ``operators.pages.read_page``."""
+    path = storage.new_folder(spark, "card_txn_pages", root)
+    rows = (read_table(spark, root, CARDS).select("transaction_id", "transaction_date", "amount")
+            .dropDuplicates(["transaction_id"]))
+    write_pages(rows, [F.desc("transaction_date"), F.asc("transaction_id")], path)
+    return all_pages(spark, path)
+
+
+CARD_TXN_PAGES_SQL = """
+SELECT row_number() OVER (ORDER BY transaction_date DESC, transaction_id) AS position,
+  (row_number() OVER (ORDER BY transaction_date DESC, transaction_id) - 1) // 100 + 1 AS page, transaction_id, transaction_date, amount
+FROM (SELECT DISTINCT transaction_id, transaction_date, amount FROM card_txns)
+"""
