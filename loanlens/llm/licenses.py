@@ -36,7 +36,7 @@ WITH_EXCEPTION = 0.6
 
 # ASCII letters lower-cased; all other ASCII characters but digits part words.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-_TAGGED = re.compile(r"SPDX-License-Identifier\W*?[:=]?[ \t]*([(\w][\w.+() \t-]*)", re.IGNORECASE)
+_TAGGED = re.compile(r"SPDX-License-Identifier[^\w(]*+([(\w][\w.+() \t-]*)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[\w.+-]+")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
@@ -95,6 +95,20 @@ def evaluate(expression: str) -> tuple[float, list[str]] | None:
     return values[0], licences
 
 
+def complete(tokens: list[str]) -> int:
+    """How many of the first tokens make the longest complete expression."""
+    depth, operand_next, longest = 0, True, 0
+    for place, token in enumerate(map(str.lower, tokens), 1):
+        closes, joins = token == ")", token in _PRECEDENCE
+        if operand_next == (closes or joins) or closes and not depth:
+            break
+        depth += (token == "(") - closes
+        operand_next = joins or token == "("
+        if not operand_next and not depth:
+            longest = place
+    return longest
+
+
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrase in [*BASE_PHRASES, *NOTICES, TAG]:
@@ -108,25 +122,27 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
     text = text or ""
     words = text.encode("utf-8", "surrogatepass").translate(_WORDS).split()
     line = f" {b' '.join(words).decode('latin-1')} "
-    starts, base, labels, scores, expressions = [], set(), set(), [], []
-    tagged = False
+    starts, base, labels, expressions = [], set(), set(), []
+    tagged, read, spaces = False, 0, 0  # one space stands before every word
     for end, phrase in automaton.iter(line):
         if phrase in BASE_PHRASES:
-            starts.append(line.count(" ", 0, end - len(phrase) - 1))
+            spaces += line.count(" ", read, end + 1)
+            read = end + 1
+            starts.append(spaces - phrase.count(" ") - 2)
             base.add(BASE_PHRASES[phrase])
         elif phrase == TAG:
             tagged = True
         else:
             labels.add(NOTICES[phrase])
+    scores = [freedom(label) for label in base | labels]
     for written in _TAGGED.findall(text) if tagged else []:
         # Words after a complete expression on the same line aren't part of it.
         tokens = _TOKEN.findall(written)
-        parsed = next((x for n in range(len(tokens), 0, -1) if (x := evaluate(" ".join(tokens[:n])))), None)
-        if parsed:
+        if count := complete(tokens):
+            score, licences = evaluate(" ".join(tokens[:count]))
             expressions.append(written.strip())
-            scores.append(parsed[0])
-            labels.update(parsed[1])
-    scores += [freedom(label) for label in base | (labels if not expressions else set())]
+            scores.append(score)
+            labels.update(licences)
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
             ",".join(sorted(base | labels)), reduce(min, scores) if scores else UNKNOWN, expressions)
 

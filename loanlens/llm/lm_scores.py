@@ -93,9 +93,9 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     Words are separated by white space and ASCII letters lower-cased. Null and empty texts have
     no words, a log_score of 0 and no perplexity. Repeated rows count, and are scored, each.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    block_schema = BLOCK_SCHEMA.format(id=id_type)
-    blocks = (docs.select("doc_id", "text").mapInPandas(_blocks, block_schema)
+    id_type = docs.schema["doc_id"].dataType
+    block_schema = BLOCK_SCHEMA.format(id="string")  # pandas would round large numbers beside a null
+    blocks = (docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(_blocks, block_schema)
               .withColumn("block", F.monotonically_increasing_id()).checkpoint())
     total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda n, size: n + size))).first()[0] or 0
     shares = max(1, -(-total // SHARE_WORDS) * order)
@@ -142,8 +142,8 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
                .mapInPandas(ask, "share int, block long, grams binary, counts binary")
                .groupBy("share").applyInPandas(answer, "block long, share int, totals binary"))
     scored = (blocks.groupBy("block").cogroup(answers.groupBy("block"))
-              .applyInPandas(score, f"doc_id {id_type}, n_words long, log_score double"))
-    return scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))
+              .applyInPandas(score, "doc_id string, n_words long, log_score double"))
+    return scored.withColumn("doc_id", F.col("doc_id").cast(id_type)).withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

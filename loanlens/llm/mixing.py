@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.sources.tables import read_table
@@ -27,11 +27,16 @@ SEED = 7
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def document_key() -> Column:
+    """A text that names a document: its doc_id, or else its text and source."""
+    return F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.concat(F.lit("~"), F.xxhash64("source", "text").cast("string")))
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size in words (null text: 0). Rows that repeat a doc_id are one
-    document, and rows without one take no part."""
-    return (docs.where("doc_id is not null")
-            .select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    """doc_id (as ``document_key`` writes it), source and size in words (null text: 0). Rows that repeat
+    a doc_id are one document, and so are rows without one that agree in text and source."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return (docs.select(document_key().alias("doc_id"), "source", size.alias("size"))
             .groupBy("doc_id").agg(F.min("source").alias("source"), F.max("size").alias("size")))
 
 
@@ -160,17 +165,21 @@ def mix(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int =
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` in the mix: each document as often as it is taken, or not at all, with all its columns."""
-    taken = mix(document_sizes(docs).checkpoint()).groupBy("doc_id").agg(F.count("*").cast("int").alias("_times"))
+    taken = mix(document_sizes(docs).checkpoint()).groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").cast("int").alias("_times"))
     own = docs.columns
-    once = docs.join(taken, "doc_id").dropDuplicates(["doc_id"])
+    once = docs.withColumn("_key", document_key()).join(taken, "_key").dropDuplicates(["_key"])
     return once.withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(own)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words the mix takes from every document, with its source's size and target."""
-    sizes = document_sizes(read_table(spark, root, "documents")).checkpoint()
-    taken = mix(sizes).groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    """How many words the mix takes from every document, with its source's size and target, and where
+    each of its passes is read: the output shard and the position in it."""
+    docs = read_table(spark, root, "documents")
+    sizes = document_sizes(docs).checkpoint()
+    doc_id = F.when(F.col("doc_id").startswith("="), F.substring("doc_id", 2, 1 << 30)).cast(docs.schema["doc_id"].dataType)
+    places = F.array_sort(F.collect_list(F.struct("pass", "shard", "position")))  # one for each time it is taken
+    taken = mix(sizes).groupBy("doc_id").agg(F.sum("size").alias("taken"), places.alias("places"))
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_key")
     targets = source_targets(sizes).select(key, "source_size", "target")
     return (sizes.select("doc_id", "size", key).join(targets, "_key").join(taken, "doc_id", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select(doc_id.alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "places"))

@@ -29,7 +29,10 @@ SEPARATORS = " .-_*'~/,"
 LOOKALIKE_COST, REPEAT_COST, SEPARATOR_COST, OTHER_COST = 0.5, 0.3, 0.3, 12.0
 
 _EDGES = ".,;:?\"'()[]{}<>*%#&=~`/\\-_…»«“”‘’"
-_DISGUISED = re.compile(r"[^\W\d_].*[ \d@$!|+(€.\-_*'~/,]|[\d@$!|+(€].*[^\W\d_]|([^\W\d_])\1\1", re.DOTALL)
+_LETTER = re.compile(r"[^\W\d_]")
+_AFTER_LETTER = re.compile(r"[ \d@$!|+(€.\-_*'~/,]")
+_BEFORE_LETTER = re.compile(r"[\d@$!|+(€]")
+_THRICE = re.compile(r"([^\W\d_])\1\1")
 _SPACED = re.compile(r"(?<!\S)\S(?:[ ._*-]\S){3,}(?!\S)")
 
 PREFIXES = (4, 5)
@@ -59,14 +62,34 @@ class Model:
         return -math.log((self.grams.get(before + letter, 0) + 0.05) / (self.pairs[before] + 0.05 * 27))
 
 
+def disguised(text: str) -> bool:
+    """Whether a text may hide a word: a letter with a lookalike or separator somewhere after it or a
+    lookalike before it, or a letter written three times."""
+    letter = _LETTER.search(text)
+    if not letter:
+        return False
+    sign = _BEFORE_LETTER.search(text)
+    return bool(_AFTER_LETTER.search(text, letter.end()) or sign and _LETTER.search(text, sign.end()) or _THRICE.search(text))
+
+
+def _spelled(letters: tuple | None) -> str:
+    """The letters of a path, which are linked from the last to the first."""
+    out = []
+    while letters:
+        letters, letter = letters
+        out.append(letter)
+    return "".join(reversed(out))
+
+
 def restore(token: str, model: Model, parts: bool = False) -> str:
     """The likeliest letters behind a written token; with ``parts``, a separator may also end a
     word, and the words have a space between them."""
-    paths = {("^^", ""): (0.0, "")}  # (last two letters, last written character) -> cost, letters
+    # (last two letters, last written character) -> cost, (letters before, letter)
+    paths: dict[tuple[str, str], tuple[float, tuple | None]] = {("^^", ""): (0.0, None)}
     for written in token:
-        nexts: dict[tuple[str, str], tuple[float, str]] = {}
+        nexts: dict[tuple[str, str], tuple[float, tuple | None]] = {}
 
-        def step(key: tuple[str, str], cost: float, letters: str) -> None:
+        def step(key: tuple[str, str], cost: float, letters: tuple | None) -> None:
             if key not in nexts or cost < nexts[key][0]:
                 nexts[key] = cost, letters
 
@@ -74,17 +97,17 @@ def restore(token: str, model: Model, parts: bool = False) -> str:
             own = written if written.isalpha() else LOOKALIKES.get(written, "")
             for letter in own:
                 step((last[1] + letter, written),
-                     cost + model.letter_cost(last, letter) + LOOKALIKE_COST * (letter != written), letters + letter)
+                     cost + model.letter_cost(last, letter) + LOOKALIKE_COST * (letter != written), (letters, letter))
             if written == before and letters:
                 step((last, written), cost + REPEAT_COST, letters)
             elif written in SEPARATORS:
                 step((last, before), cost + SEPARATOR_COST, letters)
                 if parts and last[1] != "^":
-                    step(("^^", ""), cost + SEPARATOR_COST + model.letter_cost(last, "$"), letters + " ")
+                    step(("^^", ""), cost + SEPARATOR_COST + model.letter_cost(last, "$"), (letters, " "))
             elif not own.isalpha() or written in "!|(+$@":
                 step((last, before), cost + OTHER_COST, letters)
         paths = nexts
-    return min((cost + model.letter_cost(last, "$"), letters) for (last, _), (cost, letters) in paths.items())[1]
+    return min((cost + model.letter_cost(last, "$"), _spelled(letters)) for (last, _), (cost, letters) in paths.items())[1]
 
 
 def word_forms(word: str) -> list[str]:
@@ -103,7 +126,7 @@ class _WordScores(dict):
     def __missing__(self, written: str) -> float:
         word = written.strip(_EDGES + "!")
         share = max((self.model.forms.get(f, 0.0) for f in word_forms(word)), default=0.0)
-        if not share and _DISGUISED.search(core := written.lstrip(_EDGES).rstrip(_EDGES + "!")):
+        if not share and disguised(core := written.lstrip(_EDGES).rstrip(_EDGES + "!")):
             share = max(self.model.forms.get(f, 0.0) for f in word_forms(restore(core, self.model)))
         if len(self) < 300_000:
             self[written] = share
@@ -116,7 +139,7 @@ class _WordScores(dict):
         forms are looked up from every letter on. Those too short for that, which many clean words
         contain, count where the likeliest parting has them as words.
         """
-        words = restore(run, self.model, parts=True).split() if _DISGUISED.search(run) else []
+        words = restore(run, self.model, parts=True).split() if disguised(run) else []
         shares = [self[w] for w in words if len(w) < PREFIXES[0]]
         letters, at = "".join(words), 0
         while at < len(letters):

@@ -117,6 +117,16 @@ def test_mix_meets_its_targets(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_keeps_rows_without_an_id(spark, scratch):
+    rows = [(None, "a b", "s"), (None, "a b", "s"), (None, "c", None), (2**60 + 1, "d", "s"), (5, None, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = mixing.source_mix(spark, scratch)
+    assert sorted((r["doc_id"] or 0, r["size"]) for r in found.collect()) == [(0, 1), (0, 2), (5, 0), (2**60 + 1, 1)]
+    assert all(len(r["places"] or []) * r["size"] == r["taken"] for r in found.collect())
+    assert {r["text"] for r in mixing.mixed_documents(docs).collect()} >= {"a b", "d"}
+
+
 def test_quotas_split_without_loss(spark):
     quotas = {0: 37, 1: 5, 2: 0, 3: 400}
     rows = mixing.shard_quotas(spark.createDataFrame(list(quotas.items()), "source_no long, blocks long"), 7).collect()

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -168,3 +169,35 @@ def test_quote_levels():
 def test_squeezed_numbers_are_restored():
     for numbers in (np.array([0, 3, 255, 70_000, 1 << 40]), np.empty(0, np.int64)):
         assert (lm_scores._restored(lm_scores._squeezed(numbers), np.int64) == numbers).all()
+
+
+def test_long_texts_take_time_in_proportion():
+    automaton = licenses._automaton()
+    start = time.perf_counter()
+    found = licenses.scan_text("cc by " * 170_000, automaton)
+    assert found[:4] == (340_000, 170_000, 0, 339_998)
+    assert licenses.scan_text("SPDX-License-Identifier: MIT or" + " apache mit" * 50_000, automaton)[6] == 1.0
+    assert licenses.scan_text("SPDX-License-Identifier:" + " \t" * 500_000, automaton)[0] == 3
+    model = toxicity.Model({}, {}, np.zeros(toxicity.N_FEATURES))
+    assert not toxicity.disguised("汉字" * 500_000)
+    assert toxicity.restore("ab" * 20_000, model) == "ab" * 20_000
+    assert time.perf_counter() - start < 30
+
+
+@given(st.text(st.sampled_from("abc 1$.é漢(_\n"), max_size=12))
+@settings(max_examples=500, deadline=None)
+def test_disguises_are_found_as_defined(text):
+    pattern = r"[^\W\d_].*[ \d@$!|+(€.\-_*'~/,]|[\d@$!|+(€].*[^\W\d_]|([^\W\d_])\1\1"
+    assert toxicity.disguised(text) == bool(re.search(pattern, text, re.DOTALL))
+
+
+@given(st.lists(st.sampled_from(["(", ")", "and", "OR", "with", "MIT", "x"]), max_size=9))
+@settings(max_examples=500, deadline=None)
+def test_longest_complete_expression(tokens):
+    whole = [n for n in range(len(tokens), 0, -1) if licenses.evaluate(" ".join(tokens[:n]))]
+    assert licenses.complete(tokens) == max(whole, default=0)
+
+
+def test_score_is_that_of_the_strictest_notice():
+    automaton = licenses._automaton()
+    assert licenses.scan_text("CC BY-NC", automaton)[6] == licenses.scan_text("SPDX-License-Identifier: MIT\nCC BY-NC", automaton)[6] == 0.2
