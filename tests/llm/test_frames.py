@@ -124,7 +124,8 @@ def test_mix_keeps_rows_without_an_id(spark, scratch):
     found = mixing.source_mix(spark, scratch)
     assert sorted((r["doc_id"] or 0, r["size"]) for r in found.collect()) == [(0, 1), (0, 2), (5, 0), (2**60 + 1, 1)]
     assert all(len(r["places"] or []) * r["size"] == r["taken"] for r in found.collect())
-    assert {r["text"] for r in mixing.mixed_documents(docs).collect()} >= {"a b", "d"}
+    taken = {r["doc_id"] for r in found.where("taken > 0").collect()}
+    assert None in taken and {r["doc_id"] for r in mixing.mixed_documents(docs).where("text <> ''").collect()} == taken
 
 
 def test_quotas_split_without_loss(spark):
