@@ -1,9 +1,13 @@
 """Stupid-backoff scores of documents under an n-gram model of the whole corpus.
 
-Documents are numbered into blocks of words. Every block asks for the counts of its distinct
-n-grams, dealt out by hash: one task sums the counts of its share of all n-grams and answers
-every block that asked. The blocks then score their documents. An n-gram crosses the network
-once per block, however many documents hold it, so very frequent ones are no burden.
+Documents are numbered into blocks of words. Every block sends its distinct n-grams with their
+counts to shares of a count table that is partitioned by hash: one task sums the counts of its
+share and joins them back to the n-grams of every block. The blocks then score their documents.
+An n-gram crosses the network once per block, however many documents hold it, so very frequent
+ones are no burden.
+
+Words and pairs come first, then one length at a time: a longer n-gram can only occur often
+enough if both n-grams one word shorter do, so only such n-grams are sent.
 
 The score of a word after its history is its n-gram's count over the history's, if the n-gram
 occurs often enough, and otherwise a fixed factor times the score after a shorter history.
@@ -11,12 +15,12 @@ occurs often enough, and otherwise a fixed factor times the score after a shorte
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +30,8 @@ ORDER = 3
 BACKOFF = 0.4
 MIN_COUNT = 2            # n-grams of two or more words that occur less often count as unseen
 BLOCK_WORDS = 1_000_000  # a block ends with the document that reaches this many
-SHARE_WORDS = 4_000_000  # words of the corpus for each share of the n-grams
+SHARE_WORDS = 4_000_000  # words of the corpus for each share of the n-grams of one length
+HASH_BITS = 56           # of a trillion n-grams, about one in 70,000 shares its number with another
 
 BLOCK_SCHEMA = "block long, doc_ids array<{id}>, sizes array<int>, words binary, hashes binary"
 
@@ -34,12 +39,12 @@ BLOCK_SCHEMA = "block long, doc_ids array<{id}>, sizes array<int>, words binary,
 def _squeezed(numbers: np.ndarray) -> bytes:
     """Numbers with their first bytes together, then their second bytes and so on: the high bytes
     of small numbers take next to no room once compressed."""
-    return zlib.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
 def _restored(raw: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(zlib.decompress(raw), np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,12 +84,43 @@ def _grams(words: bytes, hashes: bytes, sizes: list[int], order: int) -> list[tu
         mixed = grams[-1][0][:-1] * np.uint64(0x9E3779B97F4A7C15)
         longer[1:] = (own[1:] ^ (mixed >> np.uint64(29)) ^ mixed) * np.uint64(0xBF58476D1CE4E5B9) + np.uint64(n)
         grams.append((longer, place >= n))
-    return grams
-
-
-def _distinct(block, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct n-grams of all lengths in order of their hash, and their counts."""
-    return np.unique(np.concatenate([g[ok] for g, ok in _grams(block.words, block.hashes, block.sizes, order)]), return_counts=True)
+    return [(gram >> np.uint64(64 - HASH_BITS), enough) for gram, enough in grams]
+
+
+def _counted(block, answers: list[np.ndarray], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The counts of the n-grams that end at each word, for the lengths answered so far, and the
+    n-grams to ask for next. An answer holds the counts of what was asked, in order of the hashes."""
+    grams = _grams(block.words, block.hashes, block.sizes, order)
+    counts: list[np.ndarray] = []
+    for answer in [*answers, None]:
+        asked = grams[len(counts):max(2, len(counts) + 1)]
+        if counts:
+            often = counts[-1] >= MIN_COUNT
+            asked = [(gram, enough & often & np.concatenate([[False], often[:-1]])[:len(often)]) for gram, enough in asked]
+        wanted = np.concatenate([gram[use] for gram, use in asked]) if asked else np.empty(0, np.uint64)
+        if answer is not None:
+            found = answer[np.unique(wanted, return_inverse=True)[1]]
+            for gram, use in asked:
+                count = np.zeros(len(gram), np.int64)
+                count[use], found = found[:use.sum()], found[use.sum():]
+                counts.append(count)
+    return counts, wanted
+
+
+def _answers(rows: pd.DataFrame, steps: int) -> list[np.ndarray]:
+    """The counts that a block was sent, one array for each step."""
+    rows = rows.sort_values(["step", "share"])
+    return [np.concatenate([np.empty(0, np.int64), *(_restored(t, np.int64) for t in rows["totals"][rows["step"] == step])])
+            for step in range(steps)]
+
+
+def _word_logs(counts: list[np.ndarray], enough: list[np.ndarray], total: int) -> np.ndarray:
+    """The logarithm of every word's score after its history."""
+    logs = np.log(counts[0] / total)
+    for history, count, long_enough in zip(counts, counts[1:], enough[1:]):
+        before = np.maximum(np.concatenate([[1], history[:-1]])[:len(count)], 1)
+        logs = np.where(count >= MIN_COUNT, np.log(np.maximum(count, 1) / before), logs + np.log(BACKOFF) * long_enough)
+    return logs
 
 
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -98,49 +134,54 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     blocks = (docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(_blocks, block_schema)
               .withColumn("block", F.monotonically_increasing_id()).checkpoint())
     total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda n, size: n + size))).first()[0] or 0
-    shares = max(1, -(-total // SHARE_WORDS) * order)
-    edges = np.array([(i << 64) // shares for i in range(1, shares)], np.uint64)
+    steps = max(1, order - 1)
+    asked_schema, answer_schema = "share int, block long, grams binary, counts binary", "block long, step int, share int, totals binary"
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def questions(block, wanted: np.ndarray, shares: int) -> pd.DataFrame:
+        grams, counts = np.unique(wanted, return_counts=True)
+        edges = np.array([(i << HASH_BITS) // shares for i in range(1, shares)], np.uint64)
+        cuts = [0, *np.searchsorted(grams, edges), len(grams)]
+        return pd.DataFrame([(i, block.block, _squeezed(np.diff(grams[a:b], prepend=np.uint64(0))), _squeezed(counts[a:b]))
+                             for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], columns=["share", "block", "grams", "counts"])
+
+    def ask_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block in batch.itertuples():
-                grams, counts = _distinct(block, order)
-                cuts = [0, *np.searchsorted(grams, edges), len(grams)]
-                yield pd.DataFrame([(i, block.block, _squeezed(np.diff(grams[a:b], prepend=np.uint64(0))), _squeezed(counts[a:b]))
-                                    for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], columns=["share", "block", "grams", "counts"])
-
-    def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        grams = [np.cumsum(_restored(g, np.uint64), dtype=np.uint64) for g in asked["grams"]]
-        _, which = np.unique(np.concatenate(grams), return_inverse=True)
-        counts = np.bincount(which, np.concatenate([_restored(c, np.int64) for c in asked["counts"]]))
-        answers = np.split(counts[which].astype(np.int64), np.cumsum([len(g) for g in grams])[:-1])
-        return pd.DataFrame({"block": asked["block"], "share": asked["share"], "totals": [_squeezed(a) for a in answers]})
+                yield questions(block, _counted(block, [], order)[1], shares * 2)
+
+    def ask_next(step: int):
+        def ask(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            return pd.concat([questions(block, _counted(block, _answers(answers, step), order)[1], shares) for block in blocks.itertuples()])
+        return ask
+
+    def answer(step: int):
+        def join(asked: pd.DataFrame) -> pd.DataFrame:
+            grams = [np.cumsum(_restored(g, np.uint64), dtype=np.uint64) for g in asked["grams"]]
+            which = np.unique(np.concatenate(grams), return_inverse=True)[1]
+            table = np.bincount(which, np.concatenate([_restored(c, np.int64) for c in asked["counts"]])).astype(np.int64)
+            found = np.split(table[which], np.cumsum([len(g) for g in grams])[:-1])
+            return pd.DataFrame({"block": asked["block"], "step": step, "share": asked["share"], "totals": [_squeezed(f) for f in found]})
+        return join
 
     def score(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out = [pd.DataFrame({"doc_id": [], "n_words": [], "log_score": []})]
         for block in blocks.itertuples():
-            grams, _ = _distinct(block, order)
-            totals = [_restored(t, np.int64) for t in answers.sort_values("share")["totals"]]
-            totals = np.concatenate(totals) if totals else np.empty(0, np.int64)
-            logs = np.zeros(0)
-            for n, (gram, enough) in enumerate(_grams(block.words, block.hashes, block.sizes, order)):
-                if n == 0:
-                    count = totals[np.searchsorted(grams, gram)]
-                    logs = np.log(count / total)
-                else:
-                    history, count = count, np.zeros(len(gram), np.int64)
-                    count[enough] = totals[np.searchsorted(grams, gram[enough])]
-                    seen = count >= MIN_COUNT
-                    before = np.maximum(np.concatenate([[1], history[:-1]])[:len(gram)], 1)
-                    logs = np.where(seen, np.log(np.maximum(count, 1) / before), logs + np.log(BACKOFF) * enough)
+            counts = _counted(block, _answers(answers, steps), order)[0][:order]
             sizes = np.asarray(block.sizes, np.int64)
-            sums = np.diff(np.concatenate([[0.0], np.cumsum(logs)])[np.concatenate([[0], np.cumsum(sizes)])])
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            place = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
+            logs = _word_logs(counts, [place >= n for n in range(order)], total)
+            sums = np.diff(np.concatenate([[0.0], np.cumsum(logs)])[ends])
             out.append(pd.DataFrame({"doc_id": list(block.doc_ids), "n_words": sizes, "log_score": np.where(sizes > 0, sums, 0.0)}))
-        return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "n_words": [], "log_score": []})
-
-    answers = (blocks.select("block", "sizes", "words", "hashes")
-               .mapInPandas(ask, "share int, block long, grams binary, counts binary")
-               .groupBy("share").applyInPandas(answer, "block long, share int, totals binary"))
+        return pd.concat(out[1:] or out)
+
+    shares = max(1, -(-total // SHARE_WORDS))
+    asked = blocks.select("block", "sizes", "words", "hashes").mapInPandas(ask_first, asked_schema)
+    answers = asked.groupBy("share").applyInPandas(answer(0), answer_schema)
+    for step in range(1, steps):
+        answers = answers.checkpoint()
+        asked = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(ask_next(step), asked_schema)
+        answers = answers.union(asked.groupBy("share").applyInPandas(answer(step), answer_schema))
     scored = (blocks.groupBy("block").cogroup(answers.groupBy("block"))
               .applyInPandas(score, "doc_id string, n_words long, log_score double"))
     return scored.withColumn("doc_id", F.col("doc_id").cast(id_type)).withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))

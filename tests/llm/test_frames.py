@@ -164,9 +164,10 @@ def test_language_is_learned(docs):
     assert all((r["lang_pred"] == "und") == (not (r["text"] or "").strip()) for r in found)
 
 
-def test_longer_histories_match_brute_force(docs, rows):
+@pytest.mark.parametrize("order", [3, 4])
+def test_longer_histories_match_brute_force(docs, rows, order):
     words = [(r[0], (r[1] or "").lower().split()) for r in rows]
-    counts = Counter(tuple(w[i:i + n]) for _, w in words for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    counts = Counter(tuple(w[i:i + n]) for _, w in words for n in range(1, order + 1) for i in range(len(w) - n + 1))
     total = sum(len(w) for _, w in words)
 
     def score(gram):
@@ -174,8 +175,8 @@ def test_longer_histories_match_brute_force(docs, rows):
             return math.log(counts[gram] / total)
         return math.log(counts[gram] / counts[gram[:-1]]) if counts[gram] >= 2 else math.log(0.4) + score(gram[1:])
 
-    want = sorted((str(i), len(w), round(sum(score(tuple(w[max(0, k - 2):k + 1])) for k in range(len(w))), 5)) for i, w in words)
-    got = lm_scores.score_documents(docs).collect()
+    want = sorted((str(i), len(w), round(sum(score(tuple(w[max(0, k + 1 - order):k + 1])) for k in range(len(w))), 5)) for i, w in words)
+    got = lm_scores.score_documents(docs, order=order).collect()
     assert sorted((str(r["doc_id"]), r["n_words"], round(r["log_score"], 5)) for r in got) == want
 
 
