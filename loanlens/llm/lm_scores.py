@@ -128,12 +128,15 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     Words are separated by white space and ASCII letters lower-cased. Null and empty texts have
     no words, a log_score of 0 and no perplexity. Repeated rows count, and are scored, each.
+
+    ``docs`` should be read from a stored table: when an executor is lost, its blocks are made
+    again and must hold the same documents.
     """
     id_type = docs.schema["doc_id"].dataType
     block_schema = BLOCK_SCHEMA.format(id="string")  # pandas would round large numbers beside a null
     blocks = (docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(_blocks, block_schema)
-              .withColumn("block", F.monotonically_increasing_id()).checkpoint())
-    total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda n, size: n + size))).first()[0] or 0
+              .withColumn("block", F.monotonically_increasing_id()).repartition("block"))  # one shuffle, read by every step
+    total = docs.agg(F.sum(F.regexp_count("text", F.lit(r"[^ \t\n\x0B\f\r]+")))).first()[0] or 0
     steps = max(1, order - 1)
     asked_schema, answer_schema = "share int, block long, grams binary, counts binary", "block long, step int, share int, totals binary"
 
@@ -176,10 +179,9 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
         return pd.concat(out[1:] or out)
 
     shares = max(1, -(-total // SHARE_WORDS))
-    asked = blocks.select("block", "sizes", "words", "hashes").mapInPandas(ask_first, asked_schema)
+    asked = blocks.mapInPandas(ask_first, asked_schema)  # all columns, or the shuffle would not be the same one
     answers = asked.groupBy("share").applyInPandas(answer(0), answer_schema)
     for step in range(1, steps):
-        answers = answers.checkpoint()
         asked = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(ask_next(step), asked_schema)
         answers = answers.union(asked.groupBy("share").applyInPandas(answer(step), answer_schema))
     scored = (blocks.groupBy("block").cogroup(answers.groupBy("block"))
