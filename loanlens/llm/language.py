@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.sources.tables import read_table
 
 BUCKETS = 1 << 14
-# Documents per language that the classifiers are learned from.
+# About so many documents per language are what the classifiers are learned from.
 SAMPLE_PER_LANGUAGE = 4_000
 SHARPNESS = 4.0
 AMBIGUOUS_BELOW = 0.6
@@ -91,14 +91,20 @@ def _sum_by_language(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"lang": list(sums), "counts": [x.tolist() for x in sums.values()]}, columns=["lang", "counts"])
 
 
+def sample(docs: DataFrame, per_language: int) -> DataFrame:
+    """lang and text of about ``per_language`` documents of each language, or all if it has fewer.
+
+    Of a larger language, the documents whose hash lies below the needed share are taken, so no
+    task has to see a whole language. Rows with a null text, language or doc_id are ignored."""
+    named = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang", "text")
+    sizes = named.groupBy("lang").agg(F.count("*").alias("documents"))  # as few rows as the model has languages
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    return named.join(F.broadcast(sizes), "lang").where(place * F.col("documents") < per_language).select("lang", "text")
+
+
 def learn(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
-    """Learn from at most ``per_language`` documents of each language in column lang, chosen by
-    hash. Rows with a null text, language or doc_id are ignored."""
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    named = docs.where("lang is not null and text is not null and doc_id is not null")
-    chosen = (named.select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash))
-              .where(F.col("place") <= per_language).select("doc_id").distinct())
-    sums = (named.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text").repartition(8)
+    """Learn from a ``sample`` of the documents of each language in column lang."""
+    sums = (sample(docs, per_language).repartition(8)
             .mapInPandas(_sum_by_language, "lang string, counts array<long>").collect())
     languages = sorted({r["lang"] for r in sums})
     counts = np.zeros((len(languages), BUCKETS))

@@ -164,6 +164,13 @@ def test_language_is_learned(docs):
     assert all((r["lang_pred"] == "und") == (not (r["text"] or "").strip()) for r in found)
 
 
+def test_language_sample_is_bounded_for_large_languages_only(spark):
+    docs = (spark.range(20_000).selectExpr("id as doc_id", "case when id % 100 = 0 then 'fr' when id % 100 = 1 then null else 'en' end as lang", "'x' as text")
+            .union(spark.createDataFrame([(None, "fr", "x"), (1, "fr", None)], "doc_id long, lang string, text string")))
+    taken = {r["lang"]: r["count"] for r in language.sample(docs, 1_000).groupBy("lang").count().collect()}
+    assert set(taken) == {"en", "fr"} and taken["fr"] == 200 and 850 < taken["en"] < 1_150
+
+
 @pytest.mark.parametrize("order", [3, 4])
 def test_longer_histories_match_brute_force(docs, rows, order):
     words = [(r[0], (r[1] or "").lower().split()) for r in rows]
