@@ -23,6 +23,7 @@ ROWS_PER_LIST = 1_000
 MAX_LISTS = 4_096
 LISTS_RECALL = 0.96      # share of the nearest that the probed lists must hold, measured on the sample
 BLOCK_ROWS = 20_000      # vectors of one list that are scanned in one task
+QUERY_ROWS = 20_000      # queries of one list that are searched in one task
 COLUMNS = 16             # dimensions per step of a scan
 DOUBT = 2.1              # the larger, the later a candidate is dropped
 
@@ -95,13 +96,14 @@ def scan(query: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, sample_vectors: int = SAMPLE_VECTORS,
-            rows_per_list: int = ROWS_PER_LIST, seed: int = 7) -> DataFrame:
+            rows_per_list: int = ROWS_PER_LIST, query_rows: int = QUERY_ROWS, seed: int = 7) -> DataFrame:
     """The ``k`` nearest found for each query: query_id, rank, vec_id, score (cosine).
 
     ``vectors`` and ``queries`` have vec_id and embedding; a query isn't its own neighbour.
     Ties go to the smaller vec_id. Equal vectors are searched once: only the k + 1 smallest ids
     of a group can ever be among the nearest, which is exact however large the group is. The
-    centroids are fitted on at most ``sample_vectors`` vectors; all vectors are indexed.
+    centroids are fitted on at most ``sample_vectors`` vectors; all vectors are indexed. Each task
+    searches a block of a list for about ``query_rows`` of the queries that probe it.
     """
     spark = vectors.sparkSession
     same = Window.partitionBy("embedding").orderBy("vec_id")
@@ -139,7 +141,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, sample_vectors:
     blocks = stored.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))  # a row per list
     stored = stored.join(blocks, "list").withColumn("block", F.pmod(F.hash("group"), "blocks"))
     wanted = groups.join(asked.select("group").distinct(), "group", "left_semi")
-    wanted = placed(wanted, probes).join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    wanted = placed(wanted, probes).checkpoint()
+    parts = wanted.groupBy("list").agg(F.ceil(F.count("*") / query_rows).cast("int").alias("parts"))  # a row per list
+    wanted = (wanted.join(parts, "list").withColumn("part", F.pmod(F.hash("group"), "parts"))
+              .join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    stored = stored.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
     def search(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -154,7 +160,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, sample_vectors:
                 found += zip([group] * len(at), ids[at], scores)
         return pd.DataFrame(found, columns=["asked", "group", "score"])
 
-    keys = ["list", "block"]
+    keys = ["list", "block", "part"]
     found = (stored.select(*keys, "group", "embedding").groupBy(*keys).cogroup(wanted.select(*keys, "group", "embedding").groupBy(*keys))
              .applyInPandas(search, f"asked {id_type}, group {id_type}, score double"))
     best = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")

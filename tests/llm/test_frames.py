@@ -212,6 +212,8 @@ def test_neighbours_on_odd_vectors(spark):
     odd = [(200, None), (201, []), (202, [0.0] * 8), (203, [float("nan")] + [1.0] * 7), (204, [None] + [1.0] * 7), (205, [1.0]), (None, [1.0] * 8)]
     frame = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>")
     got = neighbours.nearest(frame, frame.where("vec_id in (0, 7, 105, 202)")).orderBy("query_id", "rank").collect()
+    parted = neighbours.nearest(frame, frame.where("vec_id in (0, 7, 105, 202)"), query_rows=1).orderBy("query_id", "rank").collect()
+    assert parted == got
     rows = {i: np.array(v) / np.linalg.norm(v) for i, v in vectors}
     for query in (0, 7, 105):
         best = sorted((-round(float(rows[query] @ v), 12), i) for i, v in rows.items() if i != query)[:5]
