@@ -90,7 +90,8 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, segments: t
     table, probes = _lookups(distinct, "b", stored), _lookups(distinct, "a", asked)
     differ = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     same = (probes["segment"] == table["segment"]) & (probes["value"] == table["value"])
-    return probes.join(table, same & (F.col("a") < F.col("b")) & (differ <= max_bits)).select("a", "b")
+    # Spark's size estimate misses that each fingerprint becomes dozens of rows, so it would broadcast them.
+    return probes.join(table.hint("merge"), same & (F.col("a") < F.col("b")) & (differ <= max_bits)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -95,6 +95,12 @@ def test_near_fingerprints_find_every_pair(spark):
     assert got == want and want
 
 
+def test_fingerprint_lookups_are_shuffled_not_broadcast(spark):
+    pairs = simhash.near_fingerprints(spark.range(40).selectExpr("id as fingerprint"))
+    assert pairs.count() == len(pairs.collect()) > 0
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (102, 101), (7, 7), (200, 200), (None, 3), (5, 4)]
     got = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
