@@ -13,12 +13,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.llm.blocks import Blocks
 from loanlens.sources.tables import read_table
 
 # Letters that a written character may stand for.
@@ -36,8 +38,6 @@ _THRICE = re.compile(r"([^\W\d_])\1\1")
 _SPACED = re.compile(r"(?<!\S)\S(?:[ ._*-]\S){3,}(?!\S)")
 
 PREFIXES = (4, 5)
-# Labelled documents that the words are learned from.
-SAMPLE_DOCUMENTS = 20_000
 # Word forms that are kept: at least this toxic share, and this much evidence (in nats) that it
 # isn't chance; at most so many forms, those with most evidence first.
 MIN_SHARE, MIN_EVIDENCE, MAX_FORMS = 0.5, 14.0, 50_000
@@ -173,31 +173,53 @@ def toxicity(model: Model, text: Column) -> Column:
     return score(text)
 
 
-def fit_weights(features: np.ndarray, toxic: np.ndarray, ridge: float = 0.1, rounds: int = 25) -> np.ndarray:
-    """Logistic regression by Newton's method; the ridge keeps separable classes finite."""
-    weights = np.zeros(features.shape[1])
+def _slope_and_curve(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sums for one step of Newton's method: the curve's columns, then the slope."""
+    features, toxic = block[:, :-1], block[:, -1]
+    chance = 1 / (1 + np.exp(-features @ weights))
+    return np.column_stack([(features.T * (chance * (1 - chance))) @ features, features.T @ (toxic - chance)])
+
+
+def fit_weights(rows: Blocks, ridge: float = 0.1, rounds: int = 25) -> np.ndarray:
+    """Logistic regression by Newton's method over rows of features and label; the ridge keeps
+    separable classes finite."""
+    weights = np.zeros(N_FEATURES)
     for _ in range(rounds):
-        chance = 1 / (1 + np.exp(-features @ weights))
-        slope = features.T @ (toxic - chance) - ridge * weights
-        curve = (features.T * (chance * (1 - chance))) @ features + ridge * np.eye(len(weights))
-        weights = weights + np.clip(np.linalg.solve(curve, slope), -2, 2)
-    return weights
+        sums = rows.total(partial(_slope_and_curve, weights=weights))
+        step = np.clip(np.linalg.solve(sums[:, :-1] + ridge * np.eye(N_FEATURES), sums[:, -1] - ridge * weights), -2, 2)
+        weights = weights + step
+        if np.abs(step).max() < 1e-10:
+            break
+    rows.release()
+    return weights.round(8)  # the order in which blocks are added up doesn't show
+
+
+class _PlainForms(dict):
+    """The word without its edges and its forms, by written word; none unless it is all letters."""
+
+    def __missing__(self, written: str) -> tuple[str, list[str]]:
+        word = written.strip(_EDGES + "!")
+        self[written] = found = (word, word_forms(word)) if word.isalpha() else ("", [])
+        return found
 
 
 def _count_forms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents and toxic documents per word form, and letter trigrams, of each batch."""
     for batch in batches:
-        seen, toxic, grams = Counter(), Counter(), Counter()
+        plain = _PlainForms()
+        seen, toxic, words, grams = Counter(), Counter(), Counter(), Counter()
         for text, bad in zip(batch["text"], batch["toxic"]):
-            words = {w.strip(_EDGES + "!") for w in (text or "").lower().split()}
-            forms = {f for w in words if w.isalpha() for f in word_forms(w)}
+            found = [plain[w] for w in set((text or "").lower().split())]
+            forms = {f for _, own in found for f in own}
             seen.update(forms)
             if bad:
                 toxic.update(forms)
-            for word in words:
-                if word.isalpha():
-                    word = f"^^{word}$"
-                    grams.update(word[i:i + 3] for i in range(len(word) - 2))
+            words.update({word for word, _ in found})
+        del words[""]
+        for word, n in words.items():
+            word = f"^^{word}$"
+            for i in range(len(word) - 2):
+                grams[word[i:i + 3]] += n
         yield pd.DataFrame([("form", f, n, toxic[f]) for f, n in seen.items()]
                            + [("gram", g, n, 0) for g, n in grams.items()], columns=["kind", "key", "n", "toxic"])
 
@@ -227,18 +249,17 @@ def _telling(counts: DataFrame, rate: float) -> DataFrame:
             .orderBy(F.desc("evidence"), "key").limit(MAX_FORMS))
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> Model:
-    """Learn toxic word forms and letter trigrams from at most ``max_documents`` labelled
-    documents, chosen by hash. Null labels are ignored; without labels nothing is toxic.
+def learn(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn toxic word forms, letter trigrams and weights from all labelled documents. Null labels
+    are ignored; without labels nothing is toxic.
 
     A form must be telling twice: by the documents that hold it, and by the different words
     that stand around it, so that a passage copied into many toxic documents proves nothing.
     """
-    labels = (labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
+    labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
     total = labels.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     rate = (total["toxic"] + 0.5) / (total["n"] + 1)
-    sample = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "toxic")
+    sample = docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
 
     counts = (sample.mapInPandas(_count_forms, "kind string, key string, n long, toxic long")
               .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")))
@@ -259,10 +280,12 @@ def learn(docs: DataFrame, labels: DataFrame, max_documents: int = SAMPLE_DOCUME
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = _WordScores(model)
         for batch in batches:
-            yield pd.DataFrame({"x": [list(text_features(t, words)) for t in batch["text"]], "toxic": batch["toxic"]})
+            found = np.array([text_features(t, words) for t in batch["text"]]).reshape(-1, N_FEATURES)
+            yield pd.DataFrame(np.column_stack([found, batch["toxic"]]), columns=names)
 
-    known = sample.mapInPandas(features, "x array<double>, toxic int").toPandas()
-    return replace(model, weights=fit_weights(np.array(known["x"].tolist()).reshape(-1, N_FEATURES), known["toxic"].to_numpy(float)))
+    names = [*(f"x{i}" for i in range(N_FEATURES)), "toxic"]
+    known = sample.mapInPandas(features, ", ".join(f"{name} double" for name in names))
+    return replace(model, weights=fit_weights(Blocks(known)))
 
 
 def keep_clean(docs: DataFrame, labels: DataFrame, toxic_from: float = TOXIC_FROM) -> DataFrame:

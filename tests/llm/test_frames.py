@@ -163,6 +163,19 @@ def test_toxic_words_are_learned(spark):
     assert min(scores[:2]) > 0.5 and max(scores[2:]) < 0.3
 
 
+def test_every_labelled_document_is_learned_from(spark):
+    docs = spark.range(24_000).selectExpr("id as doc_id", "'plain words' as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 9 = 0 as int) as toxic")
+    assert toxicity.learn(docs, labels).grams["^^p"] == 24_000
+    # A tenth of the documents with symbols is good, and so are all others.
+    texts = docs.selectExpr("doc_id", "if(doc_id % 4 = 0, 'a # b', 'a b') as text")
+    labels = docs.selectExpr("doc_id", "if(doc_id % 4 = 0 and doc_id % 40 > 0, 0, 1) as quality")
+    trees = quality.learn(texts, labels)
+    risks = trees.risk(np.array([quality.text_statistics(t)[len(quality.STATISTICS):] for t in ("a # b", "a b")]))
+    assert abs(risks[0] - 0.9) < 0.01 and risks[1] < 0.01
+    assert math.isclose(trees.base, math.log(5400.5 / 18600.5), rel_tol=1e-9)
+
+
 def test_language_is_learned(docs):
     model = language.learn(docs)
     assert model.languages == ["en"]
