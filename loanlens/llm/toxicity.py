@@ -65,6 +65,8 @@ class Model:
 def disguised(text: str) -> bool:
     """Whether a text may hide a word: a letter with a lookalike or separator somewhere after it or a
     lookalike before it, or a letter written three times."""
+    if text.isalpha():
+        return bool(_THRICE.search(text))
     letter = _LETTER.search(text)
     if not letter:
         return False
@@ -112,7 +114,7 @@ def restore(token: str, model: Model, parts: bool = False) -> str:
 
 def word_forms(word: str) -> list[str]:
     """The word in full and its beginnings."""
-    return [word + "$", *(word[:n] for n in PREFIXES if len(word) >= n)]
+    return [word + "$"] + [word[:n] for n in PREFIXES if len(word) >= n]
 
 
 class _WordScores(dict):
@@ -125,7 +127,8 @@ class _WordScores(dict):
 
     def __missing__(self, written: str) -> float:
         word = written.strip(_EDGES + "!")
-        share = max((self.model.forms.get(f, 0.0) for f in word_forms(word)), default=0.0)
+        forms = self.model.forms
+        share = max([forms[f] for f in word_forms(word) if f in forms], default=0.0)
         if not share and disguised(core := written.lstrip(_EDGES).rstrip(_EDGES + "!")):
             share = max(self.model.forms.get(f, 0.0) for f in word_forms(restore(core, self.model)))
         if len(self) < 300_000:
@@ -159,6 +162,18 @@ def text_features(text: str | None, words: _WordScores) -> tuple:
     return 1.0, max(odds, default=0.0), math.log1p(sum(max(0.0, x) for x in odds)), math.log1p(len(odds)), float(bool(odds))
 
 
+def _features(model: Model, text: Column) -> Column:
+    """The features of each whole text, as an array."""
+
+    @F.pandas_udf("array<double>")
+    def features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        words = _WordScores(model)
+        for batch in texts:
+            yield pd.Series([text_features(t, words) for t in batch], dtype=object)
+
+    return features(text)
+
+
 def toxicity(model: Model, text: Column) -> Column:
     """Score from 0 to 1 for each whole text. Null and empty texts score like texts without any
     toxic word."""
@@ -220,23 +235,43 @@ def _count_forms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             word = f"^^{word}$"
             for i in range(len(word) - 2):
                 grams[word[i:i + 3]] += n
-        yield pd.DataFrame([("form", f, n, toxic[f]) for f, n in seen.items()]
-                           + [("gram", g, n, 0) for g, n in grams.items()], columns=["kind", "key", "n", "toxic"])
+        yield pd.DataFrame([(f, n, toxic[f], 0) for f, n in seen.items()]
+                           + [(g, 0, 0, n) for g, n in grams.items()], columns=["key", "n", "toxic", "words"])
+
+
+class _FormsAmong(dict):
+    """Which of some forms a word has, by written word."""
+
+    def __init__(self, forms: set[str]):
+        super().__init__()
+        self.forms = forms
 
+    def __missing__(self, written: str) -> list[str]:
+        self[written] = found = [f for f in word_forms(written.strip(_EDGES + "!")) if f in self.forms]
+        return found
+
+
+def text_contexts(text: str | None, among: _FormsAmong) -> list[str]:
+    """Each form that a text holds with the words before and after it, parted by spaces."""
+    words = ["", *(text or "").lower().split(), ""]
+    found = set()
+    for i, own in enumerate(map(among.__getitem__, words)):
+        if own:
+            before, after = words[i - 1].strip(_EDGES + "!"), words[i + 1].strip(_EDGES + "!")
+            found.update(f"{form} {before} {after}" for form in own)
+    return list(found)
 
-def _contexts(forms: set[str]):
-    """Occurrences of ``forms`` with the words around them."""
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = set()
-            for text, bad in zip(batch["text"], batch["toxic"]):
-                words = ["", *(w.strip(_EDGES + "!") for w in (text or "").lower().split()), ""]
-                for before, word, after in zip(words, words[1:], words[2:]):
-                    found.update((f, before + " " + after, bad) for f in word_forms(word) if f in forms)
-            yield pd.DataFrame(list(found), columns=["key", "context", "toxic"])
+def _contexts(forms: set[str], text: Column) -> Column:
+    """Occurrences of ``forms`` in each whole text, with the words around them."""
+
+    @F.pandas_udf("array<string>")
+    def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            among = _FormsAmong(forms)
+            yield pd.Series([text_contexts(t, among) for t in batch], dtype=object)
 
-    return find
+    return find(text)
 
 
 def _telling(counts: DataFrame, rate: float) -> DataFrame:
@@ -255,37 +290,38 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
 
     A form must be telling twice: by the documents that hold it, and by the different words
     that stand around it, so that a passage copied into many toxic documents proves nothing.
+
+    Only the first count needs texts and labels side by side: it shuffles the texts once. Later
+    steps join labels to what they found in the texts, which is far smaller.
     """
     labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
     total = labels.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     rate = (total["toxic"] + 0.5) / (total["n"] + 1)
-    sample = docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
 
-    counts = (sample.mapInPandas(_count_forms, "kind string, key string, n long, toxic long")
-              .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")))
-    forms = _telling(counts.where("kind = 'form'"), rate).drop("evidence")
-    grams = counts.where("kind = 'gram'").orderBy(F.desc("n"), "key").limit(MAX_FORMS)
+    # Merged at any number of labels, so that the cost of this step follows the texts.
+    counts = (docs.select("doc_id", "text").join(labels.hint("merge"), "doc_id").select("text", "toxic")
+              .mapInPandas(_count_forms, "key string, n long, toxic long, words long")
+              .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "toxic", "words")]))
+    # Both parts have all columns and filter by sums alone, so that Spark counts once for both.
+    forms = _telling(counts, rate).drop("evidence").withColumn("kind", F.lit("form"))
+    grams = counts.where("words > 0").orderBy(F.desc("words"), "key").limit(MAX_FORMS).withColumn("kind", F.lit("gram"))
     rows = forms.union(grams).collect()
-    grams = {r["key"]: r["n"] for r in rows if r["kind"] == "gram"}
+    grams = {r["key"]: r["words"] for r in rows if r["kind"] == "gram"}
+    unweighted = np.array([-3.0, 0, 0, 0, 0])
+    if not total["toxic"]:
+        return Model({}, grams, unweighted)
 
-    contexts = (sample.mapInPandas(_contexts({r["key"] for r in rows if r["kind"] == "form"}), "key string, context string, toxic int")
-                .groupBy("key", "context").agg(F.max("toxic").alias("toxic"))
-                .groupBy("key").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")))
+    found = docs.select("doc_id", _contexts({r["key"] for r in rows if r["kind"] == "form"}, F.col("text")).alias("found"))
+    # For explode(), Spark would search texts once more, to leave out those without any context.
+    contexts = (found.select("doc_id", F.explode_outer("found").alias("context")).where("context is not null").join(labels, "doc_id")
+                .groupBy("context").agg(F.max("toxic").alias("toxic"))
+                .groupBy(F.substring_index("context", " ", 1).alias("key")).agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")))
     varied = {r["key"] for r in _telling(contexts, rate).collect()}
     forms = {r["key"]: (r["toxic"] + rate) / (r["n"] + 1) for r in rows if r["key"] in varied and r["kind"] == "form"}
-    model = Model(forms, grams, np.array([-3.0, 0, 0, 0, 0]))
-    if not total["toxic"]:
-        return model
-
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _WordScores(model)
-        for batch in batches:
-            found = np.array([text_features(t, words) for t in batch["text"]]).reshape(-1, N_FEATURES)
-            yield pd.DataFrame(np.column_stack([found, batch["toxic"]]), columns=names)
+    model = Model(forms, grams, unweighted)
 
-    names = [*(f"x{i}" for i in range(N_FEATURES)), "toxic"]
-    known = sample.mapInPandas(features, ", ".join(f"{name} double" for name in names))
-    return replace(model, weights=fit_weights(Blocks(known)))
+    known = docs.select("doc_id", _features(model, F.col("text")).alias("x")).join(labels, "doc_id")
+    return replace(model, weights=fit_weights(Blocks(known.select(*[F.col("x")[i].alias(f"x{i}") for i in range(N_FEATURES)], "toxic"))))
 
 
 def keep_clean(docs: DataFrame, labels: DataFrame, toxic_from: float = TOXIC_FROM) -> DataFrame:

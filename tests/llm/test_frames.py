@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -163,6 +164,40 @@ def test_toxic_words_are_learned(spark):
     assert min(scores[:2]) > 0.5 and max(scores[2:]) < 0.3
 
 
+def test_toxicity_learns_with_one_shuffle_of_texts(spark, monkeypatch, capsys):
+    def fit(rows):
+        rows.explain("formatted")
+        return rows.rdd.map(lambda r: [*r]).collect()
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def as_read(text):
+        read.add(1)
+        return text
+
+    docs = spark.createDataFrame([(i, f"some{i} words" + " badword" * (i % 4 == 0)) for i in range(200)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 4 = 0 as int) as toxic")
+    monkeypatch.setattr(toxicity, "Blocks", fit)
+    monkeypatch.setattr(toxicity, "fit_weights", np.array)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        known = toxicity.learn(docs.withColumn("text", as_read("text")), labels).weights
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert known.shape == (200, toxicity.N_FEATURES + 1) and known[:, -1].sum() == 50
+    # Texts are read to count forms, to find contexts and to measure features; only the first joins them to labels.
+    assert read.value == 3 * 200
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
+def test_contexts_of_forms():
+    among = toxicity._FormsAmong({"bad$", "badw"})
+    assert sorted(toxicity.text_contexts("Bad, (badword) bad\nBAD!", among)) == ["bad$  badword", "bad$ bad ", "bad$ badword bad", "badw bad bad"]
+    assert toxicity.text_contexts(None, among) == toxicity.text_contexts("all is well", among) == []
+
+
 def test_every_labelled_document_is_learned_from(spark):
     docs = spark.range(24_000).selectExpr("id as doc_id", "'plain words' as text")
     labels = docs.selectExpr("doc_id", "cast(doc_id % 9 = 0 as int) as toxic")
