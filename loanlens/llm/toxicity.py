@@ -42,6 +42,8 @@ PREFIXES = (4, 5)
 # isn't chance; at most so many forms, those with most evidence first.
 MIN_SHARE, MIN_EVIDENCE, MAX_FORMS = 0.5, 14.0, 50_000
 TOXIC_FROM = 0.3
+# Written words whose meaning a task remembers, so that its memory has a bound.
+MAX_REMEMBERED = 300_000
 N_FEATURES = 5
 
 
@@ -131,7 +133,7 @@ class _WordScores(dict):
         share = max([forms[f] for f in word_forms(word) if f in forms], default=0.0)
         if not share and disguised(core := written.lstrip(_EDGES).rstrip(_EDGES + "!")):
             share = max(self.model.forms.get(f, 0.0) for f in word_forms(restore(core, self.model)))
-        if len(self) < 300_000:
+        if len(self) < MAX_REMEMBERED:
             self[written] = share
         return share
 
@@ -246,8 +248,10 @@ class _FormsAmong(dict):
         super().__init__()
         self.forms = forms
 
-    def __missing__(self, written: str) -> list[str]:
-        self[written] = found = [f for f in word_forms(written.strip(_EDGES + "!")) if f in self.forms]
+    def __missing__(self, written: str) -> tuple[str, ...]:
+        found = tuple([f for f in word_forms(written.strip(_EDGES + "!")) if f in self.forms])
+        if len(self) < MAX_REMEMBERED:
+            self[written] = found
         return found
 
 
