@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,11 +32,16 @@ SEPARATORS = " .-_*'~/,"
 LOOKALIKE_COST, REPEAT_COST, SEPARATOR_COST, OTHER_COST = 0.5, 0.3, 0.3, 12.0
 
 _EDGES = ".,;:?\"'()[]{}<>*%#&=~`/\\-_…»«“”‘’"
+_ENDS = _EDGES + "!"
 _LETTER = re.compile(r"[^\W\d_]")
 _AFTER_LETTER = re.compile(r"[ \d@$!|+(€.\-_*'~/,]")
 _BEFORE_LETTER = re.compile(r"[\d@$!|+(€]")
 _THRICE = re.compile(r"([^\W\d_])\1\1")
+# The same for words that are all letters, and faster.
+_SAME_THRICE = re.compile(r"(.)\1\1")
 _SPACED = re.compile(r"(?<!\S)\S(?:[ ._*-]\S){3,}(?!\S)")
+# Part of every match of _SPACED, and faster to rule out.
+_PARTED = re.compile(r"[ ._*-]\S[ ._*-]\S[ ._*-]\S")
 
 PREFIXES = (4, 5)
 # Word forms that are kept: at least this toxic share, and this much evidence (in nats) that it
@@ -68,7 +74,7 @@ def disguised(text: str) -> bool:
     """Whether a text may hide a word: a letter with a lookalike or separator somewhere after it or a
     lookalike before it, or a letter written three times."""
     if text.isalpha():
-        return bool(_THRICE.search(text))
+        return bool(_SAME_THRICE.search(text))
     letter = _LETTER.search(text)
     if not letter:
         return False
@@ -119,22 +125,47 @@ def word_forms(word: str) -> list[str]:
     return [word + "$"] + [word[:n] for n in PREFIXES if len(word) >= n]
 
 
-class _WordScores(dict):
+class _ByWord(dict):
+    """What some word forms say about written words. Most words have none of the forms; they are
+    remembered apart, so that a text's words are freed of them at once."""
+
+    def __init__(self, forms: Iterable[str]):
+        super().__init__()
+        self.without: set[str] = set()
+        self.heads = {form.rstrip("$")[:PREFIXES[0]] for form in forms}
+
+    def look_up(self, written: str):
+        raise NotImplementedError
+
+    def __missing__(self, written: str):
+        found = self.look_up(written)
+        if len(self) + len(self.without) < MAX_REMEMBERED:
+            if found:
+                self[written] = found
+            else:
+                self.without.add(written)
+        return found
+
+    def among(self, words: set[str]) -> dict:
+        """Those of the words that have a form, with what it says."""
+        return {word: found for word in words - self.without if (found := self[word])}
+
+
+class _WordScores(_ByWord):
     """Toxic share by written word; plain words and disguised ones alike."""
 
     def __init__(self, model: Model):
-        super().__init__()
+        super().__init__(model.forms)
         self.model = model
         self.longest = max(map(len, model.forms), default=0)
 
-    def __missing__(self, written: str) -> float:
-        word = written.strip(_EDGES + "!")
+    def look_up(self, written: str) -> float:
+        core = written.lstrip(_EDGES).rstrip(_ENDS)
+        word = core.lstrip(_ENDS)
         forms = self.model.forms
-        share = max([forms[f] for f in word_forms(word) if f in forms], default=0.0)
-        if not share and disguised(core := written.lstrip(_EDGES).rstrip(_EDGES + "!")):
-            share = max(self.model.forms.get(f, 0.0) for f in word_forms(restore(core, self.model)))
-        if len(self) < MAX_REMEMBERED:
-            self[written] = share
+        share = max([forms[f] for f in word_forms(word) if f in forms], default=0.0) if word[:PREFIXES[0]] in self.heads else 0.0
+        if not share and disguised(core):
+            share = max(forms.get(f, 0.0) for f in word_forms(restore(core, self.model)))
         return share
 
     def spelled_out(self, run: str) -> list[float]:
@@ -159,9 +190,12 @@ class _WordScores(dict):
 def text_features(text: str | None, words: _WordScores) -> tuple:
     """What a text's distinct toxic words say: the strongest, their sum, and how many there are."""
     text = (text or "").lower()
-    shares = [*map(words.__getitem__, set(text.split())), *(s for m in _SPACED.finditer(text) for s in words.spelled_out(m[0]))]
+    shares = [*words.among(set(text.split())).values()]
+    if _PARTED.search(text):
+        shares += [s for m in _SPACED.finditer(text) for s in words.spelled_out(m[0])]
     odds = [math.log(share / (1 - share)) for share in shares if share]
-    return 1.0, max(odds, default=0.0), math.log1p(sum(max(0.0, x) for x in odds)), math.log1p(len(odds)), float(bool(odds))
+    # The exact sum doesn't depend on the order of the words.
+    return 1.0, max(odds, default=0.0), math.log1p(math.fsum(max(0.0, x) for x in odds)), math.log1p(len(odds)), float(bool(odds))
 
 
 def _features(model: Model, text: Column) -> Column:
@@ -211,58 +245,63 @@ def fit_weights(rows: Blocks, ridge: float = 0.1, rounds: int = 25) -> np.ndarra
     return weights.round(8)  # the order in which blocks are added up doesn't show
 
 
-class _PlainForms(dict):
-    """The word without its edges and its forms, by written word; none unless it is all letters."""
-
-    def __missing__(self, written: str) -> tuple[str, list[str]]:
-        word = written.strip(_EDGES + "!")
-        self[written] = found = (word, word_forms(word)) if word.isalpha() else ("", [])
-        return found
+def _count_trigrams(words: list[str], n: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Letter trigrams of words that end in "$", and how often they occur if each word does ``n`` times."""
+    letters = np.frombuffer("".join([f"^^{word}" for word in words]).encode("utf-32-le"), np.uint32).astype(np.int64)
+    n = np.repeat(n, [len(word) + 2 for word in words])
+    inside = (letters[:-2] != ord("$")) & (letters[1:-1] != ord("$"))
+    # A letter takes 21 bits at most.
+    codes, grams = pd.factorize((letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:])[inside])
+    return ["".join(chr(gram >> bits & 0x1FFFFF) for bits in (42, 21, 0)) for gram in grams.tolist()], \
+        np.bincount(codes, n[:-2][inside], len(grams)).astype(np.int64)
 
 
 def _count_forms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Documents and toxic documents per word form, and letter trigrams, of each batch."""
+    """Documents and toxic documents per word form, and letter trigrams, of each batch. Only words
+    that are all letters without their edges have forms here."""
     for batch in batches:
-        plain = _PlainForms()
-        seen, toxic, words, grams = Counter(), Counter(), Counter(), Counter()
-        for text, bad in zip(batch["text"], batch["toxic"]):
-            found = [plain[w] for w in set((text or "").lower().split())]
-            forms = {f for _, own in found for f in own}
-            seen.update(forms)
+        # Words and forms are numbered as they turn up; form 0 is that of no word.
+        written, forms = defaultdict(count().__next__), defaultdict(count().__next__)
+        texts = [np.fromiter(map(written.__getitem__, set((text or "").lower().split())), np.int64) for text in batch["text"]]
+        none = forms["$"]
+        words = [word if (word := w.strip(_ENDS)).isalpha() else "" for w in written]
+        # What word_forms() gives, for all words at once.
+        own = np.array([[forms[w + "$"] for w in words],
+                        *([forms[w[:n]] if len(w) >= n else none for w in words] for n in PREFIXES)], np.int64)
+        seen, toxic = np.zeros((2, len(forms)), np.int64)
+        for text, bad in zip(texts, batch["toxic"]):
+            found = own[:, text]
+            seen[found] += 1  # once, however many words of the text have the form
             if bad:
-                toxic.update(forms)
-            words.update({word for word, _ in found})
-        del words[""]
-        for word, n in words.items():
-            word = f"^^{word}$"
-            for i in range(len(word) - 2):
-                grams[word[i:i + 3]] += n
-        yield pd.DataFrame([(f, n, toxic[f], 0) for f, n in seen.items()]
-                           + [(g, 0, 0, n) for g, n in grams.items()], columns=["key", "n", "toxic", "words"])
-
-
-class _FormsAmong(dict):
+                toxic[found] += 1
+        keys = list(forms)
+        whole = [i for i, form in enumerate(keys) if i and form[-1] == "$"]
+        grams, n = _count_trigrams([keys[i] for i in whole], seen[whole])
+        yield pd.DataFrame({"key": keys[1:], "n": seen[1:], "toxic": toxic[1:], "words": 0})
+        yield pd.DataFrame({"key": grams, "n": 0, "toxic": 0, "words": n})
+
+
+class _FormsAmong(_ByWord):
     """Which of some forms a word has, by written word."""
 
     def __init__(self, forms: set[str]):
-        super().__init__()
+        super().__init__(forms)
         self.forms = forms
 
-    def __missing__(self, written: str) -> tuple[str, ...]:
-        found = tuple([f for f in word_forms(written.strip(_EDGES + "!")) if f in self.forms])
-        if len(self) < MAX_REMEMBERED:
-            self[written] = found
-        return found
+    def look_up(self, written: str) -> tuple[str, ...]:
+        word = written.strip(_ENDS)
+        return tuple([f for f in word_forms(word) if f in self.forms]) if word[:PREFIXES[0]] in self.heads else ()
 
 
 def text_contexts(text: str | None, among: _FormsAmong) -> list[str]:
     """Each form that a text holds with the words before and after it, parted by spaces."""
     words = ["", *(text or "").lower().split(), ""]
+    forms = among.among(set(words))
     found = set()
-    for i, own in enumerate(map(among.__getitem__, words)):
-        if own:
-            before, after = words[i - 1].strip(_EDGES + "!"), words[i + 1].strip(_EDGES + "!")
-            found.update(f"{form} {before} {after}" for form in own)
+    for i, word in enumerate(words if forms else []):
+        if word in forms:
+            before, after = words[i - 1].strip(_ENDS), words[i + 1].strip(_ENDS)
+            found.update(f"{form} {before} {after}" for form in forms[word])
     return list(found)
 
 
