Performance stream (performance_stream_append): a first load is neither cached nor sampled

Symptom: loading 1.3 million monthly rows took 1109 seconds of JVM CPU a GB, most of it before anything was written.
Evidence: dropDuplicates ran each of some thirty columns through two sort aggregates, and range partitioning needed a cached copy of the whole batch to sample it.
Fix: repeated loan months are dropped by row number, and a rebalance by month replaces range partitioning. A batch is cached only if there is a table to compare it with.
Effect: at 1 GB of input CPU 897 -> 371 s, shuffle 1.78 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 0.56 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2810 -> 1774 s, shuffle 10.57 -> 8.87 GB, spill 3.44 -> 3.44 GB, read 24.73 -> 3.33 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 694 -> 530 s, shuffle 1.78 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 0.56 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -16,7 +16,7 @@ kept, so memory does not grow with the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,19 +37,27 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(path)
 
 
+def one_per_key(rows: DataFrame) -> DataFrame:
+    """One of the rows of each loan month. Numbering passes whole rows on; ``dropDuplicates``
+    would aggregate every column on its own, which costs far more for rows this wide."""
+    same_key = Window.partitionBy(*KEYS).orderBy(MONTH)
+    return rows.withColumn("copy", F.row_number().over(same_key)).where("copy = 1").drop("copy")
+
+
 def append_new(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Add the batch's loan months that the table at ``path`` lacks. The batch is read once and
-    kept for its later steps."""
-    rows = with_month_key(batch).dropDuplicates(KEYS).persist()
+    """Add the batch's loan months that the table at ``path`` lacks. The batch is read once; it is
+    kept for a second step only where there is a table to compare it with."""
+    new = rows = one_per_key(with_month_key(batch))
     try:
-        new = rows
         if storage.exists(spark, path):
+            rows.persist()
             # The months of one batch: a handful of values, bounded by the calendar.
             months = [r[0] for r in rows.select("yyyymm").distinct().collect()]
             stored = read_table(spark, path).where(F.col("yyyymm").isin(months)).select(*KEYS)
             new = rows.join(stored, KEYS, "left_anti")
-        # Range partitioning on (month, loan) spreads a large month over many write tasks.
-        (new.repartitionByRange("yyyymm", "loan_sequence_number")
+        # Rebalancing keeps a month's rows in few files and splits a large month over many tasks.
+        # Range partitioning would compute all rows once more to sample them.
+        (new.hint("rebalance", "yyyymm")
          .sortWithinPartitions("yyyymm", MONTH, "loan_sequence_number")
          .write.mode("append").partitionBy("yyyymm").parquet(path))
     finally:

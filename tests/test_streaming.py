@@ -103,6 +103,37 @@ def test_performance_stream_restart_and_redelivery(spark, sf_small, scratch):
     assert dict(table.dtypes)["yyyymm"] == "string"
 
 
+def test_performance_first_load_is_not_cached(spark, sf_small, scratch, monkeypatch):
+    perf = spark.read.parquet(table_path(sf_small, "loan_performance"))
+    path = os.path.join(scratch, "table")
+
+    def refuse(*_):
+        raise AssertionError("a first load can hold the whole history")
+
+    monkeypatch.setattr(type(perf), "persist", refuse)
+    monkeypatch.setattr(type(perf), "cache", refuse)
+    performance_append.append_new(spark, perf, path)
+    keys = ["loan_sequence_number", "monthly_reporting_period"]
+    assert performance_append.read_table(spark, path).count() == perf.select(*keys).distinct().count()
+
+
+def test_performance_append_keeps_one_whole_row_of_each_loan_month(spark, scratch):
+    # Made up for this test: repeated keys, with and without nulls, whose other values differ.
+    month = dt.date(2024, 5, 1)
+    keys = [("A", month), ("A", month), ("A", None), ("A", None), (None, month), (None, month), (None, None), ("B", month)]
+    schema = performance_append.PERFORMANCE_SCHEMA
+    rows = [dict.fromkeys(schema.names) | {"loan_sequence_number": loan, "monthly_reporting_period": period, "loan_age": i, "estimated_ltv": i}
+            for i, (loan, period) in enumerate(keys)]
+    path = os.path.join(scratch, "table")
+    performance_append.append_new(spark, spark.createDataFrame([tuple(r.values()) for r in rows], schema), path)
+    got = performance_append.read_table(spark, path).collect()
+    assert sorted(map(str, {(r["loan_sequence_number"], r["monthly_reporting_period"]) for r in got})) == sorted(map(str, set(keys)))
+    assert len(got) == len(set(keys))
+    for r in got:
+        assert r["loan_age"] == r["estimated_ltv"]
+        assert keys[r["loan_age"]] == (r["loan_sequence_number"], r["monthly_reporting_period"])
+
+
 def test_card_spend_compaction_keeps_totals(spark, sf_small, scratch):
     feed = spark.read.parquet(table_path(sf_small, "card_txns"))
     source, state = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
