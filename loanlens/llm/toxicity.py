Toxicity (op8_toxicity): only texts that may have a label are shuffled and searched

Symptom: scoring 0.51 GB of documents wrote 582 MB of shuffle and read 721 MB.
Evidence: learning shuffled the texts of 192,000 documents to join them to labels, though 77,000 of them had one, and later searched all 256,000 for contexts and features.
Fix: hashed ids of labelled documents are marked in 8 MB of bits, which are broadcast and rule out most other documents before the shuffle and the searches. Joins to the labels still decide.
Effect: at 0.6 GB of input CPU 758 -> 562 s, shuffle 0.60 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.43 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 153 -> 118 MB; at 6 GB of input CPU 4917 -> 3545 s, shuffle 5.94 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 24.26 -> 24.27 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 186 -> 239 MB; with hot keys, at 0.6 GB of input CPU 424 -> 367 s, shuffle 0.19 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 106 -> 105 MB.

@@ -50,6 +50,8 @@ MIN_SHARE, MIN_EVIDENCE, MAX_FORMS = 0.5, 14.0, 50_000
 TOXIC_FROM = 0.3
 # Written words whose meaning a task remembers, so that its memory has a bound.
 MAX_REMEMBERED = 300_000
+# Bits that mark the ids of labelled documents: 8 MB, however many labels there are.
+LABEL_BITS = 1 << 26
 N_FEATURES = 5
 
 
@@ -327,6 +329,21 @@ def _telling(counts: DataFrame, rate: float) -> DataFrame:
             .orderBy(F.desc("evidence"), "key").limit(MAX_FORMS))
 
 
+def _may_have_label(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents whose doc_id is among those of the labels, and few others.
+
+    A bit for each hashed id says so, and all bits are small enough to broadcast. The more labels
+    there are, the more other documents pass, so a join must still follow.
+    """
+    spot = F.xxhash64(F.col("doc_id").cast("string")).bitwiseAND(LABEL_BITS - 1)
+    bit = F.bitmap_bit_position(spot)
+    marks = (labels.groupBy(F.bitmap_bucket_number(spot).alias("bucket"))
+             .agg(F.bitmap_construct_agg(bit).alias("bitmap")).checkpoint())
+    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (F.bitmap_bucket_number(spot) == F.col("bucket")) & (F.getbit(byte, bit % 8) == 1)
+    return docs.join(F.broadcast(marks), marked, "left_semi")
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn toxic word forms, letter trigrams and weights from all labelled documents. Null labels
     are ignored; without labels nothing is toxic.
@@ -334,15 +351,16 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     A form must be telling twice: by the documents that hold it, and by the different words
     that stand around it, so that a passage copied into many toxic documents proves nothing.
 
-    Only the first count needs texts and labels side by side: it shuffles the texts once. Later
-    steps join labels to what they found in the texts, which is far smaller.
+    Only the first count needs texts and labels side by side: it shuffles the labelled texts once.
+    Later steps join labels to what they found in the texts, which is far smaller.
     """
     labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
+    docs = _may_have_label(docs.select("doc_id", "text"), labels)
     total = labels.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     rate = (total["toxic"] + 0.5) / (total["n"] + 1)
 
     # Merged at any number of labels, so that the cost of this step follows the texts.
-    counts = (docs.select("doc_id", "text").join(labels.hint("merge"), "doc_id").select("text", "toxic")
+    counts = (docs.join(labels.hint("merge"), "doc_id").select("text", "toxic")
               .mapInPandas(_count_forms, "key string, n long, toxic long, words long")
               .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "toxic", "words")]))
     # Both parts have all columns and filter by sums alone, so that Spark counts once for both.

@@ -192,6 +192,30 @@ def test_toxicity_learns_with_one_shuffle_of_texts(spark, monkeypatch, capsys):
     assert shuffled and not any("text#" in columns for columns in shuffled)
 
 
+def test_toxicity_reads_few_texts_without_a_label(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def as_read(text):
+        read.add(1)
+        return text
+
+    docs = spark.createDataFrame([(f"d{i}", "some words" + " badword" * (i % 2)) for i in range(3000)], "doc_id string, text string")
+    labels = docs.where("doc_id like '%00'").selectExpr("doc_id", "cast(doc_id like '%500' as int) as toxic")
+    model = toxicity.learn(docs.withColumn("text", as_read("text")), labels)
+    assert model.grams["^^s"] == labels.count() == 29
+    assert read.value < 3 * 100
+
+
+def test_labelled_documents_pass_whatever_their_ids(spark):
+    ids = [None, "", " ", "a", "a", "ä", "0", "-1", *map(str, range(5000))]
+    docs = spark.createDataFrame([(i, None) for i in ids], "doc_id string, text string")
+    assert toxicity._may_have_label(docs, docs.where("doc_id is not null")).count() == len(ids) - 1
+    assert toxicity._may_have_label(docs, docs.limit(0)).count() == 0
+    numbers = docs.selectExpr("try_cast(doc_id as long) as doc_id", "text").where("doc_id is not null")
+    assert toxicity._may_have_label(numbers, numbers.selectExpr("cast(doc_id as int) as doc_id")).count() == numbers.count()
+
+
 def test_contexts_of_forms():
     among = toxicity._FormsAmong({"bad$", "badw"})
     assert sorted(toxicity.text_contexts("Bad, (badword) bad\nBAD!", among)) == ["bad$  badword", "bad$ bad ", "bad$ badword bad", "badw bad bad"]
