@@ -3,7 +3,8 @@
 A fingerprint of 64 bits is cut into segments. If two fingerprints differ in at most k bits,
 then at least one segment differs in few enough bits to lie in a small Hamming ball around the
 other's. Each distinct fingerprint is stored under its segments and looks up every value in the
-balls around them; a match counts only if the complete distance is small enough.
+balls around them that is above its own; fingerprints with smaller segments look up theirs. A
+match counts only if the complete distance is small enough.
 """
 
 from __future__ import annotations
@@ -64,12 +65,14 @@ def ball_masks(start: int, width: int, radius: int) -> list[int]:
 
 
 def _lookups(distinct: DataFrame, name: str, flips: list[tuple[int, int, int]]) -> DataFrame:
-    """Each fingerprint with the segment values that ``flips`` (segment, its bits, changed bits) gives."""
+    """Each fingerprint with the segment values that ``flips`` (segment, its bits, changed bits) gives,
+    apart from those below its own segment: from there, this fingerprint is looked up."""
     signed = np.array([f[1:] for f in flips], dtype=np.uint64).view(np.int64).tolist()
     spots = F.array(*[F.struct(F.lit(f[0]).alias("segment"), F.lit(inside).alias("inside"), F.lit(changed).alias("changed"))
                       for f, (inside, changed) in zip(flips, signed)])
-    value = F.col(name).bitwiseAND(F.col("at.inside")).bitwiseXOR(F.col("at.changed"))
-    return (distinct.select(F.col("fingerprint").alias(name), F.explode(spots).alias("at"))
+    own = F.col(name).bitwiseAND(F.col("at.inside"))
+    value = own.bitwiseXOR(F.col("at.changed"))
+    return (distinct.select(F.col("fingerprint").alias(name), F.explode(spots).alias("at")).where(value >= own)
             .select(name, F.col("at.segment").alias("segment"), value.alias("value")))
 
 
@@ -88,10 +91,14 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, segments: t
             asked += [(k, inside, mask) for mask in ball_masks(start, width, radius)]
         start += width
     table, probes = _lookups(distinct, "b", stored), _lookups(distinct, "a", asked)
-    differ = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    changed = F.col("a").bitwiseXOR(F.col("b"))
     same = (probes["segment"] == table["segment"]) & (probes["value"] == table["value"])
+    # Fingerprints with equal segments find each other, and themselves.
+    insides = np.array([inside for _, inside, _ in stored], dtype=np.uint64).view(np.int64).tolist()
+    once = (F.col("a") < F.col("b")) | (changed.bitwiseAND(F.array(*map(F.lit, insides))[table["segment"]]) != 0)
     # Spark's size estimate misses that each fingerprint becomes dozens of rows, so it would broadcast them.
-    return probes.join(table.hint("merge"), same & (F.col("a") < F.col("b")) & (differ <= max_bits)).select("a", "b")
+    return (probes.join(table.hint("merge"), same & (F.bit_count(changed) <= max_bits) & once)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -96,6 +96,25 @@ def test_near_fingerprints_find_every_pair(spark):
     assert got == want and want
 
 
+@pytest.mark.parametrize("max_bits, segments", [(4, (22, 22, 20)), (4, (32, 32)), (3, (16, 16, 16, 16)), (1, (20, 20, 24)), (2, (64,))])
+def test_each_segment_finds_a_pair_once(spark, max_bits, segments):
+    pick = random.Random(3)
+    centre = [0, 2**64 - 1, *(pick.getrandbits(64) for _ in range(4))]
+    values = sorted({c ^ sum(1 << b for b in pick.sample(range(64), pick.randint(0, 3))) for c in centre for _ in range(9)})
+    signed = np.array(values, np.uint64).view(np.int64).tolist()
+    rows = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
+    got = Counter((r["a"], r["b"]) for r in simhash.near_fingerprints(rows, max_bits, segments).collect())
+    want = {(min(a, b), max(a, b)) for a in signed for b in signed if 0 < ((a ^ b) & 2**64 - 1).bit_count() <= max_bits}
+    assert set(got) == want and max(got.values()) <= len(segments)
+
+
+def test_half_of_the_neighbouring_segments_are_looked_up(spark):
+    pick = random.Random(4)
+    rows = spark.createDataFrame([(pick.getrandbits(63),) for _ in range(500)], "fingerprint long")
+    flips = [(0, (1 << 22) - 1, mask) for mask in simhash.ball_masks(0, 22, 1)]
+    assert 11 * 500 < simhash._lookups(rows, "a", flips).count() < 13 * 500
+
+
 def test_fingerprint_lookups_are_shuffled_not_broadcast(spark):
     pairs = simhash.near_fingerprints(spark.range(40).selectExpr("id as fingerprint"))
     assert pairs.count() == len(pairs.collect()) > 0
